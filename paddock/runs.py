@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from paddock import lake as lk
 from paddock.config import new_work_dir, path_exists, shared_dir
-from paddock.plans import history, reports
-from paddock.sources.raw import RawTables
+from paddock import feeds as fd
+from paddock.plans import history, laps, models, quality, ratings, reports, seasons
+from paddock.sources.raw import RawTables, delivery_dates
 
 # Source label stamped on every silver row, as the delivery runner passes it.
 SOURCE = "ERGAST API"
@@ -216,3 +217,215 @@ def world_champions(spark, raw_dir):
     lake = loaded_lakehouse(spark, raw_dir)
     return reports.world_champions(lake.read(lk.GOLD_DRIVER_STANDINGS),
                                    lake.read(lk.GOLD_CONSTRUCTOR_STANDINGS))
+
+
+# -- lap and pit stop analytics ----------------------------------------------
+
+def _lake_tables(spark, raw_dir, *specs):
+    lake = loaded_lakehouse(spark, raw_dir)
+    return [lake.read(s) for s in specs]
+
+
+def lap_time_stats(spark, raw_dir):
+    return laps.lap_time_stats(_silver(spark, raw_dir, lk.SILVER_LAP_TIMES))
+
+
+def fastest_lap_per_race(spark, raw_dir):
+    return laps.fastest_lap_per_race(_silver(spark, raw_dir, lk.SILVER_LAP_TIMES))
+
+
+def circuit_lap_records(spark, raw_dir):
+    return laps.circuit_lap_records(*_lake_tables(spark, raw_dir, lk.SILVER_LAP_TIMES, lk.SILVER_RACES))
+
+
+def laps_led(spark, raw_dir):
+    return laps.laps_led(_silver(spark, raw_dir, lk.SILVER_LAP_TIMES))
+
+
+def position_changes(spark, raw_dir):
+    return laps.position_changes(_silver(spark, raw_dir, lk.SILVER_LAP_TIMES))
+
+
+def circuit_overtaking(spark, raw_dir):
+    return laps.circuit_overtaking(*_lake_tables(spark, raw_dir, lk.SILVER_LAP_TIMES, lk.SILVER_RACES))
+
+
+def consistency_index(spark, raw_dir):
+    return laps.consistency_index(*_lake_tables(spark, raw_dir, lk.SILVER_LAP_TIMES, lk.SILVER_PITSTOPS))
+
+
+def stint_analysis(spark, raw_dir):
+    return laps.stint_analysis(*_lake_tables(spark, raw_dir, lk.SILVER_LAP_TIMES, lk.SILVER_PITSTOPS))
+
+
+def pit_stop_summary(spark, raw_dir):
+    return laps.pit_stop_summary(*_lake_tables(spark, raw_dir, lk.SILVER_PITSTOPS, lk.SILVER_RESULTS))
+
+
+def fastest_pit_stops(spark, raw_dir):
+    return laps.fastest_pit_stops(*_lake_tables(spark, raw_dir, lk.SILVER_PITSTOPS, lk.SILVER_RACES))
+
+
+def qualifying_gap_to_pole(spark, raw_dir):
+    return laps.qualifying_gap_to_pole(_silver(spark, raw_dir, lk.SILVER_QUALIFYING))
+
+
+def lap_sample_per_race(spark, raw_dir):
+    return laps.lap_sample_per_race(_silver(spark, raw_dir, lk.SILVER_LAP_TIMES))
+
+
+def pit_stop_anomalies(spark, raw_dir):
+    return laps.pit_stop_anomalies(*_lake_tables(spark, raw_dir, lk.SILVER_PITSTOPS, lk.SILVER_RACES))
+
+
+def lap_time_forecast(spark, raw_dir):
+    return laps.lap_time_forecast(_silver(spark, raw_dir, lk.SILVER_LAP_TIMES))
+
+
+def approx_distinct_drivers_per_circuit(spark, raw_dir):
+    res, races = _lake_tables(spark, raw_dir, lk.SILVER_RESULTS, lk.SILVER_RACES)
+    return (res.join(races.select("race_id", "circuit_id"), "race_id")
+            .groupBy("circuit_id")
+            .agg(F.approx_count_distinct("driver_id", 0.01).alias("drivers_est")))
+
+
+def approx_lap_time_percentiles(spark, raw_dir):
+    lap_rows, races = _lake_tables(spark, raw_dir, lk.SILVER_LAP_TIMES, lk.SILVER_RACES)
+    timed = lap_rows.where(F.col("milliseconds").isNotNull()) \
+        .join(races.select("race_id", "circuit_id"), "race_id")
+    q = F.percentile_approx("milliseconds", [0.5, 0.9], 10000)
+    return (timed.groupBy("circuit_id").agg(F.count(F.lit(1)).alias("laps"), q.alias("_q"))
+            .select("circuit_id", "laps", F.col("_q")[0].cast("int").alias("p50_ms"),
+                    F.col("_q")[1].cast("int").alias("p90_ms")))
+
+
+# -- season and career summaries ---------------------------------------------------
+
+def _results_races(spark, raw_dir):
+    return _lake_tables(spark, raw_dir, lk.SILVER_RESULTS, lk.SILVER_RACES)
+
+
+def dnf_rates(spark, raw_dir):
+    return seasons.dnf_rates(*_results_races(spark, raw_dir))
+
+
+def circuit_usage(spark, raw_dir):
+    return seasons.circuit_usage(*_lake_tables(spark, raw_dir, lk.SILVER_RACES, lk.SILVER_CIRCUITS))
+
+
+def standings_alternative_scoring(spark, raw_dir):
+    return seasons.standings_alternative_scoring(*_results_races(spark, raw_dir))
+
+
+def grid_finish_correlation(spark, raw_dir):
+    return seasons.grid_finish_correlation(*_results_races(spark, raw_dir))
+
+
+def race_winners(spark, raw_dir):
+    return seasons.race_winners(*_results_races(spark, raw_dir))
+
+
+def points_by_grid(spark, raw_dir):
+    return seasons.points_by_grid(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def driver_season_summary(spark, raw_dir):
+    return seasons.driver_season_summary(*_results_races(spark, raw_dir))
+
+
+def constructor_season_summary(spark, raw_dir):
+    return seasons.constructor_season_summary(*_results_races(spark, raw_dir))
+
+
+def driver_career_summary(spark, raw_dir):
+    return seasons.driver_career_summary(*_results_races(spark, raw_dir))
+
+
+def championship_progression(spark, raw_dir):
+    return seasons.championship_progression(*_results_races(spark, raw_dir))
+
+
+def driver_form(spark, raw_dir):
+    return seasons.driver_form(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def driver_team_history(spark, raw_dir):
+    return seasons.driver_team_history(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def grid_vs_finish(spark, raw_dir):
+    return seasons.grid_vs_finish(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def results_lap_reconciliation(spark, raw_dir):
+    return seasons.results_lap_reconciliation(
+        *_lake_tables(spark, raw_dir, lk.SILVER_RESULTS, lk.SILVER_LAP_TIMES))
+
+
+def pit_stop_lap_reconciliation(spark, raw_dir):
+    return seasons.pit_stop_lap_reconciliation(
+        *_lake_tables(spark, raw_dir, lk.SILVER_PITSTOPS, lk.SILVER_RESULTS))
+
+
+def fastest_lap_consistency(spark, raw_dir):
+    return seasons.fastest_lap_consistency(
+        *_lake_tables(spark, raw_dir, lk.SILVER_RESULTS, lk.SILVER_LAP_TIMES))
+
+
+# -- data quality audits -------------------------------------------------------------
+
+def referential_integrity_report(spark, raw_dir):
+    return quality.referential_integrity_report(raw_tables(spark, raw_dir))
+
+
+def duplicate_rows_report(spark, raw_dir):
+    return quality.duplicate_rows_report(raw_tables(spark, raw_dir))
+
+
+def late_rows_report(spark, raw_dir):
+    raw = raw_tables(spark, raw_dir)
+    return quality.late_rows_report(raw, delivery_dates(raw))
+
+
+def result_corrections(spark, raw_dir):
+    return quality.result_corrections(raw_tables(spark, raw_dir).table(fd.RESULTS))
+
+
+def namesake_drivers(spark, raw_dir):
+    return quality.namesake_drivers(_silver(spark, raw_dir, lk.SILVER_DRIVERS))
+
+
+def driver_history(spark, raw_dir):
+    return quality.driver_history(raw_tables(spark, raw_dir).table(fd.DRIVERS))
+
+
+def null_race_id_audit(spark, raw_dir):
+    return quality.null_race_id_audit(raw_tables(spark, raw_dir).table(fd.RESULTS))
+
+
+# -- ratings, graphs and models ------------------------------------------------------
+
+def teammate_head_to_head(spark, raw_dir):
+    return ratings.teammate_head_to_head(*_results_races(spark, raw_dir))
+
+
+def teammate_components(spark, raw_dir):
+    return ratings.teammate_components(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def driver_pagerank(spark, raw_dir):
+    return ratings.driver_pagerank(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def bradley_terry_strength(spark, raw_dir):
+    return ratings.bradley_terry_strength(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def elo_driver_ratings(spark, raw_dir):
+    return ratings.elo_driver_ratings(_silver(spark, raw_dir, lk.SILVER_RESULTS))
+
+
+def top10_finish_classifier(spark, raw_dir):
+    return models.top10_finish_classifier(
+        *_lake_tables(spark, raw_dir, lk.SILVER_RESULTS, lk.SILVER_RACES, lk.SILVER_QUALIFYING),
+        model_dir=new_work_dir(spark, "top10-model"))
