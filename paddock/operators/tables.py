@@ -221,3 +221,31 @@ def append_partitions(lake: Lakehouse, spec: TableSpec, batch: DataFrame,
     if rows:
         lake.append(spec, new)
     return WriteOutcome(rows)
+
+
+def upsert_newest(lake: Lakehouse, spec: TableSpec, batch: DataFrame, keys,
+                  order_cols) -> WriteOutcome:
+    """Keyed merge where the row with the greatest ``order_cols`` wins.
+
+    Stored and incoming rows of the touched partitions are pooled and one row
+    per key is kept: the greatest by ``order_cols`` and then by the remaining
+    columns. The outcome does not depend on arrival order, and applying the
+    same batch twice changes nothing, so a replayed micro-batch is harmless.
+    """
+    keys = list(keys)
+    src, values = stage_batch(lake, spec, batch, f"{spec.name}-newest")
+    rows = int(values["rows"])
+    if rows == 0:
+        return WriteOutcome(0)
+    pool = src.select(*spec.columns)
+    if lake.exists(spec):
+        pool = lake.read_partitions(spec, _parts(spec, values, src)).select(*spec.columns) \
+            .unionByName(pool)
+    rest = [c for c in spec.columns if c not in keys and c not in order_cols]
+    best = F.max(F.struct(*order_cols, *rest)).alias("_r")
+    merged = pool.groupBy(*keys).agg(best).select(*keys, "_r.*").select(*spec.columns)
+    if lake.exists(spec):
+        lake.write_partitions(spec, merged)
+    else:
+        lake.overwrite(spec, merged)
+    return WriteOutcome(rows)

@@ -236,3 +236,28 @@ def ingest_batch(lake: lk.Lakehouse, raw, source: str, file_date: str,
                     partition_col="delivery")
     lake.drop_staged()
     return report
+
+
+def results_batch(raw, file_date: str, source: str, now=None) -> DataFrame:
+    """One results delivery as silver rows: NULL result or race ids dropped,
+    one row per race and driver (the lowest result_id)."""
+    now = run_timestamp(now)
+    rows = fact_rows(fd.RESULTS, raw.batch(fd.RESULTS, file_date), source, file_date, now)
+    good = rows.where(~null_key_condition(fd.RESULTS.quarantine_keys))
+    return dedupe_results(good).select(*lk.SILVER_RESULTS.columns)
+
+
+def load_results_replacing_races(lake: lk.Lakehouse, raw, source: str, file_date: str,
+                                 now=None) -> WriteOutcome:
+    """Results load that replaces, whole, every stored race the delivery touches."""
+    from paddock.operators.tables import replace_partitions
+    return replace_partitions(lake, lk.SILVER_RESULTS, results_batch(raw, file_date, source, now),
+                              unit="race_id")
+
+
+def load_results_appending_races(lake: lk.Lakehouse, raw, source: str, file_date: str,
+                                 now=None) -> WriteOutcome:
+    """Results load that only adds races not stored yet (creating the table first)."""
+    from paddock.operators.tables import append_partitions
+    return append_partitions(lake, lk.SILVER_RESULTS, results_batch(raw, file_date, source, now),
+                             unit="race_id")

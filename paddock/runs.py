@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import threading
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,10 @@ from pyspark.sql import functions as F
 from paddock import lake as lk
 from paddock.config import new_work_dir, path_exists, shared_dir
 from paddock import feeds as fd
-from paddock.plans import history, laps, models, quality, ratings, reports, seasons
+from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons
+from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
+from paddock.streaming import jobs as streams
 
 # Source label stamped on every silver row, as the delivery runner passes it.
 SOURCE = "ERGAST API"
@@ -429,3 +432,92 @@ def top10_finish_classifier(spark, raw_dir):
     return models.top10_finish_classifier(
         *_lake_tables(spark, raw_dir, lk.SILVER_RESULTS, lk.SILVER_RACES, lk.SILVER_QUALIFYING),
         model_dir=new_work_dir(spark, "top10-model"))
+
+
+# -- alternative results loads ---------------------------------------------------------
+
+_PARTITION_LOAD_COLUMNS = ("result_id", "race_id", "driver_id", "points", "position", "file_date")
+
+
+def replace_partitions(spark, raw_dir):
+    """Results stored after loading every delivery by replacing touched races whole."""
+    lake = fresh_lakehouse(spark, "replace-races")
+    raw = raw_tables(spark, raw_dir)
+    for file_date in delivery_dates(raw):
+        ingest.load_results_replacing_races(lake, raw, SOURCE, file_date)
+    lake.drop_staged()
+    return lake.read(lk.SILVER_RESULTS).select(*_PARTITION_LOAD_COLUMNS)
+
+
+def append_partitions(spark, raw_dir):
+    """Results stored after loading every delivery by appending only new races."""
+    lake = fresh_lakehouse(spark, "append-races")
+    raw = raw_tables(spark, raw_dir)
+    for file_date in delivery_dates(raw):
+        ingest.load_results_appending_races(lake, raw, SOURCE, file_date)
+    lake.drop_staged()
+    return lake.read(lk.SILVER_RESULTS).select(*_PARTITION_LOAD_COLUMNS)
+
+
+# -- catalog -----------------------------------------------------------------------------
+
+def _prefix() -> str:
+    return f"paddock_{uuid.uuid4().hex[:8]}"
+
+
+def create_layers(spark, raw_dir):
+    """Layer databases (raw, silver, gold) and the stored tables registered in them."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    return catalog.create_layers(spark, lake, _prefix(), raw_location=raw_dir)
+
+
+def reset_layers(spark, raw_dir):
+    """Reset a lakehouse holding the first delivery's dimensions; every table is then empty."""
+    lake = fresh_lakehouse(spark, "reset")
+    raw = raw_tables(spark, raw_dir)
+    first = delivery_dates(raw)[0]
+    for feed in (fd.CIRCUITS, fd.RACES, fd.CONSTRUCTORS, fd.DRIVERS):
+        ingest.ingest_snapshot(lake, raw, feed, SOURCE, first)
+    prefix = _prefix()
+    catalog.create_layers(spark, lake, prefix)
+    return catalog.reset_layers(spark, lake, prefix)
+
+
+def register_raw_tables(spark, raw_dir):
+    """One catalog table per raw feed over all deliveries, with its row count."""
+    return catalog.register_raw_tables(spark, raw_tables(spark, raw_dir), f"{_prefix()}_raw")
+
+
+# -- streaming ---------------------------------------------------------------------------
+
+def _stream_lake(spark, label):
+    lake = fresh_lakehouse(spark, label)
+    return lake, f"{lake.root}/_checkpoint"
+
+
+def live_lap_times_stream(spark, raw_dir):
+    lake, ckpt = _stream_lake(spark, "live-laps")
+    raw = raw_tables(spark, raw_dir)
+    streams.live_lap_times(spark, raw.location(fd.LAP_TIMES), lake, ckpt)
+    return lake.read(streams.LIVE_LAP_TIMES)
+
+
+def live_race_positions_stream(spark, raw_dir):
+    lake, ckpt = _stream_lake(spark, "live-positions")
+    raw = raw_tables(spark, raw_dir)
+    streams.live_race_positions(spark, raw.location(fd.LAP_TIMES), lake, ckpt)
+    return streams.running_order(lake.read(streams.LIVE_POSITIONS))
+
+
+def streaming_results_upsert(spark, raw_dir):
+    lake, ckpt = _stream_lake(spark, "stream-results")
+    raw = raw_tables(spark, raw_dir)
+    streams.results_upsert(spark, raw.location(fd.RESULTS), lake, ckpt, SOURCE)
+    return lake.read(lk.SILVER_RESULTS).select(*streams.STREAM_RESULTS_COLUMNS)
+
+
+def long_pit_stop_alerts(spark, raw_dir):
+    lake, ckpt = _stream_lake(spark, "pit-alerts")
+    raw = raw_tables(spark, raw_dir)
+    streams.long_pit_stop_alerts(spark, raw.location(fd.PIT_STOPS), lake, ckpt)
+    return lake.read(streams.PIT_ALERTS)
