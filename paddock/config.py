@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists and is a file (not a folder)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a pointer or marker) through Hadoop's file system."""
     fs, jpath = _fs(spark, path)
