@@ -183,3 +183,32 @@ def refresh_gold(lake: lk.Lakehouse, file_date: str, now: _dt.datetime | None =
                     partition_col="delivery")
     lake.drop_staged()
     return report
+
+
+# Reference SQL (DuckDB) for gold calculated_race_results after every
+# delivery: each delivery scores its own results joined to that delivery's
+# dimension snapshots; per key the first scoring delivery fixes the names and
+# the last one the outcome. Appended to the silver reference SQL.
+CALCULATED_RACE_RESULTS_SQL = r"""
+, snap_drivers AS (
+  SELECT DISTINCT driverId, name.forename || ' ' || name.surname AS driver_name, file_date
+  FROM drivers),
+snap_constructors AS (SELECT DISTINCT constructorId, name AS team, file_date FROM constructors),
+snap_races AS (SELECT DISTINCT raceId, year AS race_year, name AS race_name, file_date FROM races),
+scored_per_delivery AS (
+  SELECT ra.race_year, c.team, r.driverId AS driver_id, d.driver_name, r.raceId AS race_id,
+         ra.race_name, r.position, CAST(trunc(r.points) AS INTEGER) AS points,
+         CAST(11 - r.position AS INTEGER) AS calculated_points, r.file_date AS delivery
+  FROM results_per_delivery r
+  JOIN snap_drivers d ON d.driverId = r.driverId AND d.file_date = r.file_date
+  JOIN snap_constructors c ON c.constructorId = r.constructorId AND c.file_date = r.file_date
+  JOIN snap_races ra ON ra.raceId = r.raceId AND ra.file_date = r.file_date
+  WHERE r.position <= 10),
+calculated_race_results AS (
+  SELECT race_id, driver_id,
+         arg_min(race_year, delivery) AS race_year, arg_min(team, delivery) AS team,
+         arg_min(driver_name, delivery) AS driver_name, arg_min(race_name, delivery) AS race_name,
+         arg_max(position, delivery) AS position, arg_max(points, delivery) AS points,
+         arg_max(calculated_points, delivery) AS calculated_points
+  FROM scored_per_delivery GROUP BY race_id, driver_id)
+"""

@@ -261,3 +261,69 @@ def load_results_appending_races(lake: lk.Lakehouse, raw, source: str, file_date
     from paddock.operators.tables import append_partitions
     return append_partitions(lake, lk.SILVER_RESULTS, results_batch(raw, file_date, source, now),
                              unit="race_id")
+
+
+# Reference SQL (DuckDB dialect, over the raw feeds as views named after the
+# feeds) stating what the silver tables hold after every delivery: snapshots
+# are the last delivery's distinct rows; facts keep, per key, the row of the
+# latest delivery after per-delivery reduction; a pit stop, lap or qualifying
+# delivery with differing rows for one key contributes nothing.
+SILVER_TABLES_SQL = r"""
+silver_circuits AS (
+  SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country,
+         lat AS latitude, lng AS longitude, alt AS altitude
+  FROM (SELECT DISTINCT * FROM circuits WHERE file_date = (SELECT max(file_date) FROM circuits))),
+silver_races AS (
+  SELECT raceId AS race_id, year AS race_year, round, circuitId AS circuit_id, name, date AS race_day
+  FROM (SELECT DISTINCT * FROM races WHERE file_date = (SELECT max(file_date) FROM races))),
+silver_constructors AS (
+  SELECT constructorId AS constructor_id, name, nationality
+  FROM (SELECT DISTINCT * FROM constructors
+        WHERE file_date = (SELECT max(file_date) FROM constructors))),
+silver_drivers AS (
+  SELECT driverId AS driver_id, driverRef AS driver_ref, number,
+         name.forename || ' ' || name.surname AS name, nationality
+  FROM (SELECT DISTINCT * FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers))),
+results_per_delivery AS (
+  SELECT * FROM (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL AND raceId IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) = 1),
+silver_results AS (
+  SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
+         constructorId AS constructor_id, number, grid, position, positionText AS position_text,
+         positionOrder AS position_order, points, laps, time, milliseconds,
+         fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
+         fastestLapSpeed AS fastest_lap_speed, file_date
+  FROM results_per_delivery
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId
+                             ORDER BY file_date DESC, driverId ASC NULLS FIRST) = 1),
+lap_rows AS (SELECT DISTINCT * FROM lap_times
+             WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL),
+lap_rejected AS (SELECT file_date FROM lap_rows GROUP BY file_date, raceId, driverId, lap
+                 HAVING count(*) > 1),
+silver_lap_times AS (
+  SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds
+  FROM lap_rows WHERE file_date NOT IN (SELECT file_date FROM lap_rejected)
+  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1),
+stop_rows AS (SELECT DISTINCT * FROM pit_stops
+              WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND stop IS NOT NULL),
+stop_rejected AS (SELECT file_date FROM stop_rows GROUP BY file_date, raceId, driverId, stop
+                  HAVING count(*) > 1),
+silver_pitstops AS (
+  SELECT raceId AS race_id, driverId AS driver_id, stop, lap, time, duration, milliseconds,
+         file_date
+  FROM stop_rows WHERE file_date NOT IN (SELECT file_date FROM stop_rejected)
+  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, stop ORDER BY file_date DESC) = 1),
+quali_rows AS (SELECT DISTINCT * FROM qualifying WHERE qualifyId IS NOT NULL),
+quali_rejected AS (SELECT file_date FROM quali_rows GROUP BY file_date, qualifyId
+                   HAVING count(*) > 1),
+silver_qualifying AS (
+  SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id,
+         constructorId AS constructor_id, number, position, q1, q2, q3
+  FROM quali_rows WHERE file_date NOT IN (SELECT file_date FROM quali_rejected)
+  QUALIFY row_number() OVER (PARTITION BY qualifyId ORDER BY file_date DESC) = 1)
+"""
+
+# Silver results as they stand after all deliveries, as reference SQL.
+INGEST_RESULTS_SQL = "WITH " + SILVER_TABLES_SQL + r"""
+SELECT result_id, race_id, driver_id, constructor_id, position, points, file_date FROM silver_results
+"""

@@ -211,3 +211,93 @@ def lap_time_forecast(laps: DataFrame, window: int = 3) -> DataFrame:
     return (flagged.withColumn("predicted_ms", F.avg("_clean").over(w_recent))
             .select("race_id", "driver_id", "lap", F.col("milliseconds").alias("actual_ms"),
                     "predicted_ms"))
+
+
+# Reference SQL (DuckDB), each the final SELECT over the silver relations of
+# ingest.SILVER_TABLES_SQL.
+LAP_TIME_STATS_SQL = """
+SELECT race_id, driver_id, count(*) AS laps, min(milliseconds) AS best_ms,
+       avg(milliseconds) AS mean_ms,
+       CAST(quantile_disc(milliseconds, 0.5) AS INTEGER) AS median_ms,
+       stddev_samp(milliseconds) AS stddev_ms
+FROM silver_lap_times GROUP BY race_id, driver_id
+"""
+FASTEST_LAP_PER_RACE_SQL = """
+SELECT race_id, driver_id, lap, milliseconds, time FROM silver_lap_times l
+WHERE milliseconds = (SELECT min(milliseconds) FROM silver_lap_times m WHERE m.race_id = l.race_id)
+"""
+CIRCUIT_LAP_RECORDS_SQL = """
+WITH timed_at AS (SELECT r.circuit_id, l.race_id, r.race_year, l.driver_id, l.lap, l.milliseconds
+            FROM silver_lap_times l JOIN silver_races r ON r.race_id = l.race_id
+            WHERE l.milliseconds IS NOT NULL)
+SELECT * FROM timed_at a WHERE milliseconds = (SELECT min(milliseconds) FROM timed_at b
+                                         WHERE b.circuit_id = a.circuit_id)
+"""
+LAPS_LED_SQL = """
+SELECT race_id, driver_id, count(*) AS laps_led, min(lap) AS first_led, max(lap) AS last_led
+FROM silver_lap_times WHERE position = 1 GROUP BY race_id, driver_id
+"""
+POSITION_CHANGES_SQL = """
+WITH steps AS (
+  SELECT l.race_id, l.driver_id, p.position - l.position AS d
+  FROM silver_lap_times l LEFT JOIN silver_lap_times p
+    ON p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap = l.lap - 1)
+SELECT race_id, driver_id,
+       CAST(coalesce(sum(CASE WHEN d > 0 THEN d END), 0) AS BIGINT) AS places_gained,
+       CAST(coalesce(sum(CASE WHEN d < 0 THEN -d END), 0) AS BIGINT) AS places_lost,
+       count(CASE WHEN d <> 0 THEN 1 END) AS changes
+FROM steps GROUP BY race_id, driver_id
+"""
+PIT_STOP_SUMMARY_SQL = """
+WITH team AS (SELECT race_id, driver_id, arg_min(constructor_id, result_id) AS constructor_id
+              FROM silver_results GROUP BY race_id, driver_id)
+SELECT s.race_id, t.constructor_id, count(*) AS stops, avg(s.milliseconds) AS mean_ms,
+       min(s.milliseconds) AS min_ms
+FROM silver_pitstops s JOIN team t ON t.race_id = s.race_id AND t.driver_id = s.driver_id
+WHERE t.constructor_id IS NOT NULL GROUP BY s.race_id, t.constructor_id
+"""
+FASTEST_PIT_STOPS_SQL = """
+SELECT * FROM (
+  SELECT r.race_year, s.race_id, s.driver_id, s.stop, s.lap, s.milliseconds,
+         CAST(rank() OVER (PARTITION BY r.race_year ORDER BY s.milliseconds) AS INTEGER) AS rank
+  FROM silver_pitstops s JOIN silver_races r ON r.race_id = s.race_id
+  WHERE s.milliseconds IS NOT NULL) WHERE rank <= 10
+"""
+QUALIFYING_GAP_TO_POLE_SQL = r"""
+WITH parsed AS (
+  SELECT qualify_id, race_id, driver_id, position,
+         least(CASE WHEN regexp_full_match(q1, '\d+:\d{2}\.\d{3}') THEN
+                 CAST(split_part(q1, ':', 1) AS BIGINT) * 60000
+                 + CAST(replace(split_part(q1, ':', 2), '.', '') AS BIGINT) END,
+               CASE WHEN regexp_full_match(q2, '\d+:\d{2}\.\d{3}') THEN
+                 CAST(split_part(q2, ':', 1) AS BIGINT) * 60000
+                 + CAST(replace(split_part(q2, ':', 2), '.', '') AS BIGINT) END,
+               CASE WHEN regexp_full_match(q3, '\d+:\d{2}\.\d{3}') THEN
+                 CAST(split_part(q3, ':', 1) AS BIGINT) * 60000
+                 + CAST(replace(split_part(q3, ':', 2), '.', '') AS BIGINT) END) AS best_ms
+  FROM silver_qualifying)
+SELECT qualify_id, race_id, driver_id, position, best_ms,
+       best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms
+FROM parsed
+"""
+STINT_ANALYSIS_SQL = """
+WITH pits AS (SELECT DISTINCT race_id, driver_id, lap FROM silver_pitstops WHERE lap IS NOT NULL),
+numbered AS (
+  SELECT l.race_id, l.driver_id, l.lap, l.milliseconds,
+         CAST(1 + (SELECT count(*) FROM pits p WHERE p.race_id = l.race_id
+                   AND p.driver_id = l.driver_id AND p.lap < l.lap) AS INTEGER) AS stint
+  FROM silver_lap_times l)
+SELECT race_id, driver_id, stint, min(lap) AS first_lap, max(lap) AS last_lap,
+       count(*) AS laps, avg(milliseconds) AS mean_ms
+FROM numbered GROUP BY race_id, driver_id, stint
+"""
+CONSISTENCY_INDEX_SQL = """
+WITH clean AS (
+  SELECT l.* FROM silver_lap_times l
+  WHERE l.lap <> 1 AND l.milliseconds IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM silver_pitstops p WHERE p.race_id = l.race_id
+                    AND p.driver_id = l.driver_id AND p.lap = l.lap))
+SELECT race_id, driver_id, count(*) AS laps, avg(milliseconds) AS mean_ms,
+       stddev_samp(milliseconds) / avg(milliseconds) AS cv
+FROM clean GROUP BY race_id, driver_id HAVING count(*) >= 2
+"""

@@ -162,3 +162,29 @@ def null_race_id_audit(raw_results: DataFrame) -> DataFrame:
     """Raw result rows with no race id (the loads set them aside)."""
     return raw_results.where(F.col("raceId").isNull()) \
         .select("resultId", "driverId", "constructorId", "file_date")
+
+
+# Reference SQL (DuckDB) over the raw feeds as views named after the feeds.
+NULL_RACE_ID_AUDIT_SQL = """
+SELECT resultId, driverId, constructorId, file_date FROM results WHERE raceId IS NULL
+"""
+DUPLICATE_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{f}' AS feed, t.file_date, t.n AS rows, d.n AS distinct_rows, t.n - d.n AS repeated
+FROM (SELECT file_date, count(*) AS n FROM {f} GROUP BY file_date) t
+JOIN (SELECT file_date, count(*) AS n FROM (SELECT DISTINCT * FROM {f}) GROUP BY file_date) d
+  ON d.file_date = t.file_date"""
+    for f in ("circuits", "races", "constructors", "drivers", "results", "pit_stops",
+              "lap_times", "qualifying"))
+REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{feed}' AS feed, '{col}' AS "column",
+       count(CASE WHEN {col} IS NULL THEN 1 END) AS null_rows,
+       count(CASE WHEN {col} IS NOT NULL AND {col} NOT IN
+                  (SELECT {ref_col} FROM {ref} WHERE {ref_col} IS NOT NULL) THEN 1 END) AS orphan_rows
+FROM {feed}"""
+    for feed, col, ref, ref_col in REFERENCES)
+NAMESAKE_DRIVERS_SQL = """
+SELECT name, count(DISTINCT driver_id) AS drivers, min(driver_id) AS min_driver_id,
+       max(driver_id) AS max_driver_id
+FROM silver_drivers WHERE name IS NOT NULL AND driver_id IS NOT NULL
+GROUP BY name HAVING count(DISTINCT driver_id) >= 2
+"""

@@ -88,3 +88,56 @@ def world_champions(driver_standings: DataFrame, constructor_standings: DataFram
         "race_year", F.lit("team").alias("kind"), F.col("team").alias("name"),
         "total_points", "wins")
     return d.unionByName(t)
+
+
+def _dominance_sql(entity: str, where: str, having: str) -> str:
+    return f"""
+SELECT {entity}, CAST(count(*) AS BIGINT) AS total_races,
+       CAST(sum(calculated_points) AS BIGINT) AS total_points,
+       avg(calculated_points) AS avg_points
+FROM calculated_race_results {where}
+GROUP BY {entity} HAVING {having}
+ORDER BY avg_points DESC
+"""
+
+
+def _ranking_sql(entity: str, min_rows: int, rank_col: str) -> str:
+    return f"""
+SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS {rank_col} FROM (
+  SELECT {entity}, CAST(count(*) AS BIGINT) AS total_races,
+         CAST(sum(calculated_points) AS BIGINT) AS total_points,
+         avg(calculated_points) AS avg_points
+  FROM calculated_race_results GROUP BY {entity} HAVING count(*) >= {min_rows})
+"""
+
+
+# Reference SQL (DuckDB) of the dominance reports, written against a
+# ``calculated_race_results`` relation (see gold.CALCULATED_RACE_RESULTS_SQL).
+DOMINANT_DRIVERS_SQL = _dominance_sql(
+    "driver_name", "WHERE race_year BETWEEN 2011 AND 2020", "count(*) > 50")
+DOMINANT_DRIVERS_2001_2010_SQL = _dominance_sql(
+    "driver_name", "WHERE race_year BETWEEN 2001 AND 2010", "count(*) > 50")
+DOMINANT_TEAMS_SQL = _dominance_sql("team", "WHERE race_year BETWEEN 2011 AND 2020",
+                                    "count(*) >= 100")
+DOMINANT_TEAMS_2001_2010_SQL = _dominance_sql("team", "WHERE race_year BETWEEN 2001 AND 2010",
+                                              "count(*) >= 100")
+ALL_TIME_DRIVER_RANKING_SQL = _ranking_sql("driver_name", 50, "driver_rank")
+ALL_TIME_TEAM_RANKING_SQL = _ranking_sql("team", 100, "team_rank")
+TOP_DRIVER_TREND_SQL = f"""
+SELECT race_year, driver_name, CAST(count(*) AS BIGINT) AS total_races,
+       CAST(sum(calculated_points) AS BIGINT) AS total_points, avg(calculated_points) AS avg_points
+FROM calculated_race_results c
+WHERE EXISTS (SELECT 1 FROM ({ALL_TIME_DRIVER_RANKING_SQL}) t
+              WHERE t.driver_rank <= 10 AND t.driver_name IS NOT DISTINCT FROM c.driver_name)
+GROUP BY race_year, driver_name
+ORDER BY race_year, avg_points DESC, total_points DESC
+"""
+TOP_TEAM_TREND_SQL = f"""
+SELECT race_year, team, CAST(count(*) AS BIGINT) AS total_races,
+       CAST(sum(calculated_points) AS BIGINT) AS total_points, avg(calculated_points) AS avg_points
+FROM calculated_race_results c
+WHERE EXISTS (SELECT 1 FROM ({ALL_TIME_TEAM_RANKING_SQL}) t
+              WHERE t.team_rank <= 5 AND t.team IS NOT DISTINCT FROM c.team)
+GROUP BY race_year, team
+ORDER BY race_year, avg_points DESC, total_points DESC
+"""

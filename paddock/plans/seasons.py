@@ -226,3 +226,107 @@ def fastest_lap_consistency(results: DataFrame, laps: DataFrame) -> DataFrame:
         "result_id", "race_id", "driver_id", "fastest_lap",
         F.col("_b.lap").alias("timed_best_lap"), F.col("_b.milliseconds").alias("timed_best_ms"),
         F.coalesce(F.col("_ms_at") == F.col("_b.milliseconds"), F.lit(False)).alias("matches"))
+
+
+# Reference SQL (DuckDB), each the final SELECT over the silver relations of
+# ingest.SILVER_TABLES_SQL.
+DNF_RATES_SQL = """
+SELECT ra.race_year, r.constructor_id, count(*) AS entries,
+       count(CASE WHEN r.position_text = 'R' THEN 1 END) AS retirements,
+       count(CASE WHEN r.position_text = 'D' THEN 1 END) AS disqualified,
+       count(CASE WHEN r.position_text = 'R' THEN 1 END) / count(*) AS dnf_rate
+FROM silver_results r JOIN silver_races ra ON ra.race_id = r.race_id
+WHERE r.constructor_id IS NOT NULL GROUP BY ra.race_year, r.constructor_id
+"""
+POINTS_BY_GRID_SQL = """
+SELECT grid, count(*) AS starts, avg(coalesce(CAST(points AS DOUBLE), 0.0)) AS mean_points,
+       avg(CASE WHEN position = 1 THEN 1.0 ELSE 0.0 END) AS win_rate,
+       avg(CASE WHEN position <= 3 THEN 1.0 ELSE 0.0 END) AS podium_rate
+FROM silver_results WHERE grid IS NOT NULL GROUP BY grid
+"""
+DRIVER_CAREER_SUMMARY_SQL = """
+SELECT r.driver_id, min(ra.race_year) AS first_season, max(ra.race_year) AS last_season,
+       count(*) AS starts, count(CASE WHEN r.position = 1 THEN 1 END) AS wins,
+       sum(CAST(r.points AS DOUBLE)) AS points, count(DISTINCT r.constructor_id) AS teams
+FROM silver_results r JOIN silver_races ra ON ra.race_id = r.race_id
+WHERE r.driver_id IS NOT NULL GROUP BY r.driver_id
+"""
+DRIVER_SEASON_SUMMARY_SQL = """
+SELECT ra.race_year, r.driver_id, count(*) AS starts,
+       count(CASE WHEN r.position = 1 THEN 1 END) AS wins,
+       count(CASE WHEN r.position <= 3 THEN 1 END) AS podiums,
+       count(CASE WHEN r.grid = 1 THEN 1 END) AS poles,
+       sum(CAST(r.points AS DOUBLE)) AS points,
+       count(CASE WHEN r.position IS NULL THEN 1 END) AS retirements,
+       avg(CASE WHEN r.grid > 0 THEN r.grid END) AS avg_grid, avg(r.position) AS avg_finish
+FROM silver_results r JOIN silver_races ra ON ra.race_id = r.race_id
+WHERE r.driver_id IS NOT NULL GROUP BY ra.race_year, r.driver_id
+"""
+CONSTRUCTOR_SEASON_SUMMARY_SQL = """
+WITH per_race AS (
+  SELECT ra.race_year, r.race_id, r.constructor_id, count(*) AS entries,
+         count(CASE WHEN r.position = 1 THEN 1 END) AS wins,
+         count(CASE WHEN r.position <= 3 THEN 1 END) AS podiums,
+         sum(CAST(r.points AS DOUBLE)) AS points,
+         count(CASE WHEN r.position IS NULL THEN 1 END) AS retirements,
+         bool_or(r.position = 1) AND bool_or(r.position = 2) AS one_two
+  FROM silver_results r JOIN silver_races ra ON ra.race_id = r.race_id
+  WHERE r.constructor_id IS NOT NULL GROUP BY ra.race_year, r.race_id, r.constructor_id)
+SELECT race_year, constructor_id, CAST(sum(entries) AS BIGINT) AS entries,
+       CAST(sum(wins) AS BIGINT) AS wins, CAST(sum(podiums) AS BIGINT) AS podiums,
+       count(CASE WHEN one_two THEN 1 END) AS one_twos, sum(points) AS points,
+       CAST(sum(retirements) AS BIGINT) AS retirements
+FROM per_race GROUP BY race_year, constructor_id
+"""
+RACE_WINNERS_SQL = """
+WITH joined AS (SELECT r.*, ra.race_year FROM silver_results r
+                JOIN silver_races ra ON ra.race_id = r.race_id),
+w AS (SELECT * FROM joined WHERE position = 1
+      QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY result_id) = 1),
+s AS (SELECT * FROM joined WHERE position = 2
+      QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY result_id) = 1)
+SELECT w.race_id, w.race_year, w.driver_id, w.constructor_id, w.time, w.milliseconds,
+       s.milliseconds - w.milliseconds AS margin_ms
+FROM w LEFT JOIN s ON s.race_id = w.race_id AND s.race_year = w.race_year
+"""
+GRID_VS_FINISH_SQL = """
+SELECT result_id, race_id, driver_id, grid, position, grid - position AS gained
+FROM silver_results WHERE grid > 0 AND position IS NOT NULL
+"""
+RESULTS_LAP_RECONCILIATION_SQL = """
+WITH timed AS (SELECT race_id, driver_id, count(*) AS n FROM silver_lap_times
+               GROUP BY race_id, driver_id)
+SELECT r.result_id, r.race_id, r.driver_id, r.laps AS result_laps,
+       CAST(coalesce(t.n, 0) AS BIGINT) AS timed_laps
+FROM silver_results r LEFT JOIN timed t ON t.race_id = r.race_id AND t.driver_id = r.driver_id
+WHERE r.laps IS NULL OR r.laps <> coalesce(t.n, 0)
+"""
+STANDINGS_ALTERNATIVE_SCORING_SQL = """
+WITH firsts AS (
+  SELECT race_id, driver_id, arg_min(position, result_id) AS position
+  FROM silver_results WHERE driver_id IS NOT NULL GROUP BY race_id, driver_id),
+totals AS (
+  SELECT ra.race_year, f.driver_id,
+         CAST(sum(CASE f.position WHEN 1 THEN 10 WHEN 2 THEN 6 WHEN 3 THEN 4 WHEN 4 THEN 3
+                                  WHEN 5 THEN 2 WHEN 6 THEN 1 ELSE 0 END) AS BIGINT) AS alt_points
+  FROM firsts f JOIN silver_races ra ON ra.race_id = f.race_id GROUP BY ra.race_year, f.driver_id)
+SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY alt_points DESC) AS INTEGER) AS alt_rank
+FROM totals
+"""
+DRIVER_FORM_SQL = """
+WITH firsts AS (
+  SELECT race_id, driver_id, min(result_id) AS result_id, arg_min(points, result_id) AS points
+  FROM silver_results WHERE driver_id IS NOT NULL GROUP BY race_id, driver_id)
+SELECT result_id, race_id, driver_id, points,
+       avg(coalesce(CAST(points AS DOUBLE), 0.0)) OVER w AS form,
+       CAST(count(*) OVER w AS INTEGER) AS races_in_form
+FROM firsts
+WINDOW w AS (PARTITION BY driver_id ORDER BY race_id ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+"""
+CIRCUIT_USAGE_SQL = """
+SELECT r.circuit_id, (SELECT min(name) FROM silver_circuits c WHERE c.circuit_id = r.circuit_id)
+         AS circuit_name,
+       count(DISTINCT r.race_id) AS races, count(DISTINCT r.race_year) AS seasons,
+       min(r.race_year) AS first_year, max(r.race_year) AS last_year
+FROM silver_races r WHERE r.circuit_id IS NOT NULL GROUP BY r.circuit_id
+"""

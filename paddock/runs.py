@@ -521,3 +521,53 @@ def long_pit_stop_alerts(spark, raw_dir):
     raw = raw_tables(spark, raw_dir)
     streams.long_pit_stop_alerts(spark, raw.location(fd.PIT_STOPS), lake, ckpt)
     return lake.read(streams.PIT_ALERTS)
+
+
+# -- reference SQL ---------------------------------------------------------------------
+# Reference SQL per query (DuckDB, over the raw feeds as views named after the
+# feeds), used to test the Spark jobs against an independent statement of
+# what they return.
+
+def _over_silver(select: str) -> str:
+    return f"WITH {ingest.SILVER_TABLES_SQL}, answer AS ({select}) SELECT * FROM answer"
+
+
+def _over_gold(select: str) -> str:
+    from paddock.plans import gold
+    return (f"WITH {ingest.SILVER_TABLES_SQL}{gold.CALCULATED_RACE_RESULTS_SQL}, "
+            f"answer AS ({select}) SELECT * FROM answer")
+
+
+DOMINANT_DRIVERS_SQL = _over_gold(reports.DOMINANT_DRIVERS_SQL)
+DOMINANT_DRIVERS_2001_2010_SQL = _over_gold(reports.DOMINANT_DRIVERS_2001_2010_SQL)
+DOMINANT_TEAMS_SQL = _over_gold(reports.DOMINANT_TEAMS_SQL)
+DOMINANT_TEAMS_2001_2010_SQL = _over_gold(reports.DOMINANT_TEAMS_2001_2010_SQL)
+ALL_TIME_DRIVER_RANKING_SQL = _over_gold(reports.ALL_TIME_DRIVER_RANKING_SQL)
+ALL_TIME_TEAM_RANKING_SQL = _over_gold(reports.ALL_TIME_TEAM_RANKING_SQL)
+TOP_DRIVER_TREND_SQL = _over_gold(reports.TOP_DRIVER_TREND_SQL)
+TOP_TEAM_TREND_SQL = _over_gold(reports.TOP_TEAM_TREND_SQL)
+LAP_TIME_STATS_SQL = _over_silver(laps.LAP_TIME_STATS_SQL)
+FASTEST_LAP_PER_RACE_SQL = _over_silver(laps.FASTEST_LAP_PER_RACE_SQL)
+CIRCUIT_LAP_RECORDS_SQL = _over_silver(laps.CIRCUIT_LAP_RECORDS_SQL)
+LAPS_LED_SQL = _over_silver(laps.LAPS_LED_SQL)
+POSITION_CHANGES_SQL = _over_silver(laps.POSITION_CHANGES_SQL)
+PIT_STOP_SUMMARY_SQL = _over_silver(laps.PIT_STOP_SUMMARY_SQL)
+FASTEST_PIT_STOPS_SQL = _over_silver(laps.FASTEST_PIT_STOPS_SQL)
+QUALIFYING_GAP_TO_POLE_SQL = _over_silver(laps.QUALIFYING_GAP_TO_POLE_SQL)
+STINT_ANALYSIS_SQL = _over_silver(laps.STINT_ANALYSIS_SQL)
+CONSISTENCY_INDEX_SQL = _over_silver(laps.CONSISTENCY_INDEX_SQL)
+DNF_RATES_SQL = _over_silver(seasons.DNF_RATES_SQL)
+POINTS_BY_GRID_SQL = _over_silver(seasons.POINTS_BY_GRID_SQL)
+DRIVER_CAREER_SUMMARY_SQL = _over_silver(seasons.DRIVER_CAREER_SUMMARY_SQL)
+DRIVER_SEASON_SUMMARY_SQL = _over_silver(seasons.DRIVER_SEASON_SUMMARY_SQL)
+CONSTRUCTOR_SEASON_SUMMARY_SQL = _over_silver(seasons.CONSTRUCTOR_SEASON_SUMMARY_SQL)
+RACE_WINNERS_SQL = _over_silver(seasons.RACE_WINNERS_SQL)
+GRID_VS_FINISH_SQL = _over_silver(seasons.GRID_VS_FINISH_SQL)
+RESULTS_LAP_RECONCILIATION_SQL = _over_silver(seasons.RESULTS_LAP_RECONCILIATION_SQL)
+STANDINGS_ALTERNATIVE_SCORING_SQL = _over_silver(seasons.STANDINGS_ALTERNATIVE_SCORING_SQL)
+DRIVER_FORM_SQL = _over_silver(seasons.DRIVER_FORM_SQL)
+CIRCUIT_USAGE_SQL = _over_silver(seasons.CIRCUIT_USAGE_SQL)
+NAMESAKE_DRIVERS_SQL = _over_silver(quality.NAMESAKE_DRIVERS_SQL)
+NULL_RACE_ID_AUDIT_SQL = quality.NULL_RACE_ID_AUDIT_SQL
+DUPLICATE_ROWS_REPORT_SQL = quality.DUPLICATE_ROWS_REPORT_SQL
+REFERENTIAL_INTEGRITY_REPORT_SQL = quality.REFERENTIAL_INTEGRITY_REPORT_SQL
