@@ -137,27 +137,28 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
     spec = lk.SILVER_TABLES[feed.table]
     batch = raw.batch(feed, file_date)
     renamed = fact_rows(feed, batch, source, file_date, now)
-    # Stage the delivery once, counting its rows and its NULL-key rows.
-    delivery, seen = lake.stage_observed(
-        renamed.withColumn("_null_key", null_key_condition(feed.quarantine_keys)),
-        f"{feed.table}-delivery",
-        {"rows": F.count(F.lit(1)),
-         "null_keys": F.count(F.when(null_key_condition(feed.quarantine_keys), 1))})
-    good = delivery.where(~F.col("_null_key")).drop("_null_key")
+    null_key = null_key_condition(feed.quarantine_keys)
+    # Rows read and NULL-key rows are measured by the job that stages the
+    # reduced batch, so the delivery is scanned once.
+    seen = Observation(f"{feed.table}-delivery-{uuid.uuid4().hex}")
+    observed = renamed.observe(seen, F.count(F.lit(1)).alias("rows"),
+                               F.count(F.when(null_key, 1)).alias("null_keys"))
+    good = observed.where(~null_key)
     if feed is fd.RESULTS:
         reduced = dedupe_results(good).withColumn("_conflict", F.lit(False))
     else:
         reduced = reduce_by_key(good, feed.keys)
     staged = stage_batch(lake, spec, reduced, f"{feed.table}-batch",
                          {"conflicts": F.count(F.when(F.col("_conflict"), 1))})
+    delivery = seen.get
     if feed.reject_conflicts and staged[1]["conflicts"]:
         raise BatchRejected(
             f"{feed.name} {file_date}: a key has differing rows; nothing written")
-    if seen["null_keys"]:
-        _quarantine(lake, feed.table, delivery.where("_null_key").drop("_null_key"), file_date)
+    if delivery["null_keys"]:
+        _quarantine(lake, feed.table, renamed.where(null_key), file_date)
     outcome: WriteOutcome = upsert(lake, spec, None, feed.keys, report_by=report_by,
                                    staged=staged)
-    return FeedLoad(feed.table, "ok", int(seen["rows"]), lake.read(spec).count(),
+    return FeedLoad(feed.table, "ok", int(delivery["rows"]), lake.read(spec).count(),
                     report=outcome.report)
 
 

@@ -73,7 +73,7 @@ def test_results_quarantine_dedupe_and_later_delivery_wins(spark, lake, tmp_path
     assert rows_of(lake.read(lk.SILVER_RESULTS), "result_id", "position_text", "file_date") == [(7, "D", D2)]
     assert rows_of(load2.report) == [(100, 1, 0)]
     assert lake.read_meta("quarantine/results", lake.read(lk.SILVER_RESULTS).schema
-                          .add("_null_key", "boolean").add("delivery", "string")).count() == 1
+                          .add("delivery", "string")).count() == 1
 
 
 def test_conflicting_pit_stop_rows_fail_the_batch(spark, lake, tmp_path, clock):
