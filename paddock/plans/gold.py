@@ -17,6 +17,7 @@ reads and writes.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,11 +173,16 @@ def refresh_gold(lake: lk.Lakehouse, file_date: str, now: _dt.datetime | None =
     per gold table) is kept in the meta layer under the delivery's date.
     """
     now = run_timestamp(now)
-    refresh_race_results(lake, file_date, now)
-    seasons = touched_seasons(lake, file_date)
-    refresh_driver_standings(lake, file_date, seasons)
-    refresh_constructor_standings(lake, file_date, seasons)
-    refresh_calculated_race_results(lake, file_date, now)
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        # Scored results read only silver, so they refresh alongside the
+        # race results -> standings chain.
+        scored = pool.submit(refresh_calculated_race_results, lake, file_date, now)
+        refresh_race_results(lake, file_date, now)
+        seasons = touched_seasons(lake, file_date)
+        standings = [pool.submit(refresh_driver_standings, lake, file_date, seasons),
+                     pool.submit(refresh_constructor_standings, lake, file_date, seasons)]
+        for job in [scored, *standings]:
+            job.result()
     counts = [(spec.name, int(lake.read(spec).count())) for spec in lk.GOLD_TABLES.values()]
     report = lake.spark.createDataFrame(counts, GOLD_REPORT_DDL)
     lake.write_meta("gold_reports", report.withColumn("delivery", F.lit(file_date)),

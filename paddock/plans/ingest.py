@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -207,7 +208,7 @@ CHANGE_REPORT_DDL = "race_id BIGINT, updated BIGINT, inserted BIGINT"
 
 
 def ingest_batch(lake: lk.Lakehouse, raw, source: str, file_date: str,
-                 now: _dt.datetime | None = None) -> DataFrame:
+                 now: _dt.datetime | None = None, parallelism: int = 8) -> DataFrame:
     """Load all eight feeds of one delivery; report every feed's outcome.
 
     A failed feed is reported as ``failed`` and does not stop the others. The
@@ -216,16 +217,21 @@ def ingest_batch(lake: lk.Lakehouse, raw, source: str, file_date: str,
     """
     now = run_timestamp(now)
     spark = lake.spark
-    loads = []
-    for feed in fd.ALL_FEEDS:
+
+    def load_one(feed: fd.Feed) -> FeedLoad:
         spec = lk.SILVER_TABLES[feed.table]
         try:
-            load = ingest_feed(lake, raw, feed, source, file_date, now,
+            return ingest_feed(lake, raw, feed, source, file_date, now,
                                report_by="race_id" if feed is fd.RESULTS else None)
         except Exception as exc:  # one feed's failure must not stop the others
             rows_read = raw.batch(feed, file_date).count()
-            load = FeedLoad(feed.table, "failed", rows_read, lake.read(spec).count(), str(exc))
-        loads.append(load)
+            return FeedLoad(feed.table, "failed", rows_read, lake.read(spec).count(), str(exc))
+
+    # The feeds are independent: their jobs run concurrently and share the
+    # cluster, instead of waiting for each other's small jobs to finish.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        loads = list(pool.map(load_one, fd.ALL_FEEDS))
+    for load in loads:
         if load.report is not None:
             lake.write_meta("change_reports",
                             load.report.withColumn("delivery", F.lit(file_date)),
