@@ -7,10 +7,11 @@ The model is Spark ML's logistic regression, trained where the data lives.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.functions import points_as_double
+from paddock.operators.sequence import number_within, trailing_aggregate
 from paddock.plans.laps import first_result_per_driver
 
 FEATURES = ("grid_slot", "pit_lane_start", "quali_position", "quali_missing",
@@ -26,15 +27,19 @@ def top10_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
              .groupBy("race_id", "driver_id").agg(F.min("position").alias("_qpos")))
     r = r.join(quali, ["race_id", "driver_id"], "left")
     top10 = F.when(F.col("position") <= 10, 1.0).otherwise(0.0)
-    pts = F.coalesce(points_as_double("points"), F.lit(0.0))
-    w_driver = Window.partitionBy("driver_id").orderBy("race_id").rowsBetween(-5, -1)
     r = (r.withColumn("label", top10)
-         .withColumn("form_points", F.coalesce(F.avg(pts).over(w_driver), F.lit(0.0)))
-         .withColumn("form_top10", F.coalesce(F.avg(top10).over(w_driver), F.lit(0.0)))
-         .withColumn("form_races", F.count(F.lit(1)).over(w_driver).cast("double")))
-    # Team form: mean points per entry over the team's previous ten entries.
-    w_team = Window.partitionBy("constructor_id").orderBy("race_id", "driver_id").rowsBetween(-10, -1)
-    r = r.withColumn("team_form_points", F.coalesce(F.avg(pts).over(w_team), F.lit(0.0)))
+         .withColumn("_pts", F.coalesce(points_as_double("points"), F.lit(0.0))))
+    # Driver form: the driver's previous five results; team form: the team's
+    # previous ten entries. Built from per-group sequence numbers, so a
+    # driver or team with many results is not gathered in one task.
+    r = number_within(r, ["driver_id"], ["race_id"], "_seq_d")
+    r = trailing_aggregate(r, ["driver_id"], "_seq_d", 1, 5, {
+        "form_points": F.avg("_pts"), "form_top10": F.avg("label"),
+        "form_races": F.count(F.lit(1)).cast("double")})
+    r = number_within(r, ["constructor_id"], ["race_id", "driver_id"], "_seq_t")
+    r = trailing_aggregate(r, ["constructor_id"], "_seq_t", 1, 10,
+                           {"team_form_points": F.avg("_pts")})
+    r = r.fillna(0.0, ["form_points", "form_top10", "form_races", "team_form_points"])
     grid = F.col("grid")
     return r.select(
         "result_id", "race_id", "race_year", "label",

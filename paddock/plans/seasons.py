@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import points_as_double
 from paddock.operators.ranking import rank_within
+from paddock.operators.sequence import number_within, trailing_aggregate
 from paddock.plans.laps import first_result_per_driver
 
 
@@ -162,23 +163,34 @@ def championship_progression(results: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def driver_form(results: DataFrame, span: int = 5) -> DataFrame:
-    """Each result with the driver's mean points over their last ``span`` races."""
+    """Each result with the driver's mean points over their last ``span`` races.
+
+    Results are numbered per driver in race order and each one is copied to
+    the ``span`` positions it counts towards, so a driver with a large share
+    of all results is never gathered in one task.
+    """
     firsts = first_result_per_driver(results.where(F.col("driver_id").isNotNull()),
                                      ["result_id", "points"])
-    w = Window.partitionBy("driver_id").orderBy("race_id").rowsBetween(-(span - 1), 0)
-    return firsts.select(
-        "result_id", "race_id", "driver_id", "points",
-        F.avg(F.coalesce(points_as_double("points"), F.lit(0.0))).over(w).alias("form"),
-        F.count(F.lit(1)).over(w).cast("int").alias("races_in_form"))
+    seq = number_within(firsts, ["driver_id"], ["race_id"], "_seq") \
+        .withColumn("_pts", F.coalesce(points_as_double("points"), F.lit(0.0)))
+    formed = trailing_aggregate(seq, ["driver_id"], "_seq", 0, span - 1,
+                                {"form": F.avg("_pts"),
+                                 "races_in_form": F.count(F.lit(1)).cast("int")})
+    return formed.select("result_id", "race_id", "driver_id", "points", "form", "races_in_form")
 
 
 def driver_team_history(results: DataFrame) -> DataFrame:
-    """Spells of consecutive races of one driver with one team (gaps and islands)."""
+    """Spells of consecutive races of one driver with one team (gaps and islands).
+
+    A driver's races and the driver's races with each team are numbered in
+    race order; within a spell both numbers rise together, so their
+    difference identifies the spell.
+    """
     r = results.where(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
     firsts = first_result_per_driver(r, ["constructor_id"])
-    w_all = Window.partitionBy("driver_id").orderBy("race_id")
-    w_team = Window.partitionBy("driver_id", "constructor_id").orderBy("race_id")
-    islands = firsts.withColumn("_island", F.row_number().over(w_all) - F.row_number().over(w_team))
+    by_driver = number_within(firsts, ["driver_id"], ["race_id"], "_n_driver")
+    both = number_within(by_driver, ["driver_id", "constructor_id"], ["race_id"], "_n_team")
+    islands = both.withColumn("_island", F.col("_n_driver") - F.col("_n_team"))
     return (islands.groupBy("driver_id", "constructor_id", "_island")
             .agg(F.min("race_id").alias("first_race_id"), F.max("race_id").alias("last_race_id"),
                  F.count(F.lit(1)).alias("races"))
