@@ -218,3 +218,71 @@ calculated_race_results AS (
          arg_max(calculated_points, delivery) AS calculated_points
   FROM scored_per_delivery GROUP BY race_id, driver_id)
 """
+
+
+# Reference SQL (DuckDB) for gold race_results and standings after every
+# delivery, appended after CALCULATED_RACE_RESULTS_SQL: each delivery joins
+# its results to its own snapshots; rows with a NULL or repeated
+# (race_id, driver_name) in a delivery are set aside; per key the latest
+# delivery wins. Each delivery recomputes the standings of the seasons it
+# touched from race results as they stood then; groups sharing
+# (race_year, driver_name) are set aside; per key the latest recompute wins
+# and rows no later recompute produced stay.
+RACE_RESULTS_AND_STANDINGS_SQL = r"""
+, full_circuits AS (SELECT circuitId, location, file_date FROM (SELECT DISTINCT * FROM circuits)),
+full_races AS (SELECT raceId, year, name, circuitId, file_date FROM (SELECT DISTINCT * FROM races)),
+full_drivers AS (SELECT driverId, name.forename || ' ' || name.surname AS driver_name, number,
+                        nationality, file_date FROM (SELECT DISTINCT * FROM drivers)),
+full_teams AS (SELECT constructorId, name AS team, file_date
+               FROM (SELECT DISTINCT * FROM constructors)),
+race_results_per_delivery AS (
+  SELECT r.raceId AS race_id, ra.year AS race_year, ra.name AS race_name,
+         c.location AS circuit_location, d.driver_name, d.number AS driver_number,
+         d.nationality AS driver_nationality, t.team, r.grid, r.fastestLap AS fastest_lap,
+         r.time AS race_time, r.points, r.position, r.file_date
+  FROM results_per_delivery r
+  JOIN full_races ra ON ra.raceId = r.raceId AND ra.file_date = r.file_date
+  JOIN full_circuits c ON c.circuitId = ra.circuitId AND c.file_date = r.file_date
+  JOIN full_drivers d ON d.driverId = r.driverId AND d.file_date = r.file_date
+  JOIN full_teams t ON t.constructorId = r.constructorId AND t.file_date = r.file_date),
+gold_race_results AS (
+  SELECT * FROM (
+    SELECT * FROM race_results_per_delivery
+    QUALIFY count(*) OVER (PARTITION BY file_date, race_id, driver_name) = 1)
+  WHERE driver_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY race_id, driver_name ORDER BY file_date DESC) = 1),
+race_results_ok AS (
+  SELECT * FROM (
+    SELECT * FROM race_results_per_delivery
+    QUALIFY count(*) OVER (PARTITION BY file_date, race_id, driver_name) = 1)
+  WHERE driver_name IS NOT NULL),
+deliveries AS (SELECT DISTINCT file_date AS delivery FROM race_results_ok),
+race_results_as_of AS (
+  SELECT dl.delivery, x.* FROM deliveries dl JOIN race_results_ok x ON x.file_date <= dl.delivery
+  QUALIFY row_number() OVER (PARTITION BY dl.delivery, x.race_id, x.driver_name
+                             ORDER BY x.file_date DESC) = 1),
+touched AS (SELECT DISTINCT file_date AS delivery, race_year FROM race_results_ok),
+season_rows AS (
+  SELECT a.* FROM race_results_as_of a
+  JOIN touched t ON t.delivery = a.delivery AND t.race_year IS NOT DISTINCT FROM a.race_year),
+driver_recomputed AS (
+  SELECT *, CAST(rank() OVER (PARTITION BY delivery, race_year
+                              ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+  FROM (SELECT delivery, race_year, driver_name, driver_nationality,
+               sum(CAST(points AS DOUBLE)) AS total_points,
+               count(CASE WHEN position = 1 THEN 1 END) AS wins
+        FROM season_rows GROUP BY delivery, race_year, driver_name, driver_nationality)),
+gold_driver_standings AS (
+  SELECT * FROM (
+    SELECT * FROM driver_recomputed
+    QUALIFY count(*) OVER (PARTITION BY delivery, race_year, driver_name) = 1)
+  QUALIFY row_number() OVER (PARTITION BY race_year, driver_name ORDER BY delivery DESC) = 1),
+gold_constructor_standings AS (
+  SELECT * FROM (
+    SELECT *, CAST(rank() OVER (PARTITION BY delivery, race_year
+                                ORDER BY total_points DESC NULLS LAST, wins DESC) AS INTEGER) AS rank
+    FROM (SELECT delivery, race_year, team, sum(CAST(points AS DOUBLE)) AS total_points,
+                 count(CASE WHEN position = 1 THEN 1 END) AS wins
+          FROM season_rows GROUP BY delivery, race_year, team))
+  QUALIFY row_number() OVER (PARTITION BY race_year, team ORDER BY delivery DESC) = 1)
+"""

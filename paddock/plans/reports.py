@@ -141,3 +141,38 @@ WHERE EXISTS (SELECT 1 FROM ({ALL_TIME_TEAM_RANKING_SQL}) t
 GROUP BY race_year, team
 ORDER BY race_year, avg_points DESC, total_points DESC
 """
+
+# Reference SQL (DuckDB) of the reports over gold race results and standings
+# (relations gold_race_results, gold_driver_standings, gold_constructor_standings).
+DRIVER_STANDINGS_SQL = """
+SELECT race_year, driver_name, driver_nationality, total_points, wins, rank
+FROM gold_driver_standings
+"""
+CONSTRUCTOR_STANDINGS_SQL = """
+SELECT race_year, team, total_points, wins, rank FROM gold_constructor_standings
+"""
+WORLD_CHAMPIONS_SQL = """
+SELECT race_year, 'driver' AS kind, driver_name AS name, total_points, wins
+FROM gold_driver_standings WHERE rank = 1
+UNION ALL
+SELECT race_year, 'team' AS kind, team AS name, total_points, wins
+FROM gold_constructor_standings WHERE rank = 1
+"""
+SEASON_DRIVER_TOTALS_SQL = """
+SELECT driver_name, driver_number, driver_nationality, team, count(race_name) AS races,
+       sum(CAST(points AS DOUBLE)) AS total_points
+FROM gold_race_results WHERE race_year = 2020
+GROUP BY driver_name, driver_number, driver_nationality, team
+"""
+RANK_BY_POINTS_SQL = """
+SELECT race_year, driver_name, total_points,
+       CAST(rank() OVER (PARTITION BY race_year ORDER BY total_points DESC NULLS LAST) AS INTEGER)
+         AS rank
+FROM (SELECT race_year, driver_name, sum(CAST(points AS DOUBLE)) AS total_points
+      FROM gold_race_results WHERE race_year IN (2019, 2020) GROUP BY race_year, driver_name)
+"""
+RACE_CLASSIFICATION_SQL = """
+SELECT race_id, race_name, driver_name, team, grid, position, points
+FROM gold_race_results WHERE race_year = 2020
+ORDER BY race_id, points DESC
+"""

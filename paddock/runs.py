@@ -534,7 +534,8 @@ def _over_silver(select: str) -> str:
 
 def _over_gold(select: str) -> str:
     from paddock.plans import gold
-    return (f"WITH {ingest.SILVER_TABLES_SQL}{gold.CALCULATED_RACE_RESULTS_SQL}, "
+    return (f"WITH {ingest.SILVER_TABLES_SQL}{gold.CALCULATED_RACE_RESULTS_SQL}"
+            f"{gold.RACE_RESULTS_AND_STANDINGS_SQL}, "
             f"answer AS ({select}) SELECT * FROM answer")
 
 
@@ -568,6 +569,12 @@ STANDINGS_ALTERNATIVE_SCORING_SQL = _over_silver(seasons.STANDINGS_ALTERNATIVE_S
 DRIVER_FORM_SQL = _over_silver(seasons.DRIVER_FORM_SQL)
 CIRCUIT_USAGE_SQL = _over_silver(seasons.CIRCUIT_USAGE_SQL)
 NAMESAKE_DRIVERS_SQL = _over_silver(quality.NAMESAKE_DRIVERS_SQL)
+DRIVER_STANDINGS_SQL = _over_gold(reports.DRIVER_STANDINGS_SQL)
+CONSTRUCTOR_STANDINGS_SQL = _over_gold(reports.CONSTRUCTOR_STANDINGS_SQL)
+WORLD_CHAMPIONS_SQL = _over_gold(reports.WORLD_CHAMPIONS_SQL)
+SEASON_DRIVER_TOTALS_SQL = _over_gold(reports.SEASON_DRIVER_TOTALS_SQL)
+RANK_BY_POINTS_SQL = _over_gold(reports.RANK_BY_POINTS_SQL)
+RACE_CLASSIFICATION_SQL = _over_gold(reports.RACE_CLASSIFICATION_SQL)
 NULL_RACE_ID_AUDIT_SQL = quality.NULL_RACE_ID_AUDIT_SQL
 DUPLICATE_ROWS_REPORT_SQL = quality.DUPLICATE_ROWS_REPORT_SQL
 REFERENTIAL_INTEGRITY_REPORT_SQL = quality.REFERENTIAL_INTEGRITY_REPORT_SQL
