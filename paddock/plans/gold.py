@@ -212,10 +212,10 @@ scored_per_delivery AS (
   WHERE r.position <= 10),
 calculated_race_results AS (
   SELECT race_id, driver_id,
-         arg_min(race_year, delivery) AS race_year, arg_min(team, delivery) AS team,
-         arg_min(driver_name, delivery) AS driver_name, arg_min(race_name, delivery) AS race_name,
-         arg_max(position, delivery) AS position, arg_max(points, delivery) AS points,
-         arg_max(calculated_points, delivery) AS calculated_points
+         arg_min(struct_pack(v := race_year), delivery).v AS race_year, arg_min(struct_pack(v := team), delivery).v AS team,
+         arg_min(struct_pack(v := driver_name), delivery).v AS driver_name, arg_min(struct_pack(v := race_name), delivery).v AS race_name,
+         arg_max(struct_pack(v := position), delivery).v AS position, arg_max(struct_pack(v := points), delivery).v AS points,
+         arg_max(struct_pack(v := calculated_points), delivery).v AS calculated_points
   FROM scored_per_delivery GROUP BY race_id, driver_id)
 """
 

@@ -89,26 +89,14 @@ def rebuild_from_raw(lake: lk.Lakehouse, raw, source: str,
     return table_sizes(lake)
 
 
-def rebuild_gold(lake: lk.Lakehouse, now: _dt.datetime | None = None) -> DataFrame:
-    """Recompute gold from the whole of silver, with no delivery filter.
-
-    Unlike the per-delivery refresh, every result is joined to the current
-    dimension snapshots, so corrected names reach older rows too. The gold
-    tables are rebuilt in a new generation of gold only.
-    """
-    from paddock.plans import gold as g
-
-    now = run_timestamp(now)
-    for spec in lk.GOLD_TABLES.values():
-        if lake.exists(spec):
-            raise RuntimeError("rebuild_gold needs empty gold tables; reset first")
-    dates = [r[0] for r in lake.read(lk.SILVER_RESULTS).select("file_date").distinct().collect()]
-    for d in sorted(x for x in dates if x is not None):
-        g.refresh_race_results(lake, d, now)
-    seasons = [r[0] for r in lake.read(lk.GOLD_RACE_RESULTS).select("race_year").distinct().collect()]
-    g.refresh_driver_standings(lake, "", seasons)
-    g.refresh_constructor_standings(lake, "", seasons)
-    for d in sorted(x for x in dates if x is not None):
-        g.refresh_calculated_race_results(lake, d, now)
-    lake.drop_staged()
-    return table_sizes(lake)
+# Reference SQL (DuckDB, over the raw feeds as views) of the applied-delivery
+# record after catching up: every delivery with its raw results rows.
+CATCH_UP_DELIVERIES_SQL = """
+SELECT d.file_date, CAST((SELECT count(*) FROM results r WHERE r.file_date = d.file_date) AS BIGINT)
+       AS results_rows
+FROM (SELECT file_date FROM circuits UNION SELECT file_date FROM races
+      UNION SELECT file_date FROM constructors UNION SELECT file_date FROM drivers
+      UNION SELECT file_date FROM results UNION SELECT file_date FROM qualifying
+      UNION SELECT file_date FROM pit_stops UNION SELECT file_date FROM lap_times) d
+WHERE d.file_date IS NOT NULL
+"""

@@ -334,3 +334,33 @@ silver_qualifying AS (
 INGEST_RESULTS_SQL = "WITH " + SILVER_TABLES_SQL + r"""
 SELECT result_id, race_id, driver_id, constructor_id, position, points, file_date FROM silver_results
 """
+
+# Reference SQL for the results loads, appended to SILVER_TABLES_SQL:
+# one delivery's batch is results_per_delivery with a unique match key.
+RESULT_BATCHES_SQL = r"""
+, batches AS (
+  SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, points, position,
+         file_date
+  FROM results_per_delivery
+  QUALIFY row_number() OVER (PARTITION BY file_date, resultId, raceId
+                             ORDER BY driverId ASC NULLS FIRST) = 1)
+"""
+# Replacing races whole: each race keeps the rows of the last delivery that held it.
+REPLACE_PARTITIONS_SQL = """
+SELECT * FROM batches b WHERE file_date = (SELECT max(file_date) FROM batches c
+                                           WHERE c.race_id = b.race_id)
+"""
+# Appending new races only: each race keeps the rows of the first delivery that held it.
+APPEND_PARTITIONS_SQL = """
+SELECT * FROM batches b WHERE file_date = (SELECT min(file_date) FROM batches c
+                                           WHERE c.race_id = b.race_id)
+"""
+# Keys of the last delivery already stored by the earlier ones, per race.
+UPSERT_CHANGE_REPORT_SQL = """
+WITH last AS (SELECT * FROM batches WHERE file_date = (SELECT max(file_date) FROM batches)),
+before AS (SELECT DISTINCT result_id, race_id FROM batches
+           WHERE file_date < (SELECT max(file_date) FROM batches))
+SELECT l.race_id, count(b.result_id) AS updated, count(*) - count(b.result_id) AS inserted
+FROM last l LEFT JOIN before b ON b.result_id = l.result_id AND b.race_id = l.race_id
+GROUP BY l.race_id
+"""

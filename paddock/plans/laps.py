@@ -249,7 +249,7 @@ SELECT race_id, driver_id,
 FROM steps GROUP BY race_id, driver_id
 """
 PIT_STOP_SUMMARY_SQL = """
-WITH team AS (SELECT race_id, driver_id, arg_min(constructor_id, result_id) AS constructor_id
+WITH team AS (SELECT race_id, driver_id, arg_min(struct_pack(v := constructor_id), result_id).v AS constructor_id
               FROM silver_results GROUP BY race_id, driver_id)
 SELECT s.race_id, t.constructor_id, count(*) AS stops, avg(s.milliseconds) AS mean_ms,
        min(s.milliseconds) AS min_ms
@@ -301,3 +301,14 @@ SELECT race_id, driver_id, count(*) AS laps, avg(milliseconds) AS mean_ms,
        stddev_samp(milliseconds) / avg(milliseconds) AS cv
 FROM clean GROUP BY race_id, driver_id HAVING count(*) >= 2
 """
+CIRCUIT_OVERTAKING_SQL = """
+WITH steps AS (
+  SELECT l.race_id, l.driver_id, p.position - l.position AS d
+  FROM silver_lap_times l LEFT JOIN silver_lap_times p
+    ON p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap = l.lap - 1),
+gains AS (SELECT race_id, driver_id, CAST(coalesce(sum(CASE WHEN d > 0 THEN d END), 0) AS BIGINT) AS g
+          FROM steps GROUP BY race_id, driver_id)
+SELECT r.circuit_id, count(DISTINCT g.race_id) AS races, CAST(sum(g.g) AS BIGINT) AS gains,
+       CAST(sum(g.g) AS BIGINT) / count(DISTINCT g.race_id) AS gains_per_race
+FROM gains g JOIN silver_races r ON r.race_id = g.race_id GROUP BY r.circuit_id
+"""

@@ -188,3 +188,59 @@ SELECT name, count(DISTINCT driver_id) AS drivers, min(driver_id) AS min_driver_
 FROM silver_drivers WHERE name IS NOT NULL AND driver_id IS NOT NULL
 GROUP BY name HAVING count(DISTINCT driver_id) >= 2
 """
+LATE_ROWS_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{f}' AS feed, t.file_date, count(*) AS rows,
+       count(CASE WHEN r.due < t.file_date THEN 1 END) AS late_rows,
+       count(CASE WHEN r.raceId IS NULL THEN 1 END) AS unknown_race
+FROM {f} t LEFT JOIN (
+  SELECT raceId, (SELECT min(d.file_date) FROM (SELECT DISTINCT file_date FROM (
+                    SELECT file_date FROM circuits UNION ALL SELECT file_date FROM races
+                    UNION ALL SELECT file_date FROM constructors UNION ALL SELECT file_date FROM drivers
+                    UNION ALL SELECT file_date FROM results UNION ALL SELECT file_date FROM qualifying
+                    UNION ALL SELECT file_date FROM pit_stops UNION ALL SELECT file_date FROM lap_times)) d
+                  WHERE d.file_date >= strftime(x.race_day, '%Y-%m-%d')) AS due
+  FROM (SELECT raceId, min(date) AS race_day FROM races
+        WHERE file_date = (SELECT max(file_date) FROM races) AND raceId IS NOT NULL
+        GROUP BY raceId) x) r ON r.raceId = t.raceId
+GROUP BY t.file_date"""
+    for f in ("results", "qualifying", "pit_stops", "lap_times"))
+RESULT_CORRECTIONS_SQL = """
+WITH rows AS (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL AND raceId IS NOT NULL),
+per AS (SELECT resultId, raceId, file_date, count(*) AS n, any_value(points) AS points,
+               any_value(positionText) AS position_text, any_value(position) AS position,
+               any_value((driverId, constructorId, number, grid, position, positionText,
+                          positionOrder, points, laps, time, milliseconds, fastestLap, rank,
+                          fastestLapTime, fastestLapSpeed, statusId)) AS body
+        FROM rows GROUP BY resultId, raceId, file_date),
+clean AS (SELECT * FROM per p WHERE NOT EXISTS (
+            SELECT 1 FROM per q WHERE q.resultId = p.resultId AND q.raceId = p.raceId AND q.n > 1))
+SELECT resultId AS result_id, raceId AS race_id,
+       min(file_date) AS first_file_date, max(file_date) AS last_file_date,
+       arg_min(struct_pack(v := points), file_date).v AS first_points,
+       arg_max(struct_pack(v := points), file_date).v AS last_points,
+       arg_min(struct_pack(v := position_text), file_date).v AS first_position_text,
+       arg_max(struct_pack(v := position_text), file_date).v AS last_position_text,
+       arg_min(struct_pack(v := position), file_date).v AS first_position,
+       arg_max(struct_pack(v := position), file_date).v AS last_position
+FROM clean GROUP BY resultId, raceId
+HAVING count(DISTINCT file_date) >= 2 AND count(DISTINCT body) >= 2
+"""
+DRIVER_HISTORY_SQL = """
+WITH rows AS (SELECT DISTINCT driverId, file_date, driverRef, number, code, name, dob, nationality
+              FROM drivers WHERE driverId IS NOT NULL),
+ambiguous AS (SELECT driverId FROM rows GROUP BY driverId, file_date HAVING count(*) > 1),
+clean AS (SELECT * FROM rows WHERE driverId NOT IN (SELECT driverId FROM ambiguous)),
+marked AS (
+  SELECT *, lag(struct_pack(a := driverRef, b := number, c := code, d := name, e := dob,
+                            f := nationality)) OVER w AS prev,
+         struct_pack(a := driverRef, b := number, c := code, d := name, e := dob,
+                     f := nationality) AS cur
+  FROM clean WINDOW w AS (PARTITION BY driverId ORDER BY file_date)),
+starts AS (SELECT * FROM marked WHERE prev IS NULL OR prev IS DISTINCT FROM cur)
+SELECT driverId AS driver_id, file_date AS valid_from,
+       lead(file_date) OVER (PARTITION BY driverId ORDER BY file_date) AS valid_to,
+       lead(file_date) OVER (PARTITION BY driverId ORDER BY file_date) IS NULL AS is_current,
+       driverRef AS driver_ref, number, code, name.forename || ' ' || name.surname AS name, dob,
+       nationality
+FROM starts
+"""

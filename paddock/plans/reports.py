@@ -176,3 +176,6 @@ SELECT race_id, race_name, driver_name, team, grid, position, points
 FROM gold_race_results WHERE race_year = 2020
 ORDER BY race_id, points DESC
 """
+RACE_ROW_COUNTS_SQL = """
+SELECT race_id, count(*) AS result_rows FROM silver_results GROUP BY race_id ORDER BY race_id DESC
+"""

@@ -315,7 +315,7 @@ WHERE r.laps IS NULL OR r.laps <> coalesce(t.n, 0)
 """
 STANDINGS_ALTERNATIVE_SCORING_SQL = """
 WITH firsts AS (
-  SELECT race_id, driver_id, arg_min(position, result_id) AS position
+  SELECT race_id, driver_id, arg_min(struct_pack(v := position), result_id).v AS position
   FROM silver_results WHERE driver_id IS NOT NULL GROUP BY race_id, driver_id),
 totals AS (
   SELECT ra.race_year, f.driver_id,
@@ -327,7 +327,7 @@ FROM totals
 """
 DRIVER_FORM_SQL = """
 WITH firsts AS (
-  SELECT race_id, driver_id, min(result_id) AS result_id, arg_min(points, result_id) AS points
+  SELECT race_id, driver_id, min(result_id) AS result_id, arg_min(struct_pack(v := points), result_id).v AS points
   FROM silver_results WHERE driver_id IS NOT NULL GROUP BY race_id, driver_id)
 SELECT result_id, race_id, driver_id, points,
        avg(coalesce(CAST(points AS DOUBLE), 0.0)) OVER w AS form,
@@ -342,3 +342,56 @@ SELECT r.circuit_id, (SELECT min(name) FROM silver_circuits c WHERE c.circuit_id
        min(r.race_year) AS first_year, max(r.race_year) AS last_year
 FROM silver_races r WHERE r.circuit_id IS NOT NULL GROUP BY r.circuit_id
 """
+CHAMPIONSHIP_PROGRESSION_SQL = """
+WITH pts AS (
+  SELECT ra.race_year, r.race_id, r.driver_id, sum(coalesce(CAST(r.points AS DOUBLE), 0.0)) AS p
+  FROM silver_results r JOIN silver_races ra ON ra.race_id = r.race_id
+  WHERE r.driver_id IS NOT NULL GROUP BY ra.race_year, r.race_id, r.driver_id),
+entry AS (SELECT race_year, driver_id, min(race_id) AS first_race FROM pts GROUP BY race_year, driver_id),
+season_races AS (SELECT DISTINCT race_year, race_id FROM silver_races WHERE race_id IS NOT NULL),
+grid AS (SELECT e.race_year, s.race_id, e.driver_id FROM entry e
+         JOIN season_races s ON s.race_year = e.race_year AND s.race_id >= e.first_race),
+cum AS (SELECT g.race_year, g.race_id, g.driver_id,
+               (SELECT coalesce(sum(p), 0.0) FROM pts q WHERE q.race_year = g.race_year
+                AND q.driver_id = g.driver_id AND q.race_id <= g.race_id) AS cum_points
+        FROM grid g)
+SELECT race_year, race_id, driver_id, cum_points,
+       CAST(rank() OVER (PARTITION BY race_year, race_id ORDER BY cum_points DESC) AS INTEGER) AS standing
+FROM cum
+"""
+DRIVER_TEAM_HISTORY_SQL = """
+WITH firsts AS (
+  SELECT race_id, driver_id, arg_min(struct_pack(v := constructor_id), result_id).v AS constructor_id
+  FROM silver_results WHERE driver_id IS NOT NULL AND constructor_id IS NOT NULL
+  GROUP BY race_id, driver_id),
+islands AS (
+  SELECT *, row_number() OVER (PARTITION BY driver_id ORDER BY race_id)
+            - row_number() OVER (PARTITION BY driver_id, constructor_id ORDER BY race_id) AS island
+  FROM firsts)
+SELECT driver_id, constructor_id, min(race_id) AS first_race_id, max(race_id) AS last_race_id,
+       count(*) AS races
+FROM islands GROUP BY driver_id, constructor_id, island
+"""
+PIT_STOP_LAP_RECONCILIATION_SQL = """
+WITH res AS (SELECT race_id, driver_id, arg_min(struct_pack(v := laps), result_id).v AS laps
+             FROM silver_results GROUP BY race_id, driver_id)
+SELECT s.race_id, s.driver_id, s.stop, s.lap, r.laps AS result_laps
+FROM silver_pitstops s LEFT JOIN res r ON r.race_id = s.race_id AND r.driver_id = s.driver_id
+WHERE r.race_id IS NULL OR s.lap IS NULL OR s.lap > r.laps
+"""
+FASTEST_LAP_CONSISTENCY_SQL = """
+WITH best AS (
+  SELECT race_id, driver_id, min(milliseconds) AS ms FROM silver_lap_times
+  WHERE milliseconds IS NOT NULL GROUP BY race_id, driver_id),
+best_lap AS (
+  SELECT b.race_id, b.driver_id, b.ms, min(l.lap) AS lap FROM best b
+  JOIN silver_lap_times l ON l.race_id = b.race_id AND l.driver_id = b.driver_id
+   AND l.milliseconds = b.ms GROUP BY b.race_id, b.driver_id, b.ms)
+SELECT r.result_id, r.race_id, r.driver_id, r.fastest_lap, b.lap AS timed_best_lap,
+       b.ms AS timed_best_ms, coalesce(l.milliseconds = b.ms, false) AS matches
+FROM silver_results r
+LEFT JOIN best_lap b ON b.race_id = r.race_id AND b.driver_id = r.driver_id
+LEFT JOIN silver_lap_times l ON l.race_id = r.race_id AND l.driver_id = r.driver_id
+ AND l.lap = r.fastest_lap
+WHERE r.fastest_lap IS NOT NULL
+"""

@@ -575,6 +575,26 @@ WORLD_CHAMPIONS_SQL = _over_gold(reports.WORLD_CHAMPIONS_SQL)
 SEASON_DRIVER_TOTALS_SQL = _over_gold(reports.SEASON_DRIVER_TOTALS_SQL)
 RANK_BY_POINTS_SQL = _over_gold(reports.RANK_BY_POINTS_SQL)
 RACE_CLASSIFICATION_SQL = _over_gold(reports.RACE_CLASSIFICATION_SQL)
+CHAMPIONSHIP_PROGRESSION_SQL = _over_silver(seasons.CHAMPIONSHIP_PROGRESSION_SQL)
+DRIVER_TEAM_HISTORY_SQL = _over_silver(seasons.DRIVER_TEAM_HISTORY_SQL)
+PIT_STOP_LAP_RECONCILIATION_SQL = _over_silver(seasons.PIT_STOP_LAP_RECONCILIATION_SQL)
+FASTEST_LAP_CONSISTENCY_SQL = _over_silver(seasons.FASTEST_LAP_CONSISTENCY_SQL)
+CIRCUIT_OVERTAKING_SQL = _over_silver(laps.CIRCUIT_OVERTAKING_SQL)
+TEAMMATE_HEAD_TO_HEAD_SQL = _over_silver(ratings.TEAMMATE_HEAD_TO_HEAD_SQL)
+RACE_ROW_COUNTS_SQL = _over_silver(reports.RACE_ROW_COUNTS_SQL)
+STREAMING_RESULTS_UPSERT_SQL = ingest.INGEST_RESULTS_SQL
+REPLACE_PARTITIONS_SQL = (f"WITH {ingest.SILVER_TABLES_SQL}{ingest.RESULT_BATCHES_SQL}, "
+                          f"answer AS ({ingest.REPLACE_PARTITIONS_SQL}) SELECT * FROM answer")
+APPEND_PARTITIONS_SQL = (f"WITH {ingest.SILVER_TABLES_SQL}{ingest.RESULT_BATCHES_SQL}, "
+                         f"answer AS ({ingest.APPEND_PARTITIONS_SQL}) SELECT * FROM answer")
+UPSERT_CHANGE_REPORT_SQL = (f"WITH {ingest.SILVER_TABLES_SQL}{ingest.RESULT_BATCHES_SQL}, "
+                            f"answer AS ({ingest.UPSERT_CHANGE_REPORT_SQL}) SELECT * FROM answer")
+LIVE_LAP_TIMES_STREAM_SQL = streams.LIVE_LAP_TIMES_SQL
+LONG_PIT_STOP_ALERTS_SQL = streams.LONG_PIT_STOP_ALERTS_SQL
+CATCH_UP_DELIVERIES_SQL = history.CATCH_UP_DELIVERIES_SQL
+LATE_ROWS_REPORT_SQL = quality.LATE_ROWS_REPORT_SQL
+RESULT_CORRECTIONS_SQL = quality.RESULT_CORRECTIONS_SQL
+DRIVER_HISTORY_SQL = quality.DRIVER_HISTORY_SQL
 NULL_RACE_ID_AUDIT_SQL = quality.NULL_RACE_ID_AUDIT_SQL
 DUPLICATE_ROWS_REPORT_SQL = quality.DUPLICATE_ROWS_REPORT_SQL
 REFERENTIAL_INTEGRITY_REPORT_SQL = quality.REFERENTIAL_INTEGRITY_REPORT_SQL

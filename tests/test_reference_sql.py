@@ -15,9 +15,10 @@ CASES = [name[:-4].lower() for name in dir(runs)
          if name.endswith("_SQL") and name.isupper()]
 
 
-@pytest.fixture(scope="module")
-def raw_dir(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def raw_dir(request, data_dir):
+    """The shared tables, and the small copy with NULLs, repeated rows and keys."""
+    return os.path.join(data_dir, request.param)
 
 
 @pytest.fixture(scope="module")
