@@ -51,11 +51,14 @@ def race_results_rows(results: DataFrame, races: DataFrame, circuits: DataFrame,
         .select(*lk.GOLD_RACE_RESULTS.columns)
 
 
-def flag_key_collisions(rows: DataFrame, keys) -> DataFrame:
-    """Adds ``_bad``: a NULL key part, or a key shared by several rows."""
+def flag_key_collisions(rows: DataFrame, keys, not_null=()) -> DataFrame:
+    """Adds ``_bad``: a key shared by several rows, or NULL in a ``not_null`` column.
+
+    Other key columns may be NULL; NULL then matches NULL, as in grouping.
+    """
     w = Window.partitionBy(*keys)
     bad = F.count(F.lit(1)).over(w) > 1
-    for k in keys:
+    for k in not_null:
         bad = bad | F.col(k).isNull()
     return rows.withColumn("_bad", bad)
 
@@ -101,13 +104,13 @@ def refresh_race_results(lake: lk.Lakehouse, file_date: str, now=None):
     rows = race_results_rows(results, lake.read(lk.SILVER_RACES), lake.read(lk.SILVER_CIRCUITS),
                              lake.read(lk.SILVER_DRIVERS), lake.read(lk.SILVER_CONSTRUCTORS), now)
     return _upsert_flagged(lake, lk.GOLD_RACE_RESULTS, rows, ["race_id", "driver_name"],
-                           file_date)
+                           file_date, not_null=["race_id", "driver_name"])
 
 
 def _upsert_flagged(lake: lk.Lakehouse, spec: lk.TableSpec, rows: DataFrame, keys,
-                    file_date: str):
-    """Upsert ``rows``, setting aside rows whose key is NULL or not unique."""
-    flagged = flag_key_collisions(rows, keys)
+                    file_date: str, not_null=()):
+    """Upsert ``rows``, setting aside rows whose key is not unique or lacks a ``not_null`` part."""
+    flagged = flag_key_collisions(rows, keys, not_null)
     src, values = stage_batch(lake, spec, flagged, f"{spec.name}-src",
                               {"bad": F.count(F.when(F.col("_bad"), 1))}, only=~F.col("_bad"))
     if values["bad"]:
@@ -136,7 +139,7 @@ def refresh_driver_standings(lake: lk.Lakehouse, file_date: str, seasons: list |
         return None
     rows = standings_rows(_season_rows(lake, seasons), ["driver_name", "driver_nationality"])
     return _upsert_flagged(lake, lk.GOLD_DRIVER_STANDINGS, rows, ["race_year", "driver_name"],
-                           file_date)
+                           file_date, not_null=["driver_name"])
 
 
 def refresh_constructor_standings(lake: lk.Lakehouse, file_date: str, seasons: list | None = None):
@@ -209,7 +212,11 @@ scored_per_delivery AS (
   JOIN snap_drivers d ON d.driverId = r.driverId AND d.file_date = r.file_date
   JOIN snap_constructors c ON c.constructorId = r.constructorId AND c.file_date = r.file_date
   JOIN snap_races ra ON ra.raceId = r.raceId AND ra.file_date = r.file_date
-  WHERE r.position <= 10),
+  WHERE r.position <= 10
+  QUALIFY row_number() OVER (
+    PARTITION BY r.raceId, r.driverId, r.file_date
+    ORDER BY ra.race_year NULLS FIRST, c.team NULLS FIRST, d.driver_name NULLS FIRST,
+             ra.race_name NULLS FIRST) = 1),
 calculated_race_results AS (
   SELECT race_id, driver_id,
          arg_min(struct_pack(v := race_year), delivery).v AS race_year, arg_min(struct_pack(v := team), delivery).v AS team,

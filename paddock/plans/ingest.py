@@ -291,9 +291,19 @@ silver_drivers AS (
   SELECT driverId AS driver_id, driverRef AS driver_ref, number,
          name.forename || ' ' || name.surname AS name, nationality
   FROM (SELECT DISTINCT * FROM drivers WHERE file_date = (SELECT max(file_date) FROM drivers))),
-results_per_delivery AS (
+results_per_driver AS (
   SELECT * FROM (SELECT DISTINCT * FROM results WHERE resultId IS NOT NULL AND raceId IS NOT NULL)
-  QUALIFY row_number() OVER (PARTITION BY file_date, raceId, driverId ORDER BY resultId) = 1),
+  QUALIFY row_number() OVER (
+    PARTITION BY file_date, raceId, driverId
+    ORDER BY resultId, constructorId NULLS FIRST, number NULLS FIRST, grid NULLS FIRST,
+             position NULLS FIRST, positionText NULLS FIRST, positionOrder NULLS FIRST,
+             points NULLS FIRST, laps NULLS FIRST, time NULLS FIRST, milliseconds NULLS FIRST,
+             fastestLap NULLS FIRST, rank NULLS FIRST, fastestLapTime NULLS FIRST,
+             fastestLapSpeed NULLS FIRST) = 1),
+results_per_delivery AS (
+  SELECT * FROM results_per_driver
+  QUALIFY row_number() OVER (PARTITION BY file_date, resultId, raceId
+                             ORDER BY driverId ASC NULLS FIRST) = 1),
 silver_results AS (
   SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id,
          constructorId AS constructor_id, number, grid, position, positionText AS position_text,
@@ -301,8 +311,7 @@ silver_results AS (
          fastestLap AS fastest_lap, rank, fastestLapTime AS fastest_lap_time,
          fastestLapSpeed AS fastest_lap_speed, file_date
   FROM results_per_delivery
-  QUALIFY row_number() OVER (PARTITION BY resultId, raceId
-                             ORDER BY file_date DESC, driverId ASC NULLS FIRST) = 1),
+  QUALIFY row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) = 1),
 lap_rows AS (SELECT DISTINCT * FROM lap_times
              WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL),
 lap_rejected AS (SELECT file_date FROM lap_rows GROUP BY file_date, raceId, driverId, lap
@@ -341,9 +350,7 @@ RESULT_BATCHES_SQL = r"""
 , batches AS (
   SELECT resultId AS result_id, raceId AS race_id, driverId AS driver_id, points, position,
          file_date
-  FROM results_per_delivery
-  QUALIFY row_number() OVER (PARTITION BY file_date, resultId, raceId
-                             ORDER BY driverId ASC NULLS FIRST) = 1)
+  FROM results_per_delivery)
 """
 # Replacing races whole: each race keeps the rows of the last delivery that held it.
 REPLACE_PARTITIONS_SQL = """

@@ -74,12 +74,14 @@ def grid_finish_correlation(results: DataFrame, races: DataFrame) -> DataFrame:
 def race_winners(results: DataFrame, races: DataFrame) -> DataFrame:
     """Winner of every race (lowest result_id at position 1) and margin to second."""
     r = _with_season(results, races)
-    row = F.struct("result_id", "driver_id", "constructor_id", "time", "milliseconds")
-    per_race = r.groupBy("race_id", "race_year").agg(
+    # A race id listed twice in the calendar takes its smallest season.
+    row = F.struct("result_id", "race_year", "driver_id", "constructor_id", "time", "milliseconds")
+    per_race = r.groupBy("race_id").agg(
         F.min(F.when(F.col("position") == 1, row)).alias("_w"),
         F.min(F.when(F.col("position") == 2, F.struct("result_id", "milliseconds"))).alias("_s"))
     return (per_race.where(F.col("_w").isNotNull())
-            .select("race_id", "race_year", F.col("_w.driver_id").alias("driver_id"),
+            .select("race_id", F.col("_w.race_year").alias("race_year"),
+                    F.col("_w.driver_id").alias("driver_id"),
                     F.col("_w.constructor_id").alias("constructor_id"),
                     F.col("_w.time").alias("time"), F.col("_w.milliseconds").alias("milliseconds"),
                     (F.col("_s.milliseconds") - F.col("_w.milliseconds")).alias("margin_ms")))
@@ -294,12 +296,12 @@ RACE_WINNERS_SQL = """
 WITH joined AS (SELECT r.*, ra.race_year FROM silver_results r
                 JOIN silver_races ra ON ra.race_id = r.race_id),
 w AS (SELECT * FROM joined WHERE position = 1
-      QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY result_id) = 1),
+      QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY result_id, race_year NULLS FIRST) = 1),
 s AS (SELECT * FROM joined WHERE position = 2
       QUALIFY row_number() OVER (PARTITION BY race_id ORDER BY result_id) = 1)
 SELECT w.race_id, w.race_year, w.driver_id, w.constructor_id, w.time, w.milliseconds,
        s.milliseconds - w.milliseconds AS margin_ms
-FROM w LEFT JOIN s ON s.race_id = w.race_id AND s.race_year = w.race_year
+FROM w LEFT JOIN s ON s.race_id = w.race_id
 """
 GRID_VS_FINISH_SQL = """
 SELECT result_id, race_id, driver_id, grid, position, grid - position AS gained
