@@ -244,3 +244,32 @@ SELECT driverId AS driver_id, file_date AS valid_from,
        nationality
 FROM starts
 """
+
+
+def quarantine_report(lake) -> DataFrame:
+    """Rows the loads set aside, per stored table and delivery, with the reason.
+
+    ``null key`` and ``colliding key`` rows come from the quarantine tables;
+    a ``rejected batch`` is a fact delivery that failed its key check, with
+    the raw rows it held.
+    """
+    from paddock import lake as lk
+    from paddock.plans.ingest import BATCH_REPORT_DDL
+
+    spark = lake.spark
+    parts = []
+    reasons = {"results": "null key", "pitstops": "null key", "lap_times": "null key",
+               "qualifying": "null key", "race_results": "colliding key",
+               "driver_standings": "colliding key"}
+    for table, reason in reasons.items():
+        spec = {**lk.SILVER_TABLES, **lk.GOLD_TABLES}[table]
+        schema = spec.storage_schema.add("delivery", "string")
+        rows = lake.read_meta(f"quarantine/{table}", schema)
+        parts.append(rows.groupBy("delivery").agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(table).alias("table_name"), "delivery",
+                             F.lit(reason).alias("reason"), "rows"))
+    batch_schema = spark.createDataFrame([], BATCH_REPORT_DDL + ", delivery STRING").schema
+    failed = (lake.read_meta("batch_reports", batch_schema).where(F.col("status") == "failed")
+              .select("table_name", "delivery", F.lit("rejected batch").alias("reason"),
+                      F.col("rows_read").alias("rows")))
+    return reduce(DataFrame.unionByName, parts + [failed])

@@ -402,6 +402,11 @@ def driver_history(spark, raw_dir):
     return quality.driver_history(raw_tables(spark, raw_dir).table(fd.DRIVERS))
 
 
+def quarantine_report(spark, raw_dir):
+    """Rows set aside by the loads of every delivery, per table and reason."""
+    return quality.quarantine_report(loaded_lakehouse(spark, raw_dir))
+
+
 def null_race_id_audit(spark, raw_dir):
     return quality.null_race_id_audit(raw_tables(spark, raw_dir).table(fd.RESULTS))
 

@@ -119,3 +119,16 @@ def test_batch_reports_every_feed_and_continues_past_failures(spark, lake, tmp_p
     assert got == {"circuits": ("ok", 1, 1), "races": ("ok", 1, 1), "constructors": ("ok", 1, 1),
                    "drivers": ("ok", 1, 1), "results": ("ok", 1, 1), "pitstops": ("failed", 2, 0),
                    "lap_times": ("ok", 1, 1), "qualifying": ("ok", 1, 1)}
+
+
+def test_quarantine_report_lists_set_aside_rows_and_rejected_batches(spark, lake, tmp_path, clock):
+    from paddock.plans.quality import quarantine_report
+    raw = write_raw(spark, str(tmp_path / "raw"),
+                    circuits=[circuit(1)], races=[race(1, 2020, 1, 1)],
+                    constructors=[team(10, "Red")], drivers=[driver(1, "A", "B")],
+                    results=[result(1, 1, 1, 10, 1, 25.0), result(2, None, 1, 10, 2, 18.0),
+                             result(3, None, 1, 10, 3, 15.0)],
+                    pit_stops=[stop(1, 1, 1, 10, 1), stop(1, 1, 1, 12, 1)])
+    ingest.ingest_batch(lake, raw, "feed", D1, clock)
+    got = rows_of(quarantine_report(lake))
+    assert got == [("pitstops", D1, "rejected batch", 2), ("results", D1, "null key", 2)]
