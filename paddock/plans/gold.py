@@ -194,10 +194,10 @@ def refresh_gold(lake: lk.Lakehouse, file_date: str, now: _dt.datetime | None =
     return report
 
 
-# Reference SQL (DuckDB) for gold calculated_race_results after every
+# Answer SQL (DuckDB) for gold calculated_race_results after every
 # delivery: each delivery scores its own results joined to that delivery's
 # dimension snapshots; per key the first scoring delivery fixes the names and
-# the last one the outcome. Appended to the silver reference SQL.
+# the last one the outcome. Appended to the silver answer SQL.
 CALCULATED_RACE_RESULTS_SQL = r"""
 , snap_drivers AS (
   SELECT DISTINCT driverId, name.forename || ' ' || name.surname AS driver_name, file_date
@@ -227,7 +227,7 @@ calculated_race_results AS (
 """
 
 
-# Reference SQL (DuckDB) for gold race_results and standings after every
+# Answer SQL (DuckDB) for gold race_results and standings after every
 # delivery, appended after CALCULATED_RACE_RESULTS_SQL: each delivery joins
 # its results to its own snapshots; rows with a NULL or repeated
 # (race_id, driver_name) in a delivery are set aside; per key the latest

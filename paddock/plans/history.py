@@ -89,7 +89,7 @@ def rebuild_from_raw(lake: lk.Lakehouse, raw, source: str,
     return table_sizes(lake)
 
 
-# Reference SQL (DuckDB, over the raw feeds as views) of the applied-delivery
+# Answer SQL (DuckDB, over the raw feeds as views) of the applied-delivery
 # record after catching up: every delivery with its raw results rows.
 CATCH_UP_DELIVERIES_SQL = """
 SELECT d.file_date, CAST((SELECT count(*) FROM results r WHERE r.file_date = d.file_date) AS BIGINT)

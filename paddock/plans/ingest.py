@@ -270,7 +270,7 @@ def load_results_appending_races(lake: lk.Lakehouse, raw, source: str, file_date
                              unit="race_id")
 
 
-# Reference SQL (DuckDB dialect, over the raw feeds as views named after the
+# Answer SQL (DuckDB dialect, over the raw feeds as views named after the
 # feeds) stating what the silver tables hold after every delivery: snapshots
 # are the last delivery's distinct rows; facts keep, per key, the row of the
 # latest delivery after per-delivery reduction; a pit stop, lap or qualifying
@@ -339,12 +339,12 @@ silver_qualifying AS (
   QUALIFY row_number() OVER (PARTITION BY qualifyId ORDER BY file_date DESC) = 1)
 """
 
-# Silver results as they stand after all deliveries, as reference SQL.
+# Silver results as they stand after all deliveries, as answer SQL.
 INGEST_RESULTS_SQL = "WITH " + SILVER_TABLES_SQL + r"""
 SELECT result_id, race_id, driver_id, constructor_id, position, points, file_date FROM silver_results
 """
 
-# Reference SQL for the results loads, appended to SILVER_TABLES_SQL:
+# Answer SQL for the results loads, appended to SILVER_TABLES_SQL:
 # one delivery's batch is results_per_delivery with a unique match key.
 RESULT_BATCHES_SQL = r"""
 , batches AS (

@@ -213,7 +213,7 @@ def lap_time_forecast(laps: DataFrame, window: int = 3) -> DataFrame:
                     "predicted_ms"))
 
 
-# Reference SQL (DuckDB), each the final SELECT over the silver relations of
+# Answer SQL (DuckDB), each the final SELECT over the silver relations of
 # ingest.SILVER_TABLES_SQL.
 LAP_TIME_STATS_SQL = """
 SELECT race_id, driver_id, count(*) AS laps, min(milliseconds) AS best_ms,

@@ -164,7 +164,7 @@ def null_race_id_audit(raw_results: DataFrame) -> DataFrame:
         .select("resultId", "driverId", "constructorId", "file_date")
 
 
-# Reference SQL (DuckDB) over the raw feeds as views named after the feeds.
+# Answer SQL (DuckDB) over the raw feeds as views named after the feeds.
 NULL_RACE_ID_AUDIT_SQL = """
 SELECT resultId, driverId, constructorId, file_date FROM results WHERE raceId IS NULL
 """

@@ -111,7 +111,7 @@ SELECT *, CAST(rank() OVER (ORDER BY avg_points DESC) AS INTEGER) AS {rank_col}
 """
 
 
-# Reference SQL (DuckDB) of the dominance reports, written against a
+# Answer SQL (DuckDB) of the dominance reports, written against a
 # ``calculated_race_results`` relation (see gold.CALCULATED_RACE_RESULTS_SQL).
 DOMINANT_DRIVERS_SQL = _dominance_sql(
     "driver_name", "WHERE race_year BETWEEN 2011 AND 2020", "count(*) > 50")
@@ -142,7 +142,7 @@ GROUP BY race_year, team
 ORDER BY race_year, avg_points DESC, total_points DESC
 """
 
-# Reference SQL (DuckDB) of the reports over gold race results and standings
+# Answer SQL (DuckDB) of the reports over gold race results and standings
 # (relations gold_race_results, gold_driver_standings, gold_constructor_standings).
 DRIVER_STANDINGS_SQL = """
 SELECT race_year, driver_name, driver_nationality, total_points, wins, rank

@@ -242,7 +242,7 @@ def fastest_lap_consistency(results: DataFrame, laps: DataFrame) -> DataFrame:
         F.coalesce(F.col("_ms_at") == F.col("_b.milliseconds"), F.lit(False)).alias("matches"))
 
 
-# Reference SQL (DuckDB), each the final SELECT over the silver relations of
+# Answer SQL (DuckDB), each the final SELECT over the silver relations of
 # ingest.SILVER_TABLES_SQL.
 DNF_RATES_SQL = """
 SELECT ra.race_year, r.constructor_id, count(*) AS entries,

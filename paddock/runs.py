@@ -528,8 +528,8 @@ def long_pit_stop_alerts(spark, raw_dir):
     return lake.read(streams.PIT_ALERTS)
 
 
-# -- reference SQL ---------------------------------------------------------------------
-# Reference SQL per query (DuckDB, over the raw feeds as views named after the
+# -- answer SQL ------------------------------------------------------------------------
+# Answer SQL per query (DuckDB, over the raw feeds as views named after the
 # feeds), used to test the Spark jobs against an independent statement of
 # what they return.
 

@@ -1,4 +1,4 @@
-"""Spark queries against their reference SQL, run by DuckDB over the same raw tables."""
+"""Spark queries against their answer SQL, run by DuckDB over the same raw tables."""
 
 import math
 import os
@@ -40,7 +40,7 @@ def _key(row):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_query_matches_reference_sql(spark, duck, raw_dir, name):
+def test_query_matches_answer_sql(spark, duck, raw_dir, name):
     df = getattr(runs, name)(spark, raw_dir)
     got = sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
     rel = duck.execute(getattr(runs, name.upper() + "_SQL"))
