@@ -17,13 +17,17 @@ def shared_dir(spark: SparkSession) -> str:
     back by any other executor.
     """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     path = sc.getCheckpointDir()
-    if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
-    if not path and sc.master.startswith("local"):
+    if path:
+        # Spark checkpoints into a per-application sub-folder of the folder
+        # it was given; the folder itself is the stable shared location.
+        return path.rstrip("/").rsplit("/", 1)[0]
+    if sc.master.startswith("local"):
         # Local mode runs on one machine, so a local folder is shared by all
         # of its executors. A cluster must name a shared folder instead.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="paddock-"))

@@ -10,6 +10,7 @@ location, so a series of reports does not reload the deliveries each time.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 import uuid
@@ -37,12 +38,20 @@ def raw_tables(spark: SparkSession, raw_dir: str) -> RawTables:
 
 
 def loaded_lakehouse(spark: SparkSession, raw_dir: str) -> lk.Lakehouse:
-    """A lakehouse holding every delivery of ``raw_dir``, loaded in date order."""
-    key = (shared_dir(spark), os.path.abspath(raw_dir) if "://" not in raw_dir else raw_dir)
+    """A lakehouse holding every delivery of ``raw_dir``, loaded in date order.
+
+    It lives at a fixed place under the shared folder, named after the raw
+    location, and is brought up to date by a catch-up run: the first caller
+    loads every delivery, later callers (in this or another process) find
+    them all applied, and a run that was stopped part-way resumes.
+    """
+    where = os.path.abspath(raw_dir) if "://" not in raw_dir else raw_dir
+    key = (shared_dir(spark), where)
     with _LOCK:
         lake = _HISTORIES.get(key)
         if lake is None or not path_exists(spark, f"{lake.root}/CURRENT"):
-            lake = lk.Lakehouse(spark, new_work_dir(spark, "lakehouse"))
+            digest = hashlib.sha1(where.encode("utf-8")).hexdigest()[:16]
+            lake = lk.Lakehouse(spark, f"{key[0]}/paddock/lakehouse-{digest}")
             history.catch_up(lake, raw_tables(spark, raw_dir), SOURCE)
             _HISTORIES[key] = lake
         return lake
