@@ -3,9 +3,10 @@
 ``raw_dir`` holds the raw feeds as one table per feed (``<feed>.parquet``
 with a ``file_date`` column). Jobs that read the stored layers first bring a
 lakehouse up to date with every delivery in ``raw_dir`` (ingestion and gold
-refresh, in date order) and then read from it. That lakehouse lives under the
-session's shared checkpoint folder and is built once per folder and raw
-location, so a series of reports does not reload the deliveries each time.
+refresh, in date order) and then read from it. That lakehouse lives at a fixed
+place under the shared checkpoint folder, one per raw location; a catch-up run
+applies only deliveries not yet recorded, so a series of reports (in one
+process or several) loads each delivery once.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock import feeds as fd
 from paddock import lake as lk
 from paddock.config import new_work_dir, path_exists, shared_dir
-from paddock import feeds as fd
 from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons
 from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
