@@ -72,6 +72,18 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Atomically create an empty file; False when it already exists."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.createNewFile(jpath))
+
+
+def remove_marker(spark: SparkSession, path: str) -> None:
+    """Remove a file made by :func:`create_marker` in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, False)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a pointer or marker) through Hadoop's file system."""
     fs, jpath = _fs(spark, path)

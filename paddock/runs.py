@@ -14,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 
 from paddock import feeds as fd
 from paddock import lake as lk
-from paddock.config import new_work_dir, path_exists, shared_dir
+from paddock.config import (create_marker, new_work_dir, path_exists, remove_marker,
+                             shared_dir)
 from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons
 from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
@@ -53,11 +55,34 @@ def loaded_lakehouse(spark: SparkSession, raw_dir: str) -> lk.Lakehouse:
         if lake is None or not path_exists(spark, f"{lake.root}/CURRENT"):
             digest = hashlib.sha1(where.encode("utf-8")).hexdigest()[:16]
             lake = lk.Lakehouse(spark, f"{key[0]}/paddock/lakehouse-{digest}")
-            history.catch_up(lake, raw_tables(spark, raw_dir), SOURCE)
+            _catch_up_exclusively(spark, lake, raw_dir)
             _HISTORIES[key] = lake
         return lake
 
 
+LOCK_WAIT_SECONDS = 3600
+
+
+def _catch_up_exclusively(spark: SparkSession, lake: lk.Lakehouse, raw_dir: str) -> None:
+    """Catch up, letting one process at a time load a shared lakehouse.
+
+    A process that finds the lock held waits for it to go, then catches up
+    itself (usually finding every delivery applied already).
+    """
+    lock = f"{lake.root}.loading"
+    waited = 0
+    while not create_marker(spark, lock):
+        if waited >= LOCK_WAIT_SECONDS:
+            raise RuntimeError(f"{lock} has been held for {waited} s; remove it if its "
+                               "loader has stopped")
+        time.sleep(5)
+        waited += 5
+    try:
+        history.catch_up(lake, raw_tables(spark, raw_dir), SOURCE)
+    finally:
+        remove_marker(spark, lock)
+
+
 def fresh_lakehouse(spark: SparkSession, label: str) -> lk.Lakehouse:
     return lk.Lakehouse(spark, new_work_dir(spark, label))
 
