@@ -1,0 +1 @@
+"""The jobs: ingestion, gold refresh, delivery history, reports, analytics and models."""

@@ -1,0 +1 @@
+"""Raw delivery readers (tables or dated files) and catalog registration."""
