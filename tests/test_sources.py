@@ -99,3 +99,9 @@ def test_register_raw_tables_and_layers(spark, tmp_path, lake, clock):
     after = {r["table_name"]: r["row_count"] for r in catalog.reset_layers(spark, lake, "t_lake").collect()}
     assert set(after.values()) == {0}
     assert not spark.catalog.tableExists("t_lake_silver.races")
+
+
+def test_named_view_reads_back_through_sql(spark):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "k BIGINT, v STRING")
+    catalog.register_view(df, "kv_view")
+    assert rows_of(spark.sql("SELECT v FROM kv_view WHERE k = 2")) == [("b",)]
