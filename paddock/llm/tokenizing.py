@@ -127,6 +127,7 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self._vocab = Vocabulary(tokenizer_json)
+        self.vocabulary_size = self._vocab.full.get_vocab_size()
         self._memo: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str]) -> None:
