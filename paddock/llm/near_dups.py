@@ -164,6 +164,12 @@ def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """One document of each group of near duplicates, with all its columns."""
+    kept = staged(link_documents(docs).where("kept").select("doc_id").distinct(), "kept")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the first of its group of near duplicates."""
     return link_documents(read_table(spark, tables_dir, "documents"))
