@@ -94,21 +94,45 @@ def _blocks(families: DataFrame) -> DataFrame:
                     F.greatest("block", "other").alias("two")))
 
 
-def _shingled(docs: DataFrame) -> DataFrame:
-    """The shingle sets of documents whose text still has the digest asked for."""
+def _marks(members: DataFrame) -> tuple[np.ndarray, int]:
+    """Which hashes of ``doc_id`` occur among some documents: a bit set of at most
+    2^27 bits (16 MB), built from partial bitmaps."""
+    bits = 2 ** min(27, max(20, (16 * members.count()).bit_length()))
+    place = _place(bits)
+    bitmaps = (members.groupBy((place / 2**15).cast("long").alias("bucket"))
+               .agg(F.bitmap_construct_agg(place % 2**15).alias("bitmap")).collect())
+    marks = np.zeros((bits // 2**15, 2**12), dtype=np.uint8)
+    for bucket, bitmap in bitmaps:
+        marks[bucket] = np.frombuffer(bitmap, dtype=np.uint8)
+    return marks.reshape(-1), bits
+
+
+def _place(bits: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits))
+
+
+def _shingle_sets(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Digest and shingles of the documents in ``members`` and perhaps a few others.
+
+    The bit set of their ids picks them before texts are cut into shingles, so
+    texts are never shuffled.
+    """
+    marks, bits = _marks(members)
+    marks = docs.sparkSession.sparkContext.broadcast(marks)
+
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept, sets = [], []
-            for row, (digest, text) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("digest", "text")))):
-                shingles = shingle_set(text)
-                if _digest(shingles) == digest:  # rows with one id can hold different texts
-                    kept.append(row)
-                    sets.append(shingles.view(np.int64))
-            rows = batch.select(["digest", "family", "one", "two"]).take(pa.array(kept, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(sets, pa.list_(pa.int64()))],
-                                             [*rows.schema.names, "shingles"])
+            place = batch.column(0).to_numpy()
+            marked = (marks.value[place // 8] >> (place % 8).astype(np.uint8)) & 1
+            texts = batch.column(1).filter(pa.array(marked.astype(bool)))
+            for first in range(0, len(texts), 100):
+                sets = [shingle_set(text) for text in texts[first : first + 100].to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(map(_digest, sets), pa.binary()),
+                     pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["digest", "shingles"])
 
-    return docs.mapInArrow(shingled, "digest binary, family binary, one long, two long, shingles array<long>")
+    return docs.select(_place(bits).alias("place"), "text").mapInArrow(
+        shingled, "digest binary, shingles array<long>")
 
 
 def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -148,9 +172,7 @@ def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
         return pa.table({"a": pa.array([a for a, _ in found], pa.binary()),
                          "b": pa.array([b for _, b in found], pa.binary())})
 
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("key"), "text")
-    sets = _shingled(placed.withColumn("key", F.coalesce("doc_id", F.lit(0))).join(texts, "key")
-                     .select("digest", "family", "one", "two", "text"))
+    sets = placed.select("digest", "family", "one", "two").join(_shingle_sets(docs, placed), "digest")
     links = sets.groupBy("one", "two").applyInArrow(compared, "a binary, b binary")
     groups = connected_components(links).select(F.col("node").alias("digest"), "root")
 
@@ -167,7 +189,8 @@ def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
     kept = staged(link_documents(docs).where("kept").select("doc_id").distinct(), "kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    # The list grows with the documents, so it is merged at every size, never broadcast.
+    return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,6 +34,9 @@ CHROME_NAMES = frozenset("""ad ads advert adverts advertisement advertising bann
 #: Elements made for the main text.
 CONTENT = ("article", "main")
 
+#: Elements that may enclose a main text if no element is made for it.
+ENCLOSING = ("body", "center", "div", "section", "td")
+
 #: Pages of a host from which a text on all of them counts as part of its template.
 MANY_PAGES = 10
 
@@ -116,8 +119,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     on the same pages is the template's frame, and paths nest the others in it.
     Vectors are compared by fingerprints, which partial sums build up, so a host
     may have any number of pages. The frame's element for main text is an
-    article or main element, or else the innermost one that holds four fifths
-    of the text outside menus and the like. Texts of its own class, which all of
+    article or main element, or else the innermost enclosing one that holds four
+    fifths of the text outside menus and the like. Texts of its own class, which all of
     at least MANY_PAGES pages repeat, are no slots but part of the template.
     """
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +132,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
                     if chrome:
                         continue
                     counts[_text_token(path, text) if text else path] += 1
+                    chars[""] += len(text)
                     while text and path:
                         chars[path] += len(text)
                         path = path.rpartition("/")[0]
                 counts[""] += 1
-                chars[""] = max(chars.values(), default=0)
                 out += [(host, t, key, n, chars[t]) for t, n in counts.items()]
             columns = zip(*out) if out else [[]] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
@@ -149,10 +152,11 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
 
     hosts = vectors.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
     path = F.col("token")
-    made_for_text = F.regexp_extract(path, r"/(article|main)(\.[^/]*)?$", 1) != ""
+    element = F.regexp_extract(path, r"/([^/.]*)[^/]*$", 1)
+    made_for_text = element.isin(*CONTENT)
     depth = F.size(F.split(path, "/"))
     frame = (vectors.where("most = 1 AND token != '' AND NOT contains(token, '=')").join(hosts, "host")
-             .where("2 * pages >= all_pages").where(made_for_text | (F.col("chars") >= 0.8 * F.col("all_chars"))))
+             .where("2 * pages >= all_pages").where(made_for_text | (element.isin(*ENCLOSING) & (F.col("chars") >= 0.8 * F.col("all_chars")))))
     content = frame.groupBy("host").agg(
         F.max(F.struct(made_for_text.alias("made"), F.when(made_for_text, F.col("chars")).otherwise(depth).alias("rank"),
                        path.alias("content"), "pages", "vector")).alias("best")).select("host", "best.*")

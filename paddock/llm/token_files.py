@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     the files that count, so what a lost or repeated task left behind is ignored.
 
     Reads ``doc_id`` and ``text`` only. A NULL text holds just ``end_id``; a NULL
-    id comes first; rows that share an id stand in order of their text.
+    id comes first; rows that share an id stand in order of a hash of their text.
     """
     store, folder = fs.FileSystem.from_uri(path)
     store.create_dir(f"{folder}/ids", recursive=True)
@@ -121,9 +121,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
         out.close()
         yield pa.RecordBatch.from_pylist([{"part": part, "name": name, "ids": sum(sizes)}])
 
-    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-     .repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
-     .withColumn("part", F.spark_partition_id())
+    text = F.coalesce("text", F.lit(""))
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("tie"))
+     .repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
+     .select("doc_id", "text", F.spark_partition_id().alias("part"))
      .mapInArrow(write_range, "part long, name string, ids long")
      .write.parquet(f"{path}/manifest"))
 
