@@ -18,9 +18,14 @@ from paddock import feeds as fd
 from paddock import lake as lk
 from paddock.config import run_timestamp
 from paddock.plans.gold import refresh_gold
-from paddock.plans.ingest import ingest_batch
+from paddock.plans.ingest import load_delivery
 from paddock.sources.raw import delivery_dates
 
+
+class DeliveryUnfinished(Exception):
+    """A feed could not be loaded for now; the delivery stays unrecorded."""
+
+
 APPLIED = "applied_deliveries"
 APPLIED_DDL = "file_date STRING, results_rows BIGINT"
 
@@ -44,7 +49,9 @@ def catch_up(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime | None = No
 
     ``stop_after`` stops after that many deliveries (a planned pause); the
     next call resumes from the first unapplied one. A call with nothing left
-    to apply changes nothing.
+    to apply changes nothing. If a feed fails for a reason that may pass, the
+    delivery is not recorded and :class:`DeliveryUnfinished` is raised, so the
+    next call loads it again.
     """
     now = run_timestamp(now)
     done = {r[0] for r in applied_deliveries(lake).select("file_date").collect()}
@@ -54,7 +61,10 @@ def catch_up(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime | None = No
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        ingest_batch(lake, raw, source, file_date, now)
+        unfinished = [f"{load.table_name}: {load.error}"
+                      for load in load_delivery(lake, raw, source, file_date, now) if not load.final]
+        if unfinished:
+            raise DeliveryUnfinished(f"delivery {file_date}: " + "; ".join(unfinished))
         refresh_gold(lake, file_date, now)
         _record(lake, raw, file_date)
         applied += 1

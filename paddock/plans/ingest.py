@@ -38,6 +38,7 @@ class FeedLoad:
     rows_stored: int
     error: str | None = None
     report: DataFrame | None = None
+    final: bool = True  # False when loading the same feed again may succeed
 
 
 def _lineage(df: DataFrame, source: str, file_date: str, now: _dt.datetime,
@@ -207,25 +208,31 @@ BATCH_REPORT_DDL = "table_name STRING, status STRING, rows_read BIGINT, rows_sto
 CHANGE_REPORT_DDL = "race_id BIGINT, updated BIGINT, inserted BIGINT"
 
 
-def ingest_batch(lake: lk.Lakehouse, raw, source: str, file_date: str,
-                 now: _dt.datetime | None = None, parallelism: int = 8) -> DataFrame:
-    """Load all eight feeds of one delivery; report every feed's outcome.
+def load_delivery(lake: lk.Lakehouse, raw, source: str, file_date: str,
+                  now: _dt.datetime | None = None, parallelism: int = 8) -> list[FeedLoad]:
+    """Load all eight feeds of one delivery and store the outcome of each.
 
-    A failed feed is reported as ``failed`` and does not stop the others. The
-    report (eight rows) and the results change report are kept in the meta
-    layer under the delivery's date.
+    A failed feed does not stop the others. Its outcome is final if a data rule
+    rejected it or the delivery lacks it; after any other error, such as one of
+    the storage, loading it again may succeed.
     """
     now = run_timestamp(now)
     spark = lake.spark
 
     def load_one(feed: fd.Feed) -> FeedLoad:
-        spec = lk.SILVER_TABLES[feed.table]
+        def failed(exc: Exception, rows_read: int, final: bool) -> FeedLoad:
+            stored = lake.read(lk.SILVER_TABLES[feed.table]).count()
+            return FeedLoad(feed.table, "failed", rows_read, stored, str(exc), final=final)
+
         try:
             return ingest_feed(lake, raw, feed, source, file_date, now,
                                report_by="race_id" if feed is fd.RESULTS else None)
+        except BatchRejected as exc:
+            return failed(exc, raw.batch(feed, file_date).count(), final=True)
+        except MissingDelivery as exc:
+            return failed(exc, 0, final=True)
         except Exception as exc:  # one feed's failure must not stop the others
-            rows_read = raw.batch(feed, file_date).count()
-            return FeedLoad(feed.table, "failed", rows_read, lake.read(spec).count(), str(exc))
+            return failed(exc, 0, final=False)
 
     # The feeds are independent: their jobs run concurrently and share the
     # cluster, instead of waiting for each other's small jobs to finish.
@@ -236,13 +243,25 @@ def ingest_batch(lake: lk.Lakehouse, raw, source: str, file_date: str,
             lake.write_meta("change_reports",
                             load.report.withColumn("delivery", F.lit(file_date)),
                             partition_col="delivery")
-    report = spark.createDataFrame(
-        [(x.table_name, x.status, int(x.rows_read), int(x.rows_stored)) for x in loads],
-        BATCH_REPORT_DDL)
-    lake.write_meta("batch_reports", report.withColumn("delivery", F.lit(file_date)),
+    lake.write_meta("batch_reports", _batch_report(lake, loads).withColumn("delivery", F.lit(file_date)),
                     partition_col="delivery")
     lake.drop_staged()
-    return report
+    return loads
+
+
+def _batch_report(lake: lk.Lakehouse, loads: list[FeedLoad]) -> DataFrame:
+    return lake.spark.createDataFrame(
+        [(x.table_name, x.status, int(x.rows_read), int(x.rows_stored)) for x in loads], BATCH_REPORT_DDL)
+
+
+def ingest_batch(lake: lk.Lakehouse, raw, source: str, file_date: str,
+                 now: _dt.datetime | None = None, parallelism: int = 8) -> DataFrame:
+    """Load all eight feeds of one delivery; report every feed's outcome.
+
+    The report (eight rows) and the results change report are kept in the meta
+    layer under the delivery's date.
+    """
+    return _batch_report(lake, load_delivery(lake, raw, source, file_date, now, parallelism))
 
 
 def results_batch(raw, file_date: str, source: str, now=None) -> DataFrame:

@@ -464,10 +464,6 @@ def bradley_terry_strength(spark, raw_dir):
     return ratings.bradley_terry_strength(_silver(spark, raw_dir, lk.SILVER_RESULTS))
 
 
-def elo_driver_ratings(spark, raw_dir):
-    return ratings.elo_driver_ratings(_silver(spark, raw_dir, lk.SILVER_RESULTS))
-
-
 def top10_finish_classifier(spark, raw_dir):
     return models.top10_finish_classifier(
         *_lake_tables(spark, raw_dir, lk.SILVER_RESULTS, lk.SILVER_RACES, lk.SILVER_QUALIFYING),

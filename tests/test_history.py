@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock import lake as lk
 from paddock.lake import Lakehouse
-from paddock.plans import history
+from paddock.plans import history, ingest
 from paddock.sources.raw import RawTables
 
 AUDIT = {"ingestion_date", "created_date", "updated_date"}
@@ -43,3 +44,22 @@ def test_stopped_and_resumed_catch_up_equals_one_run(spark, data_dir, tmp_path):
     results = resumed.read(lk.SILVER_RESULTS)
     assert results.where(F.col("race_id").isNull()).count() == 0
     assert results.groupBy("result_id", "race_id").count().where("count > 1").count() == 0
+
+
+def test_a_passing_error_leaves_the_delivery_to_the_next_run(spark, data_dir, tmp_path, monkeypatch):
+    raw, lake = RawTables(spark, f"{data_dir}/sf0.001"), Lakehouse(spark, str(tmp_path / "lake"))
+    load = ingest.ingest_feed
+
+    def broken(lake, raw, feed, *args, **kwargs):
+        if feed.table == "results":
+            raise OSError("made-up storage error")
+        return load(lake, raw, feed, *args, **kwargs)
+
+    monkeypatch.setattr(ingest, "ingest_feed", broken)
+    with pytest.raises(history.DeliveryUnfinished):
+        history.catch_up(lake, raw, "feed", stop_after=1)
+    assert history.applied_deliveries(lake).count() == 0
+    monkeypatch.undo()
+    history.catch_up(lake, raw, "feed", stop_after=1)
+    assert history.applied_deliveries(lake).count() == 1
+    assert lake.read(lk.SILVER_TABLES["results"]).count() > 0
