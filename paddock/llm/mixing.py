@@ -96,7 +96,7 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: Weights, budget:
 
     # Equal spans of the draw cut each leaf into bins; only the bin in which its
     # prefix ends has to be sorted.
-    binned = rows.join(plan, "leaf").withColumn(
+    binned = rows.join(F.broadcast(plan), "leaf").withColumn(
         "bin", F.floor((F.col("draw") / 2.0**64 + 0.5) * F.col("bins")))
     before = F.sum("tokens").over(Window.partitionBy("leaf").orderBy("bin"))
     last = (binned.groupBy("leaf", "bin", "part").agg(F.sum("tokens").alias("tokens"))
@@ -107,7 +107,7 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: Weights, budget:
             .groupBy("leaf").agg(F.min("draw").alias("cut")))
 
     uses = plan.join(cuts, "leaf", "left").select(F.col("leaf").alias("_leaf"), "whole", "cut")
-    uses = spark.createDataFrame(uses.collect(), uses.schema)  # one row per leaf
+    uses = F.broadcast(spark.createDataFrame(uses.collect(), uses.schema))  # one row per leaf
     kept = [c for c in docs.columns if c not in ("n_tokens", "epochs")]
     return (docs.withColumns({"_leaf": leaf, "_draw": draw, "_tokens": tokens}).join(uses, "_leaf")
             .select(*kept, F.col("_tokens").alias("n_tokens"),
