@@ -7,6 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from made_documents import documents
 from paddock.llm.languages import label_languages, learn_languages
 from paddock.llm.mixing import mix_sources, repeat_by_epochs, share_budget
 from paddock.llm.templates import extract_main_text

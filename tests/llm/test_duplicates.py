@@ -6,6 +6,7 @@ import hashlib
 import random
 from itertools import combinations
 
+from made_documents import documents, odd_documents
 from paddock.llm.components import connected_components
 from paddock.llm.exact_dups import drop_copies, mark_copies, new_index
 from paddock.llm.fingerprints import compare_fingerprints

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from made_documents import documents, odd_documents
 from paddock.config import new_work_dir
 from paddock.llm.packing import pack_documents, plan_sequences
 from paddock.llm.token_counts import count_tokens
