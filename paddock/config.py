@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as _dt
 import tempfile
+import threading
+import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -84,6 +88,60 @@ def remove_marker(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, False)
 
 
+def file_states(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Name, size and time of change of every file at or under ``paths``."""
+    states = set()
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        if not fs.exists(jpath):
+            continue
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            status = files.next()
+            states.add(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return states
+
+
+#: A lock that its holder has not renewed for this long belongs to a stopped process.
+LEASE_SECONDS = 120
+ABANDONED = "abandoned"
+
+
+@contextmanager
+def exclusively(spark: SparkSession, lock: str, lease: float = LEASE_SECONDS) -> Iterator[None]:
+    """Run the block while no other process holds ``lock``.
+
+    The holder keeps changing the text of a marker file. Who waits and sees no
+    change for ``lease`` seconds declares that marker abandoned and takes the next
+    number, so a killed holder delays the others once and for that long only.
+    """
+    number, seen, since = 0, None, time.monotonic()
+    while not create_marker(spark, f"{lock}-{number}"):
+        text = read_text(spark, f"{lock}-{number}")
+        if text != ABANDONED and (text != seen or time.monotonic() - since < lease):
+            if text != seen:
+                seen, since = text, time.monotonic()
+            time.sleep(min(5.0, lease / 4))
+            continue
+        if text != ABANDONED:
+            write_text(spark, f"{lock}-{number}", ABANDONED)
+        number, seen, since = number + 1, None, time.monotonic()
+    marker, released = f"{lock}-{number}", threading.Event()
+
+    def renew() -> None:
+        while not released.wait(lease / 6):
+            write_text(spark, marker, uuid.uuid4().hex)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
+    try:
+        yield
+    finally:
+        released.set()
+        renewal.join()
+        remove_marker(spark, marker)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a pointer or marker) through Hadoop's file system."""
     fs, jpath = _fs(spark, path)

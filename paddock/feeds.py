@@ -26,7 +26,6 @@ class Feed:
     keys: tuple = ()          # silver match key for upserts
     quarantine_keys: tuple = ()  # silver columns whose NULL sets a row aside
     keep_file_date: bool = True
-    partition_by: str | None = None
     # Rows of one key that differ within a batch make the batch fail.
     reject_conflicts: bool = False
 
@@ -69,7 +68,6 @@ RACES = Feed(
     header=True,
     renames=(("raceId", "race_id"), ("year", "race_year"), ("circuitId", "circuit_id")),
     drops=("url", "date", "time"),
-    partition_by="race_year",
 )
 
 CONSTRUCTORS = Feed(

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.config import path_exists, read_text, write_text
+from paddock.config import create_marker, file_states, path_exists, read_text, remove_marker, write_text
 
 # Race ids per storage partition of the fact tables.
 RACE_BUCKET_WIDTH = 1024
@@ -224,11 +224,22 @@ class Lakehouse:
         writer.parquet(self.path(spec))
 
     def write_partitions(self, spec: TableSpec, df: DataFrame) -> None:
-        """Replace exactly the partitions that ``df`` has rows for."""
+        """Replace exactly the partitions that ``df`` has rows for.
+
+        Spark removes a partition's old files just before it moves the new ones in.
+        A marker stands while that may happen, so a stop in between is noticed.
+        """
+        marker = f"{self.meta_path('unfinished')}/{spec.name}-{uuid.uuid4().hex[:12]}"
+        create_marker(self.spark, marker)
         (self._prepared(spec, df).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(spec.partition_col)
          .parquet(self.path(spec)))
+        remove_marker(self.spark, marker)
+
+    def has_unfinished_writes(self) -> bool:
+        """Whether a stopped :meth:`write_partitions` may have lost stored rows."""
+        return bool(file_states(self.spark, [self.meta_path("unfinished")]))
 
     def append(self, spec: TableSpec, df: DataFrame) -> None:
         writer = self._prepared(spec, df).write.mode("append")
@@ -242,7 +253,7 @@ class Lakehouse:
             self.overwrite(spec, self.spark.createDataFrame([], spec.schema))
 
     def write_meta(self, name: str, df: DataFrame, mode: str = "overwrite",
-                   partition_col: str | None = None) -> None:
+                   partition_col: str | list[str] | None = None) -> None:
         writer = df.write.mode(mode)
         if partition_col is not None:
             writer = (writer.option("partitionOverwriteMode", "dynamic")

@@ -20,12 +20,6 @@ def null_key_condition(keys) -> Column:
     return cond
 
 
-def split_null_keys(df: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
-    """(rows with every key set, rows with a NULL key)."""
-    bad = null_key_condition(keys)
-    return df.where(~bad), df.where(bad)
-
-
 def reduce_by_key(df: DataFrame, keys, order_by=()) -> DataFrame:
     """One row per key plus a ``_conflict`` flag.
 
@@ -48,10 +42,5 @@ def reduce_by_key(df: DataFrame, keys, order_by=()) -> DataFrame:
     ).select(*df.columns, "_conflict")
 
 
-def collapse_exact(df: DataFrame) -> DataFrame:
-    """Drop exactly repeated rows (NULLs compare equal)."""
-    return df.dropDuplicates()
-
-
 class BatchRejected(Exception):
     """A batch broke a rule that makes the whole batch fail (nothing is written)."""

@@ -14,8 +14,9 @@ and dynamic partition overwrite:
   partition overwrite, leaving every other partition's files untouched.
 
 Keys compare NULL-safely, so a NULL key value is one value, as in grouping.
-The writes are not transactional: they assume one writer per table, and the
-recovery from a crash during a commit is a replay of the raw deliveries.
+The writes are not transactional: they assume one writer per table. A crash
+during a commit leaves a marker, and the next catch-up run then replays the raw
+deliveries (see :func:`paddock.plans.history.catch_up`).
 """
 
 from __future__ import annotations
@@ -82,11 +83,6 @@ def _parts(spec: TableSpec, values: dict, src: DataFrame) -> list:
     return touched_partitions(spec, src)
 
 
-def overwrite(lake: Lakehouse, spec: TableSpec, df: DataFrame) -> None:
-    """Replace the whole table: rows missing from the new snapshot disappear."""
-    lake.overwrite(spec, df)
-
-
 def change_report(target: DataFrame, batch: DataFrame, keys, by: str) -> DataFrame:
     """Per ``by`` value of the batch: keys already stored and keys new to the table."""
     k = batch.select(*keys, by).alias("b")

@@ -51,8 +51,11 @@ def catch_up(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime | None = No
     next call resumes from the first unapplied one. A call with nothing left
     to apply changes nothing. If a feed fails for a reason that may pass, the
     delivery is not recorded and :class:`DeliveryUnfinished` is raised, so the
-    next call loads it again.
+    next call loads it again. If an earlier run stopped while it replaced
+    partitions, stored rows may be gone: every delivery is then loaded anew.
     """
+    if lake.has_unfinished_writes():
+        lake.reset()
     now = run_timestamp(now)
     done = {r[0] for r in applied_deliveries(lake).select("file_date").collect()}
     applied = 0

@@ -18,7 +18,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paddock import feeds as fd
@@ -41,7 +41,7 @@ class FeedLoad:
     final: bool = True  # False when loading the same feed again may succeed
 
 
-def _lineage(df: DataFrame, source: str, file_date: str, now: _dt.datetime,
+def _lineage(df: DataFrame, source: str, file_date: str | Column, now: _dt.datetime,
              keep_file_date: bool = True) -> DataFrame:
     out = df.withColumn("source", F.lit(source).cast("string"))
     if keep_file_date:
@@ -92,20 +92,31 @@ SNAPSHOT_ROWS = {
 }
 
 
-def fact_rows(feed: fd.Feed, batch: DataFrame, source: str, file_date: str, now) -> DataFrame:
-    """A fact delivery renamed to silver columns, with lineage columns."""
+def fact_rows(feed: fd.Feed, batch: DataFrame, source: str, file_date: str | Column, now) -> DataFrame:
+    """Fact rows renamed to silver columns, with lineage columns.
+
+    ``file_date`` is the delivery's date, or a column that holds each row's.
+    """
     return _lineage(_renamed(feed, batch), source, file_date, now, feed.keep_file_date)
 
 
-def dedupe_results(rows: DataFrame) -> DataFrame:
+def dedupe_results(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One result per race and driver: the lowest ``result_id`` survives.
 
     A NULL driver is one value. Should two drivers of a race still share a
     ``result_id`` afterwards, the smaller driver id keeps it, so the match key
-    is unique.
+    is unique. Rows are compared within equal values of the columns ``within``.
     """
-    per_driver = reduce_by_key(rows, ["race_id", "driver_id"], order_by=["result_id"]).drop("_conflict")
-    return reduce_by_key(per_driver, ["result_id", "race_id"], order_by=["driver_id"]).drop("_conflict")
+    per_driver = reduce_by_key(rows, [*within, "race_id", "driver_id"], order_by=["result_id"]).drop("_conflict")
+    return reduce_by_key(per_driver, [*within, "result_id", "race_id"], order_by=["driver_id"]).drop("_conflict")
+
+
+def settled_results(rows: DataFrame) -> DataFrame:
+    """What results deliveries leave when loaded in date order, whatever order
+    ``rows`` came in: per result and race, the row of the last delivery."""
+    reduced = dedupe_results(rows, within=("file_date",))
+    last = F.max_by(F.struct(*reduced.columns), "file_date").alias("_last")
+    return reduced.groupBy("result_id", "race_id").agg(last).select("_last.*")
 
 
 # -- jobs ----------------------------------------------------------------

@@ -16,6 +16,8 @@ from paddock.plans.laps import first_result_per_driver
 
 FEATURES = ("grid_slot", "pit_lane_start", "quali_position", "quali_missing",
             "form_points", "form_top10", "form_races", "team_form_points")
+#: The fit converges within some 20 iterations; reaching this many is an error.
+MAX_ITERATIONS = 200
 
 
 def top10_features(results: DataFrame, races: DataFrame, qualifying: DataFrame) -> DataFrame:
@@ -29,16 +31,22 @@ def top10_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
     top10 = F.when(F.col("position") <= 10, 1.0).otherwise(0.0)
     r = (r.withColumn("label", top10)
          .withColumn("_pts", F.coalesce(points_as_double("points"), F.lit(0.0))))
-    # Driver form: the driver's previous five results; team form: the team's
-    # previous ten entries. Built from per-group sequence numbers, so a
-    # driver or team with many results is not gathered in one task.
+    # Driver form: the driver's previous five results; team form: all the team's
+    # entries in its previous five races, never a teammate's in the same race.
+    # Built from per-group sequence numbers, so a driver or team with many
+    # results is not gathered in one task.
     r = number_within(r, ["driver_id"], ["race_id"], "_seq_d")
     r = trailing_aggregate(r, ["driver_id"], "_seq_d", 1, 5, {
         "form_points": F.avg("_pts"), "form_top10": F.avg("label"),
         "form_races": F.count(F.lit(1)).cast("double")})
-    r = number_within(r, ["constructor_id"], ["race_id", "driver_id"], "_seq_t")
-    r = trailing_aggregate(r, ["constructor_id"], "_seq_t", 1, 10,
-                           {"team_form_points": F.avg("_pts")})
+    team = r.groupBy("constructor_id", "race_id").agg(F.sum("_pts").alias("_sum"),
+                                                      F.count(F.lit(1)).alias("_entries"))
+    team = number_within(team, ["constructor_id"], ["race_id"], "_seq_t")
+    team = trailing_aggregate(team, ["constructor_id"], "_seq_t", 1, 5, {
+        "team_form_points": F.sum("_sum") / F.sum("_entries")}).select(
+        F.col("constructor_id").alias("_team"), F.col("race_id").alias("_race"), "team_form_points")
+    r = r.join(team, F.col("constructor_id").eqNullSafe(F.col("_team"))
+               & (F.col("race_id") == F.col("_race")), "left")
     r = r.fillna(0.0, ["form_points", "form_top10", "form_races", "team_form_points"])
     grid = F.col("grid")
     return r.select(
@@ -69,8 +77,11 @@ def top10_finish_classifier(results: DataFrame, races: DataFrame, qualifying: Da
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=MAX_ITERATIONS,
+                           regParam=0.001),
     ]).fit(train)
+    if model.stages[-1].summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"the classifier did not converge in {MAX_ITERATIONS} iterations")
     model.write().overwrite().save(model_dir)
     from pyspark.ml.functions import vector_to_array
     scored = PipelineModel.load(model_dir).transform(score)

@@ -14,16 +14,14 @@ from __future__ import annotations
 import hashlib
 import os
 import threading
-import time
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock import feeds as fd
 from paddock import lake as lk
-from paddock.config import (create_marker, new_work_dir, path_exists, remove_marker,
-                             shared_dir)
+from paddock.config import (exclusively, file_states, new_work_dir, path_exists, read_text,
+                             shared_dir, write_text)
 from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons
 from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
@@ -33,7 +31,7 @@ from paddock.streaming import jobs as streams
 SOURCE = "ERGAST API"
 
 _LOCK = threading.Lock()
-_HISTORIES: dict[tuple[str, str], lk.Lakehouse] = {}
+_HISTORIES: dict[tuple[str, str], tuple[lk.Lakehouse, set[str]]] = {}
 
 
 def raw_tables(spark: SparkSession, raw_dir: str) -> RawTables:
@@ -44,43 +42,34 @@ def loaded_lakehouse(spark: SparkSession, raw_dir: str) -> lk.Lakehouse:
     """A lakehouse holding every delivery of ``raw_dir``, loaded in date order.
 
     It lives at a fixed place under the shared folder, named after the raw
-    location, and is brought up to date by a catch-up run: the first caller
-    loads every delivery, later callers (in this or another process) find
-    them all applied, and a run that was stopped part-way resumes.
+    location. Every call compares the raw files with those it was loaded from:
+    if none changed, it is returned as it is; new files are caught up on; and if a
+    known file changed or went, every delivery is loaded anew. A run that was
+    stopped part-way resumes.
     """
     where = os.path.abspath(raw_dir) if "://" not in raw_dir else raw_dir
     key = (shared_dir(spark), where)
+    raw = raw_tables(spark, raw_dir)
     with _LOCK:
-        lake = _HISTORIES.get(key)
-        if lake is None or not path_exists(spark, f"{lake.root}/CURRENT"):
+        files = file_states(spark, [raw.location(feed) for feed in fd.ALL_FEEDS])
+        lake, loaded = _HISTORIES.get(key, (None, None))
+        if loaded != files or not path_exists(spark, f"{lake.root}/CURRENT"):
             digest = hashlib.sha1(where.encode("utf-8")).hexdigest()[:16]
             lake = lk.Lakehouse(spark, f"{key[0]}/paddock/lakehouse-{digest}")
-            _catch_up_exclusively(spark, lake, raw_dir)
-            _HISTORIES[key] = lake
+            with exclusively(spark, f"{lake.root}.loading"):
+                _follow_files(lake, files)
+                history.catch_up(lake, raw, SOURCE)
+            _HISTORIES[key] = lake, files
         return lake
 
 
-LOCK_WAIT_SECONDS = 3600
-
-
-def _catch_up_exclusively(spark: SparkSession, lake: lk.Lakehouse, raw_dir: str) -> None:
-    """Catch up, letting one process at a time load a shared lakehouse.
-
-    A process that finds the lock held waits for it to go, then catches up
-    itself (usually finding every delivery applied already).
-    """
-    lock = f"{lake.root}.loading"
-    waited = 0
-    while not create_marker(spark, lock):
-        if waited >= LOCK_WAIT_SECONDS:
-            raise RuntimeError(f"{lock} has been held for {waited} s; remove it if its "
-                               "loader has stopped")
-        time.sleep(5)
-        waited += 5
-    try:
-        history.catch_up(lake, raw_tables(spark, raw_dir), SOURCE)
-    finally:
-        remove_marker(spark, lock)
+def _follow_files(lake: lk.Lakehouse, files: set[str]) -> None:
+    """Note the raw files a lakehouse is loaded from; start it anew if one it knows changed."""
+    note = f"{lake.root}/RAW_FILES"
+    known = read_text(lake.spark, note)
+    if known and not set(known.split("\n")) <= files:
+        lake.reset()
+    write_text(lake.spark, note, "\n".join(sorted(files)))
 
 
 def fresh_lakehouse(spark: SparkSession, label: str) -> lk.Lakehouse:
@@ -497,14 +486,15 @@ def append_partitions(spark, raw_dir):
 
 # -- catalog -----------------------------------------------------------------------------
 
-def _prefix() -> str:
-    return f"paddock_{uuid.uuid4().hex[:8]}"
+def _prefix(raw_dir: str, use: str) -> str:
+    """Database names stay the same for one raw location, so a rerun finds them."""
+    return f"paddock_{use}_{hashlib.sha1(raw_dir.encode('utf-8')).hexdigest()[:8]}"
 
 
 def create_layers(spark, raw_dir):
     """Layer databases (raw, silver, gold) and the stored tables registered in them."""
     lake = loaded_lakehouse(spark, raw_dir)
-    return catalog.create_layers(spark, lake, _prefix(), raw_location=raw_dir)
+    return catalog.create_layers(spark, lake, _prefix(raw_dir, "lake"), raw_location=raw_dir)
 
 
 def reset_layers(spark, raw_dir):
@@ -514,14 +504,14 @@ def reset_layers(spark, raw_dir):
     first = delivery_dates(raw)[0]
     for feed in (fd.CIRCUITS, fd.RACES, fd.CONSTRUCTORS, fd.DRIVERS):
         ingest.ingest_snapshot(lake, raw, feed, SOURCE, first)
-    prefix = _prefix()
+    prefix = _prefix(raw_dir, "reset")
     catalog.create_layers(spark, lake, prefix)
     return catalog.reset_layers(spark, lake, prefix)
 
 
 def register_raw_tables(spark, raw_dir):
     """One catalog table per raw feed over all deliveries, with its row count."""
-    return catalog.register_raw_tables(spark, raw_tables(spark, raw_dir), f"{_prefix()}_raw")
+    return catalog.register_raw_tables(spark, raw_tables(spark, raw_dir), _prefix(raw_dir, "feeds"))
 
 
 # -- streaming ---------------------------------------------------------------------------

@@ -25,6 +25,10 @@ class MissingDelivery(Exception):
     """Raised when a delivery that a job was asked to load does not exist."""
 
 
+def _path_missing(exc: Exception) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
+
+
 class RawTables:
     """Raw feeds stored as one table per feed, with a ``file_date`` column."""
 
@@ -75,7 +79,7 @@ class RawFiles:
         try:
             df = self._read(feed, self.location(feed, file_date))
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if _path_missing(exc):
                 raise MissingDelivery(f"{feed.name} has no delivery {file_date}") from exc
             raise
         return df.withColumn("file_date", F.lit(file_date))
@@ -92,8 +96,9 @@ class RawFiles:
         for feed in ALL_FEEDS:
             try:
                 dates.append(self.table(feed).select("file_date"))
-            except Exception:
-                continue
+            except Exception as exc:
+                if not _path_missing(exc):
+                    raise
         return reduce(DataFrame.unionByName, dates).distinct()
 
 

@@ -1,14 +1,18 @@
 """Delivery history over the smallest shared tables: resume after a stop, replays."""
 
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from paddock import lake as lk
+from paddock import runs
+from paddock.config import create_marker, exclusively
 from paddock.lake import Lakehouse
 from paddock.plans import history, ingest
 from paddock.sources.raw import RawTables
+from rawdata import D1, D2, circuit, race, result, write_raw
 
 AUDIT = {"ingestion_date", "created_date", "updated_date"}
 
@@ -63,3 +67,51 @@ def test_a_passing_error_leaves_the_delivery_to_the_next_run(spark, data_dir, tm
     history.catch_up(lake, raw, "feed", stop_after=1)
     assert history.applied_deliveries(lake).count() == 1
     assert lake.read(lk.SILVER_TABLES["results"]).count() > 0
+
+
+def test_a_stop_while_partitions_are_replaced_leads_to_a_full_replay(spark, tmp_path, monkeypatch):
+    raw = write_raw(spark, str(tmp_path / "raw"), circuits=[circuit(1), circuit(1, fd_=D2)],
+                    races=[race(1, 2020, 1, 1), race(1, 2020, 1, 1, fd_=D2)],
+                    results=[result(1, 1, 1, 1, 1, 25.0), result(2, 1, 2, 1, 2, 18.0, fd_=D2)])
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    history.catch_up(lake, raw, "feed", stop_after=1)
+
+    def stopped(spark, path):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(lk, "remove_marker", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        # Stands for a stop that lost the stored rows of a partition.
+        lake.write_partitions(lk.SILVER_RESULTS, lake.read(lk.SILVER_RESULTS).withColumn("result_id", F.lit(99)))
+    monkeypatch.undo()
+    history.catch_up(lake, raw, "feed")
+    assert sorted(r["result_id"] for r in lake.read(lk.SILVER_RESULTS).collect()) == [1, 2]
+    assert not lake.has_unfinished_writes()
+
+
+def test_a_killed_holder_delays_the_next_one_only_once(spark, tmp_path):
+    lock = str(tmp_path / "lock")
+    create_marker(spark, f"{lock}-0")  # left by a process that was killed
+    with exclusively(spark, lock, lease=1.0):
+        pass
+    start = time.monotonic()
+    with exclusively(spark, lock, lease=60.0):
+        assert time.monotonic() - start < 30
+
+
+def test_reports_follow_raw_files_that_change_in_a_session(spark, tmp_path):
+    root, first = str(tmp_path / "raw"), [result(1, 1, 1, 1, 1, 25.0)]
+    tables = {"circuits": [circuit(1)], "races": [race(1, 2020, 1, 1)]}
+    write_raw(spark, root, **tables, results=first)
+    assert runs.ingest_results(spark, root).count() == 1
+    write_raw(spark, root, **tables, results=[*first, result(2, 1, 2, 1, 2, 18.0)])
+    assert runs.ingest_results(spark, root).count() == 2
+    late = spark.createDataFrame([result(3, 1, 3, 1, 3, 15.0, fd_=D2)], raw_results_schema())
+    late.coalesce(1).write.mode("append").parquet(f"{root}/results.parquet")
+    assert runs.ingest_results(spark, root).count() == 3
+    assert {r["file_date"] for r in runs.catch_up_deliveries(spark, root).collect()} == {D1, D2}
+
+
+def raw_results_schema():
+    from paddock import feeds as fd
+    return fd.RESULTS.raw_schema_with_file_date

@@ -9,8 +9,13 @@ import os
 
 from pyspark.sql import functions as F
 
+from paddock import feeds as fd
 from paddock import lake as lk
 from paddock import runs
+from paddock.plans.ingest import fact_rows, results_batch, settled_results
+from paddock.plans.models import top10_features, top10_finish_classifier
+from paddock.sources.raw import RawTables
+from rawdata import D1, race, result, write_raw
 
 
 def auc(pairs):
@@ -47,8 +52,35 @@ def test_classifier_ranks_top_ten_finishes_on_held_out_seasons(spark, data_dir):
     labels = [r["position"] is not None and r["position"] <= 10 for r in rows]
     mean_p = sum(r["probability"] for r in rows) / len(rows)
     assert abs(mean_p - sum(labels) / len(labels)) < 0.1
-    pairs = [(r["probability"], y) for r, y in zip(rows, labels)]
-    assert 0.0 <= auc(pairs) <= 1.0
+
+
+def test_classifier_does_at_least_as_well_as_the_grid_alone(spark, data_dir, tmp_path):
+    # The largest tables: on a few hundred held-out results, chance would decide.
+    raw = RawTables(spark, os.path.join(data_dir, "sf0.1"))
+    rows = fact_rows(fd.RESULTS, raw.table(fd.RESULTS).withColumn("delivery", F.col("file_date")), "feed",
+                     F.col("delivery"), None).where("result_id IS NOT NULL AND race_id IS NOT NULL")
+    results = settled_results(rows.drop("delivery"))
+    races = raw.table(fd.RACES).select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year")).distinct()
+    qualifying = raw.table(fd.QUALIFYING).select(
+        F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "position")
+    scored = top10_finish_classifier(results, races, qualifying, str(tmp_path / "model"))
+    held_out = [(r["probability"], -(r["grid"] or 30), r["position"] is not None and r["position"] <= 10)
+                for r in scored.join(results, ["result_id", "race_id"]).collect()]
+    assert auc([(p, y) for p, _, y in held_out]) >= auc([(g, y) for _, g, y in held_out]) > 0.5
+
+
+def test_team_form_leaves_out_the_race_itself(spark, tmp_path):
+    def features(teammate_points):
+        rows = [result(1, 1, 1, 10, 1, 25.0), result(2, 1, 2, 10, 2, 18.0),
+                result(3, 2, 1, 10, 5, teammate_points), result(4, 2, 2, 10, 6, 8.0)]
+        raw = write_raw(spark, str(tmp_path / str(teammate_points)), results=rows,
+                        races=[race(1, 2020, 1, 1), race(2, 2020, 2, 1)])
+        silver = results_batch(raw, D1, "feed")
+        races = raw.table(fd.RACES).select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
+        none = spark.createDataFrame([], "race_id BIGINT, driver_id BIGINT, position INT")
+        return {r["result_id"]: r["team_form_points"] for r in top10_features(silver, races, none).collect()}
+
+    assert features(10.0) == features(0.0) == {1: 0.0, 2: 0.0, 3: 21.5, 4: 21.5}
 
 
 def test_lap_forecast_beats_the_race_mean(spark, data_dir):

@@ -84,6 +84,15 @@ def test_file_delivery_loads_into_silver(spark, lake, tmp_path, clock):
     assert rows_of(lake.read(lk.SILVER_QUALIFYING), "q2", "q3") == [("\\N", "")]
 
 
+def test_delivery_tables_show_the_rows_that_loads_read(spark, tmp_path):
+    make_delivery(tmp_path)
+    files = RawFiles(spark, str(tmp_path))
+    catalog.register_delivery_files(spark, files, "t_delivery", DAY)
+    for feed in fd.ALL_FEEDS:
+        read = files.batch(feed, DAY).drop("file_date")
+        assert sorted(map(str, spark.table(f"t_delivery.{feed.name}").collect())) == sorted(map(str, read.collect()))
+
+
 def test_register_raw_tables_and_layers(spark, tmp_path, lake, clock):
     from rawdata import circuit, race, write_raw
     raw = write_raw(spark, str(tmp_path / "raw"), circuits=[circuit(1), circuit(1)],
