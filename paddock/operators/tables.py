@@ -22,6 +22,7 @@ deliveries (see :func:`paddock.plans.history.catch_up`).
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -95,14 +96,14 @@ def change_report(target: DataFrame, batch: DataFrame, keys, by: str) -> DataFra
 
 
 def upsert(lake: Lakehouse, spec: TableSpec, batch: DataFrame, keys,
-           report_by: str | None = None, staged: tuple[DataFrame, dict] | None = None
-           ) -> WriteOutcome:
+           report_by: str | None = None, staged: tuple[DataFrame, dict] | None = None,
+           keep_report: Callable[[DataFrame], None] | None = None) -> WriteOutcome:
     """Matched rows take every batch column, new keys are inserted, other rows stay.
 
     The batch must hold one row per key (callers reduce it first). With
     ``report_by``, the change report (updated and inserted keys per value of
-    that column) is measured against the table before the write. ``staged``
-    passes a batch already staged by :func:`stage_batch`.
+    that column) is measured against the table, and handed to ``keep_report``,
+    before the write. ``staged`` passes a batch already staged by :func:`stage_batch`.
     """
     keys = list(keys)
     src, values = staged if staged is not None else stage_batch(
@@ -118,6 +119,8 @@ def upsert(lake: Lakehouse, spec: TableSpec, batch: DataFrame, keys,
                 src.groupBy(report_by).agg(F.lit(0).cast("bigint").alias("updated"),
                                            F.count(F.lit(1)).alias("inserted")),
                 f"{spec.name}-report")
+            if keep_report:
+                keep_report(report)
         lake.overwrite(spec, src)
         return WriteOutcome(rows, report, created=True)
     parts = _parts(spec, values, src)
@@ -125,6 +128,8 @@ def upsert(lake: Lakehouse, spec: TableSpec, batch: DataFrame, keys,
     report = None
     if report_by:
         report = lake.stage(change_report(target, src, keys, report_by), f"{spec.name}-report")
+        if keep_report:
+            keep_report(report)
     kept = target.join(src.select(*keys), _key_match(target, src.select(*keys), keys), "left_anti")
     lake.write_partitions(spec, kept.unionByName(src.select(*spec.columns)))
     return WriteOutcome(rows, report)

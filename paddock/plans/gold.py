@@ -98,9 +98,15 @@ def _quarantine(lake: lk.Lakehouse, table: str, rows: DataFrame, file_date: str)
                     partition_col="delivery")
 
 
-def refresh_race_results(lake: lk.Lakehouse, file_date: str, now=None):
+def _delivered(lake: lk.Lakehouse, spec: lk.TableSpec, file_date: str, partitions: list | None) -> DataFrame:
+    """A delivery's rows of a table by race, from the partitions it touched if these are known."""
+    rows = lake.read(spec) if partitions is None else lake.read_partitions(spec, partitions)
+    return rows.where(F.col("file_date") == file_date).select(*spec.columns)
+
+
+def refresh_race_results(lake: lk.Lakehouse, file_date: str, now=None, partitions: list | None = None):
     now = run_timestamp(now)
-    results = lake.read(lk.SILVER_RESULTS).where(F.col("file_date") == file_date)
+    results = _delivered(lake, lk.SILVER_RESULTS, file_date, partitions)
     rows = race_results_rows(results, lake.read(lk.SILVER_RACES), lake.read(lk.SILVER_CIRCUITS),
                              lake.read(lk.SILVER_DRIVERS), lake.read(lk.SILVER_CONSTRUCTORS), now)
     return _upsert_flagged(lake, lk.GOLD_RACE_RESULTS, rows, ["race_id", "driver_name"],
@@ -118,9 +124,9 @@ def _upsert_flagged(lake: lk.Lakehouse, spec: lk.TableSpec, rows: DataFrame, key
     return upsert(lake, spec, None, keys, staged=(src.where(~F.col("_bad")), values))
 
 
-def touched_seasons(lake: lk.Lakehouse, file_date: str) -> list:
+def touched_seasons(lake: lk.Lakehouse, file_date: str, partitions: list | None = None) -> list:
     """Seasons with gold race results from this delivery (a short list)."""
-    rr = lake.read(lk.GOLD_RACE_RESULTS).where(F.col("file_date") == file_date)
+    rr = _delivered(lake, lk.GOLD_RACE_RESULTS, file_date, partitions)
     return [r[0] for r in rr.select("race_year").distinct().collect()]
 
 
@@ -150,11 +156,11 @@ def refresh_constructor_standings(lake: lk.Lakehouse, file_date: str, seasons: l
     return upsert(lake, lk.GOLD_CONSTRUCTOR_STANDINGS, rows, ["race_year", "team"])
 
 
-def refresh_calculated_race_results(lake: lk.Lakehouse, file_date: str, now=None):
+def refresh_calculated_race_results(lake: lk.Lakehouse, file_date: str, now=None, partitions: list | None = None):
     """Merge the delivery's scored rows: only position, points and score change."""
     now = run_timestamp(now)
     lake.create_empty(lk.GOLD_CALCULATED_RACE_RESULTS)
-    results = lake.read(lk.SILVER_RESULTS).where(F.col("file_date") == file_date)
+    results = _delivered(lake, lk.SILVER_RESULTS, file_date, partitions)
     rows = calculated_rows(results, lake.read(lk.SILVER_DRIVERS),
                            lake.read(lk.SILVER_CONSTRUCTORS), lake.read(lk.SILVER_RACES))
     # A repeated dimension id could give one key several rows; keep the
@@ -169,19 +175,22 @@ def refresh_calculated_race_results(lake: lk.Lakehouse, file_date: str, now=None
 GOLD_REPORT_DDL = "table_name STRING, row_count BIGINT"
 
 
-def refresh_gold(lake: lk.Lakehouse, file_date: str, now: _dt.datetime | None = None) -> DataFrame:
+def refresh_gold(lake: lk.Lakehouse, file_date: str, now: _dt.datetime | None = None,
+                 partitions: list | None = None) -> DataFrame:
     """Refresh the four gold tables for one delivery, in dependency order.
 
     Standings run only after race results succeeded. The report (rows stored
     per gold table) is kept in the meta layer under the delivery's date.
+    ``partitions`` are the ranges of races that the delivery's results lie in;
+    without them, results of all races are searched for the delivery's.
     """
     now = run_timestamp(now)
     with ThreadPoolExecutor(max_workers=3) as pool:
         # Scored results read only silver, so they refresh alongside the
         # race results -> standings chain.
-        scored = pool.submit(refresh_calculated_race_results, lake, file_date, now)
-        refresh_race_results(lake, file_date, now)
-        seasons = touched_seasons(lake, file_date)
+        scored = pool.submit(refresh_calculated_race_results, lake, file_date, now, partitions)
+        refresh_race_results(lake, file_date, now, partitions)
+        seasons = touched_seasons(lake, file_date, partitions)
         standings = [pool.submit(refresh_driver_standings, lake, file_date, seasons),
                      pool.submit(refresh_constructor_standings, lake, file_date, seasons)]
         for job in [scored, *standings]:

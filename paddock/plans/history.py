@@ -64,11 +64,12 @@ def catch_up(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime | None = No
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        unfinished = [f"{load.table_name}: {load.error}"
-                      for load in load_delivery(lake, raw, source, file_date, now) if not load.final]
+        loads = load_delivery(lake, raw, source, file_date, now)
+        unfinished = [f"{load.table_name}: {load.error}" for load in loads if not load.final]
         if unfinished:
             raise DeliveryUnfinished(f"delivery {file_date}: " + "; ".join(unfinished))
-        refresh_gold(lake, file_date, now)
+        results = next(load for load in loads if load.table_name == "results")
+        refresh_gold(lake, file_date, now, results.partitions)
         _record(lake, raw, file_date)
         applied += 1
     return applied_deliveries(lake)

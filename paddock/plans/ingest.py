@@ -39,6 +39,7 @@ class FeedLoad:
     error: str | None = None
     report: DataFrame | None = None
     final: bool = True  # False when loading the same feed again may succeed
+    partitions: list | None = None  # the table's partitions that the delivery has rows in
 
 
 def _lineage(df: DataFrame, source: str, file_date: str | Column, now: _dt.datetime,
@@ -107,8 +108,16 @@ def dedupe_results(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     ``result_id`` afterwards, the smaller driver id keeps it, so the match key
     is unique. Rows are compared within equal values of the columns ``within``.
     """
-    per_driver = reduce_by_key(rows, [*within, "race_id", "driver_id"], order_by=["result_id"]).drop("_conflict")
-    return reduce_by_key(per_driver, [*within, "result_id", "race_id"], order_by=["driver_id"]).drop("_conflict")
+    return _one_driver_per_result(_one_result_per_driver(rows, within), within).drop("_conflict")
+
+
+def _one_result_per_driver(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    return reduce_by_key(rows, [*within, "race_id", "driver_id"], order_by=["result_id"]).drop("_conflict")
+
+
+def _one_driver_per_result(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """``_conflict`` marks results that another driver of the race had too."""
+    return reduce_by_key(rows, [*within, "result_id", "race_id"], order_by=["driver_id"])
 
 
 def settled_results(rows: DataFrame) -> DataFrame:
@@ -127,6 +136,15 @@ def _quarantine(lake: lk.Lakehouse, table: str, rows: DataFrame, file_date: str)
     lake.write_meta(f"quarantine/{table}", out, partition_col="delivery")
 
 
+def _keep_change_report(lake: lk.Lakehouse, report: DataFrame, file_date: str) -> None:
+    """Store a delivery's change report unless it has one: a replay after a stop
+    would count the rows that the first attempt inserted as updates."""
+    schema = report.withColumn("delivery", F.lit(file_date)).schema
+    if lake.read_meta("change_reports", schema).where(F.col("delivery") == file_date).isEmpty():
+        lake.write_meta("change_reports", report.withColumn("delivery", F.lit(file_date)),
+                        partition_col="delivery")
+
+
 def ingest_snapshot(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
                     now: _dt.datetime | None = None) -> FeedLoad:
     """Replace a dimension table with one delivery's snapshot."""
@@ -145,7 +163,11 @@ def ingest_snapshot(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_da
 
 def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
                  now: _dt.datetime | None = None, report_by: str | None = None) -> FeedLoad:
-    """Upsert one delivery of a fact feed into its silver table."""
+    """Upsert one delivery of a fact feed into its silver table.
+
+    Rows with a NULL key, and results whose key another driver of the race keeps,
+    are set aside. With ``report_by``, the delivery's first change report is stored.
+    """
     now = run_timestamp(now)
     spec = lk.SILVER_TABLES[feed.table]
     batch = raw.batch(feed, file_date)
@@ -158,7 +180,7 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
                                F.count(F.when(null_key, 1)).alias("null_keys"))
     good = observed.where(~null_key)
     if feed is fd.RESULTS:
-        reduced = dedupe_results(good).withColumn("_conflict", F.lit(False))
+        reduced = _one_driver_per_result(_one_result_per_driver(good))
     else:
         reduced = reduce_by_key(good, feed.keys)
     staged = stage_batch(lake, spec, reduced, f"{feed.table}-batch",
@@ -167,12 +189,16 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
     if feed.reject_conflicts and staged[1]["conflicts"]:
         raise BatchRejected(
             f"{feed.name} {file_date}: a key has differing rows; nothing written")
-    if delivery["null_keys"]:
-        _quarantine(lake, feed.table, renamed.where(null_key), file_date)
-    outcome: WriteOutcome = upsert(lake, spec, None, feed.keys, report_by=report_by,
-                                   staged=staged)
+    aside = renamed.where(null_key).select(*spec.columns)
+    if staged[1]["conflicts"]:
+        per_driver = _one_result_per_driver(renamed.where(~null_key)).select(*spec.columns)
+        aside = aside.unionByName(per_driver.subtract(staged[0].select(*spec.columns)))
+    if delivery["null_keys"] or staged[1]["conflicts"]:
+        _quarantine(lake, feed.table, aside, file_date)
+    outcome: WriteOutcome = upsert(lake, spec, None, feed.keys, report_by=report_by, staged=staged,
+                                   keep_report=lambda report: _keep_change_report(lake, report, file_date))
     return FeedLoad(feed.table, "ok", int(delivery["rows"]), lake.read(spec).count(),
-                    report=outcome.report)
+                    report=outcome.report, partitions=staged[1]["parts"])
 
 
 def ingest_feed(lake, raw, feed: fd.Feed, source: str, file_date: str, now=None,
@@ -249,11 +275,6 @@ def load_delivery(lake: lk.Lakehouse, raw, source: str, file_date: str,
     # cluster, instead of waiting for each other's small jobs to finish.
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         loads = list(pool.map(load_one, fd.ALL_FEEDS))
-    for load in loads:
-        if load.report is not None:
-            lake.write_meta("change_reports",
-                            load.report.withColumn("delivery", F.lit(file_date)),
-                            partition_col="delivery")
     lake.write_meta("batch_reports", _batch_report(lake, loads).withColumn("delivery", F.lit(file_date)),
                     partition_col="delivery")
     lake.drop_staged()

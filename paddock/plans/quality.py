@@ -136,11 +136,12 @@ def driver_history(raw_drivers: DataFrame) -> DataFrame:
     """Versions of each driver's attributes across snapshots, with validity ranges.
 
     A new version starts in a delivery whose attributes differ (NULLs equal)
-    from the previous delivery the driver appeared in.
+    from the previous delivery the driver appeared in. Drivers with two rows in one
+    delivery that differ in any column are left out.
     """
     attrs = F.struct(*DRIVER_ATTRIBUTES)
-    rows = (raw_drivers.where(F.col("driverId").isNotNull())
-            .select("driverId", "file_date", attrs.alias("_a")).distinct())
+    rows = (raw_drivers.where(F.col("driverId").isNotNull()).distinct()
+            .select("driverId", "file_date", attrs.alias("_a")))
     per_delivery = rows.groupBy("driverId", "file_date").agg(
         F.count(F.lit(1)).alias("_n"), F.first("_a").alias("_a"))
     ambiguous = per_delivery.where(F.col("_n") > 1).select("driverId").distinct()
@@ -226,8 +227,7 @@ FROM clean GROUP BY resultId, raceId
 HAVING count(DISTINCT file_date) >= 2 AND count(DISTINCT body) >= 2
 """
 DRIVER_HISTORY_SQL = """
-WITH rows AS (SELECT DISTINCT driverId, file_date, driverRef, number, code, name, dob, nationality
-              FROM drivers WHERE driverId IS NOT NULL),
+WITH rows AS (SELECT DISTINCT * FROM drivers WHERE driverId IS NOT NULL),
 ambiguous AS (SELECT driverId FROM rows GROUP BY driverId, file_date HAVING count(*) > 1),
 clean AS (SELECT * FROM rows WHERE driverId NOT IN (SELECT driverId FROM ambiguous)),
 marked AS (
@@ -253,21 +253,21 @@ def quarantine_report(lake) -> DataFrame:
     a ``rejected batch`` is a fact delivery that failed its key check, with
     the raw rows it held.
     """
+    from paddock import feeds as fd
     from paddock import lake as lk
+    from paddock.operators.batches import null_key_condition
     from paddock.plans.ingest import BATCH_REPORT_DDL
 
     spark = lake.spark
     parts = []
-    reasons = {"results": "null key", "pitstops": "null key", "lap_times": "null key",
-               "qualifying": "null key", "race_results": "colliding key",
-               "driver_standings": "colliding key"}
-    for table, reason in reasons.items():
+    keys = {feed.table: feed.quarantine_keys for feed in fd.ALL_FEEDS if feed.quarantine_keys}
+    for table in [*keys, "race_results", "driver_standings"]:
         spec = {**lk.SILVER_TABLES, **lk.GOLD_TABLES}[table]
         schema = spec.storage_schema.add("delivery", "string")
         rows = lake.read_meta(f"quarantine/{table}", schema)
-        parts.append(rows.groupBy("delivery").agg(F.count(F.lit(1)).alias("rows"))
-                     .select(F.lit(table).alias("table_name"), "delivery",
-                             F.lit(reason).alias("reason"), "rows"))
+        reason = F.when(null_key_condition(keys.get(table, ())), "null key").otherwise("colliding key")
+        parts.append(rows.groupBy("delivery", reason.alias("reason")).agg(F.count(F.lit(1)).alias("rows"))
+                     .select(F.lit(table).alias("table_name"), "delivery", "reason", "rows"))
     batch_schema = spark.createDataFrame([], BATCH_REPORT_DDL + ", delivery STRING").schema
     failed = (lake.read_meta("batch_reports", batch_schema).where(F.col("status") == "failed")
               .select("table_name", "delivery", F.lit("rejected batch").alias("reason"),

@@ -132,3 +132,28 @@ def test_quarantine_report_lists_set_aside_rows_and_rejected_batches(spark, lake
     ingest.ingest_batch(lake, raw, "feed", D1, clock)
     got = rows_of(quarantine_report(lake))
     assert got == [("pitstops", D1, "rejected batch", 2), ("results", D1, "null key", 2)]
+
+
+def test_a_result_that_loses_its_key_to_another_driver_is_set_aside(spark, lake, tmp_path, clock):
+    from paddock.plans.quality import quarantine_report
+    raw = write_raw(spark, str(tmp_path / "raw"), results=[
+        result(7, 100, 1, 10, 1, 25.0), result(7, 100, 2, 10, 2, 18.0), result(8, None, 3, 10, 3, 15.0)])
+    ingest.ingest_results(lake, raw, "feed", D1, clock)
+    assert rows_of(lake.read(lk.SILVER_RESULTS), "result_id", "driver_id") == [(7, 1)]
+    assert rows_of(quarantine_report(lake)) == [("results", D1, "colliding key", 1), ("results", D1, "null key", 1)]
+
+
+def test_a_replay_keeps_the_first_change_report(spark, lake, tmp_path, clock):
+    raw = write_raw(spark, str(tmp_path / "raw"), results=[result(7, 100, 1, 10, 1, 25.0)])
+    for _ in range(2):
+        ingest.ingest_results(lake, raw, "feed", D1, clock)
+    schema = spark.createDataFrame([], ingest.CHANGE_REPORT_DDL + ", delivery STRING").schema
+    assert rows_of(lake.read_meta("change_reports", schema)) == [(100, 0, 1, D1)]
+
+
+def test_drivers_with_differing_rows_in_a_delivery_have_no_history(spark, tmp_path):
+    from paddock.plans.quality import driver_history
+    one, two = driver(1, "Ana", "Silva"), driver(2, "Bo", "Ek")
+    other_page = (*two[:-2], "another page", two[-1])
+    rows = spark.createDataFrame([one, one, two, other_page], fd.DRIVERS.raw_schema_with_file_date)
+    assert rows_of(driver_history(rows), "driver_id", "valid_from") == [(1, D1)]
