@@ -166,14 +166,14 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns doc_id, lang_pred, score and spans, an array of (lang, words) in text
     order. ``lang_pred`` is the language with the most words; ``score``, from 0 to
-    1, is its share of the words times how clearly they speak for it. Words are
-    those with a letter. A text that is NULL or has no letter is ``und`` with
+    1, is its share of the words times how clearly they, span by span, speak for
+    it. Words are those with a letter. A text that is NULL or has no letter is ``und`` with
     score 0 and no spans. One row per input row; reads doc_id and text only.
     """
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [row for block in blocks(batch.column(1).to_pylist()) for row in _label_block(block, model)]
-            langs, scores, spans = zip(*rows) if rows else ([], [], [])
+            langs, scores, _, spans = zip(*rows) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
                  pa.array(spans, span_type)], ["doc_id", "lang_pred", "score", "spans"])
@@ -183,43 +183,57 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         labelled, "doc_id long, lang_pred string, score double, spans array<struct<lang: string, words: long>>")
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, least_score: float = 0.3) -> DataFrame:
-    """The documents whose language is told with at least ``least_score``, with all
-    their columns; NULL texts and texts without letters go."""
+def keep_known_languages(docs: DataFrame, model: LanguageModel, least_clarity: float = 0.3) -> DataFrame:
+    """The documents with a recognisable language, with all their columns.
+
+    One span whose own words speak for its language with at least
+    ``least_clarity`` is enough, however many languages a text mixes. NULL texts
+    and texts without letters go. A model without languages tells nothing about
+    any document, so all stay.
+    """
+    if not model.languages:
+        return docs
     text = docs.columns.index("text")
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = (row for block in blocks(batch.column(text).to_pylist()) for row in _label_block(block, model))
-            yield batch.filter(pa.array([lang != "und" and score >= least_score for lang, score, _ in rows], pa.bool_()))
+            yield batch.filter(pa.array([lang != "und" and clearest >= least_clarity for lang, _, clearest, _ in rows],
+                                        pa.bool_()))
 
     return docs.mapInArrow(kept, docs.schema)
 
 
-def _label_block(texts: list[str], model: LanguageModel) -> Iterator[tuple[str, float, list[dict]]]:
+def _label_block(texts: list[str], model: LanguageModel) -> Iterator[tuple[str, float, float, list[dict]]]:
+    """Each text's main language, its score, how clear the clearest span is, and the spans."""
     words, at, sizes = _words(texts)
     if not len(at) or not model.languages:
-        yield from (("und", 0.0, []) for _ in texts)
+        yield from (("und", 0.0, 0.0, []) for _ in texts)
         return
     scores = word_scores(words, model)[at]
     labels = best_labels(scores, sizes, SWITCH_PENALTY)
-    end = 0
-    for size in sizes.tolist():
-        start, end = end, end + size
-        if not size:
-            yield "und", 0.0, []
-            continue
-        own = labels[start:end]
-        counts = np.bincount(own, minlength=len(model.languages))
-        totals = scores[start:end].sum(axis=0, dtype=np.float64)
-        if not totals.any():
-            counts[model.usual] += 1  # no word is in a script that the model knows
-        lang = int(np.lexsort((totals, counts))[-1])
-        clear = 1 / np.exp(np.minimum(totals - totals[lang], 50)).sum()
-        cuts = np.flatnonzero(np.diff(own)) + 1
-        spans = [{"lang": model.languages[own[a]], "words": b - a}
-                 for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), size])]
-        yield model.languages[lang], float(counts[lang] / counts.sum() * clear), spans
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    starts = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(labels, prepend=-1) != 0))
+    text, label, length = owner[starts], labels[starts].astype(np.int64), np.diff(starts, append=len(at))
+    totals = np.add.reduceat(scores, starts, axis=0, dtype=np.float64)
+    label[~totals.any(axis=1)] = model.usual  # no word is in a script that the model tells apart
+    clear = 1 / np.exp(np.minimum(totals - np.take_along_axis(totals, label[:, None], axis=1), 50)).sum(axis=1)
+
+    counts, told, evidence = np.zeros((3, len(sizes), len(model.languages)))
+    np.add.at(counts, (text, label), length)
+    np.add.at(told, (text, label), length * clear)
+    np.add.at(evidence, text, totals)
+    clearest = np.zeros(len(sizes))
+    np.maximum.at(clearest, text, clear)
+    main = np.lexsort((evidence, counts), axis=-1)[:, -1]
+    spans = [[] for _ in texts]
+    for i, lang, n in zip(text.tolist(), label.tolist(), length.tolist()):
+        spans[i].append({"lang": model.languages[lang], "words": n})
+    for i, size in enumerate(sizes.tolist()):
+        if size:
+            yield model.languages[main[i]], float(told[i, main[i]] / size), float(clearest[i]), spans[i]
+        else:
+            yield "und", 0.0, 0.0, []
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:

@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from made_documents import documents
-from paddock.llm.languages import label_languages, learn_languages
+from paddock.llm.languages import keep_known_languages, label_languages, learn_languages
 from paddock.llm.mixing import mix_sources, repeat_by_epochs, share_budget
 from paddock.llm.templates import extract_main_text
 from pyspark.sql import functions as F
@@ -39,6 +39,24 @@ def test_mixed_text_is_labelled_in_spans(documents, model):
     assert found[5].lang_pred in WORDS and 0 <= found[5].score <= 1
 
 
+def test_mixed_languages_are_kept(spark, documents, model):
+    # Made-up mixtures: many English words that say little, fewer German ones that say much.
+    rng = random.Random(3)
+    uneven = " ".join(["the"] * 55 + ["nicht werden wurde"] * 15)
+    docs = documents([(1, uneven), (2, " ".join(prose(rng, lang, 20) for lang in WORDS)), (3, None), (4, "1 2 3")])
+    kept = keep_known_languages(docs, model)
+    assert {r.doc_id for r in kept.collect()} == {1, 2}
+    found = {r.doc_id: r for r in label_languages(docs, model).collect()}
+    assert found[1].lang_pred == "en" and found[1].score == pytest.approx(0.55, abs=0.01)
+    assert found[2].score == pytest.approx(1 / 3, abs=0.01)
+
+
+def test_all_documents_are_kept_if_no_language_is_labelled(spark, documents):
+    docs = documents([(1, "some words"), (2, "andere Worte")])
+    unlabelled = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert keep_known_languages(docs, unlabelled).count() == 2
+
+
 def page(body: str) -> str:
     return (f"<html><head><title>t</title></head><body><nav><ul><li>Menu</ul></nav><div class='cookie-notice'>OK?</div>"
             f"{body}<form>Mail</form><div id=comments><p>First!</div><footer>&copy; Site</footer>")
