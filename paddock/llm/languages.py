@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paddock.llm.staging import read_table
 from paddock.llm.tokenizing import blocks
 
-#: Labelled documents a model learns from at most. More add nothing to its tables.
+#: Labelled documents of one language a model learns from, about. More add nothing to its tables.
 TRAINING_DOCUMENTS = 20_000
 
 #: Hashed runs of two and three letters that a model tells apart.
@@ -77,14 +77,18 @@ def _scripts(words: list[str]) -> np.ndarray:
 def learn_languages(labelled: DataFrame) -> LanguageModel:
     """Count letter runs and scripts per language over (text, lang).
 
-    Learns from TRAINING_DOCUMENTS documents at most, drawn by a hash of their
-    text; rows without text or language are left out. Only the counts, whose
-    number the model's size bounds, reach the driver.
+    Learns from about TRAINING_DOCUMENTS documents of each language, drawn by a
+    hash of their text, so that a rare language is learned beside frequent ones in
+    a table of any size. Rows without text or language are left out. Only the
+    counts, whose number the model's size bounds, reach the driver.
     """
-    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    share = TRAINING_DOCUMENTS / max(1, labelled.count())
-    if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(10**6)) < int(share * 10**6))
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select(
+        "text", "lang", F.pmod(F.xxhash64("text"), F.lit(10**6)).alias("draw"))
+    # The least draw is always in, or a language of a few often repeated texts could be missed.
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("documents"), F.min("draw").alias("least"))
+    drawn = F.col("draw") * F.col("documents") < TRAINING_DOCUMENTS * 10**6
+    labelled = (labelled.join(F.broadcast(sizes), "lang").where(drawn | (F.col("draw") == F.col("least")))
+                .select("text", "lang"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -140,8 +144,8 @@ def best_labels(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.nda
     order = np.argsort(-sizes, kind="stable")
     starts = (np.cumsum(sizes) - sizes)[order]
     active = np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), side="left")
-    came = np.zeros(scores.shape, dtype=np.int8)
-    stay = np.arange(scores.shape[1], dtype=np.int8)
+    came = np.zeros(scores.shape, dtype=np.int16)
+    stay = np.arange(scores.shape[1], dtype=np.int16)
     total = np.zeros((len(sizes), scores.shape[1]), dtype=np.float64)
     for step, n in enumerate(active):
         at, held = starts[:n] + step, total[:n]
@@ -151,8 +155,8 @@ def best_labels(scores: np.ndarray, sizes: np.ndarray, penalty: float) -> np.nda
             came[at] = np.where(moved > held, best[:, None], stay)
             held = np.maximum(held, moved)
         total[:n] = held + scores[at]
-    labels = np.zeros(len(scores), dtype=np.int8)
-    label = total.argmax(axis=1).astype(np.int8)
+    labels = np.zeros(len(scores), dtype=np.int16)
+    label = total.argmax(axis=1).astype(np.int16)
     for step in range(len(active) - 1, -1, -1):
         n = active[step]
         at = starts[:n] + step

@@ -8,6 +8,7 @@ import pytest
 
 import corpus_pipeline
 from made_documents import documents
+from paddock.llm import languages
 from paddock.llm.languages import keep_known_languages, label_languages, learn_languages
 from paddock.llm.mixing import mix_sources, repeat_by_epochs, share_budget
 from paddock.llm.templates import extract_main_text
@@ -51,6 +52,13 @@ def test_mixed_languages_are_kept(spark, documents, model):
     assert found[2].score == pytest.approx(1 / 3, abs=0.01)
 
 
+def test_rare_languages_are_learned_from_large_tables(spark, monkeypatch):
+    monkeypatch.setattr(languages, "TRAINING_DOCUMENTS", 20)
+    rng = random.Random(4)
+    rows = [(prose(rng, "en", 5), "en") for _ in range(4000)] + [(prose(rng, "ru", 5), "ru") for _ in range(3)]
+    assert learn_languages(spark.createDataFrame(rows, "text string, lang string")).languages == ["en", "ru"]
+
+
 def test_all_documents_are_kept_if_no_language_is_labelled(spark, documents):
     docs = documents([(1, "some words"), (2, "andere Worte")])
     unlabelled = learn_languages(docs.withColumn("lang", F.lit(None).cast("string")))
