@@ -186,9 +186,9 @@ def link_documents(docs: DataFrame, percent: int = 85) -> DataFrame:
                     F.col("doc_id").eqNullSafe(component).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     """One document of each group of near duplicates, with all its columns."""
-    kept = staged(link_documents(docs).where("kept").select("doc_id").distinct(), "kept")
+    kept = staged(link_documents(docs, percent).where("kept").select("doc_id").distinct(), "kept")
     # The list grows with the documents, so it is merged at every size, never broadcast.
     return docs.join(kept.hint("merge"), docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
 

@@ -106,12 +106,14 @@ def test_sources_meet_their_budgets(spark):
 def test_stages_keep_columns_and_drop_what_they_reject(spark, documents):
     rng = random.Random(6)
     texts = [prose(rng, "en", 60) for _ in range(20)]
-    docs = documents([*enumerate(texts), (100, texts[0]), (101, texts[1] + " end"), (102, None), (103, "1 2 3")])
+    same = prose(rng, "en", 94)  # two texts that share 0.82 of their shingles
+    docs = documents([*enumerate(texts), (100, texts[0]), (101, texts[1] + " end"), (102, None), (103, "1 2 3"),
+                      (200, f"{same} {prose(rng, 'en', 10)}"), (201, f"{same} {prose(rng, 'en', 10)}")])
     kept = []
     for _, stage in corpus_pipeline.STAGES[:3]:
         columns, docs = docs.columns, corpus_pipeline.staged(stage(spark, docs, ""), "test")
         assert docs.columns == columns
         kept.append({r.doc_id for r in docs.collect()})
-    assert kept[0] == {*range(20), 100, 101}
-    assert kept[1] == {*range(1, 20), 100, 101}
-    assert kept[2] == {*range(1, 20), 100}
+    assert kept[0] == {*range(20), 100, 101, 200, 201}
+    assert kept[1] == {*range(1, 20), 100, 101, 200, 201}
+    assert kept[2] == {*range(1, 20), 100, 200}
