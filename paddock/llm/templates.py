@@ -25,12 +25,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CHROME = frozenset("""aside button dialog footer form head header iframe menu nav noscript object
     select svg template""".split())
 
-#: Words in an element's class, id or role that mark it as not the article's text.
+#: Words in an element's class, id or role that hint that it is not the article's text.
 CHROME_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
     comment comments cookie cookies disclaimer footer header login menu modal nav navbar navigation
     newsletter notice notices popup promo promoted related reply replies respond share sharing sidebar
     signup social sponsor sponsored subscribe toolbar widget""".split())
 
+#: Names of parts that may be longer than the article, and are still none of it.
+LONG_CHROME = frozenset("comments footer menu nav navigation replies".split())
+
+#: Words that tell an article's own header from the page's.
+ARTICLE_NAMES = frozenset("article entry post story".split())
+
 #: Elements made for the main text.
 CONTENT = ("article", "main")
 
@@ -47,58 +53,95 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'
 _WORD = re.compile(r"[A-Za-z]+")
 
 
-def _label(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's name in paths, and whether it holds no article text."""
-    if not attributes:
-        return tag, tag in CHROME
-    names = [w.lower() for found in _NAMES.findall(attributes) for w in _WORD.findall(" ".join(found))]
-    chrome = tag in CHROME or (tag not in ("html", "body", *CONTENT) and not CHROME_NAMES.isdisjoint(names))
-    return ".".join([tag, *names]), chrome
+def _label(tag: str, attributes: str, in_content: bool) -> tuple[str, int]:
+    """An element's name in paths, and whether it is no article text: 0 for no sign
+    of that, 1 for a hint, 2 if it is sure."""
+    values = [v.lower() for found in _NAMES.findall(attributes or "") for v in " ".join(found).split()]
+    names = [w for value in values for w in _WORD.findall(value)]
+    label = ".".join([tag, *names])
+    if tag in ("html", "body", *CONTENT):
+        return label, 0
+    signs = CHROME_NAMES.intersection(names) | CHROME.intersection([tag])
+    if in_content or not ARTICLE_NAMES.isdisjoint(names):
+        signs -= {"header"}  # an article's own header is part of it
+    sure = (tag in CHROME and tag not in ("form", "header")) or not LONG_CHROME.isdisjoint(values)
+    return label, 2 if signs and sure else int(bool(signs))
 
 
-def page_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
+def page_blocks(page: str) -> list[tuple[str, str, bool]]:
     """Walk a page: each element as (path, "", chrome) and each block of text as
     (path of the element around it, text, chrome).
 
     Unclosed paragraphs and list items end where the next one starts. Character
-    references are decoded and white space is one space.
+    references are decoded and white space is one space. ``chrome`` tells what is
+    in a menu, header, advert or the like. An element around the page's longest
+    article is none, nor is one that only a hint marks and that holds most of the text.
     """
-    path, text, at = [("", False)], [], 0
+    paths, parents, signs, made = [""], [0], [0], [False]
+    tags, open_, text, at = [""], [0], [], 0
+    found: list[tuple[int, str]] = []
 
-    def block() -> Iterator[tuple[str, str, bool]]:
-        if found := " ".join(html.unescape("".join(text)).split()):
-            yield (*path[-1][:1], found, path[-1][1])
+    def end_block() -> None:
+        if block := " ".join(html.unescape("".join(text)).split()):
+            found.append((open_[-1], block))
         text.clear()
 
-    tags = [""]
-    for found in _MARKUP.finditer(page):
-        text.append(page[at : found.start()])
-        at = found.end()
-        closes, tag, attributes = found[2], (found[3] or "").lower(), found[4]
+    for markup in _MARKUP.finditer(page):
+        text.append(page[at : markup.start()])
+        at = markup.end()
+        closes, tag, attributes = markup[2], (markup[3] or "").lower(), markup[4]
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
             continue
         if not tag:
             continue
-        yield from block()
+        end_block()
         if closes:
             if tag in tags:
                 while tags.pop() != tag:
-                    path.pop()
-                path.pop()
+                    open_.pop()
+                open_.pop()
         elif tag not in VOID:
             if tags[-1] == "p" or (tags[-1] == tag and tag in ("li", "dt", "dd", "tr", "td", "th", "option")):
                 tags.pop()
-                path.pop()
-            label, chrome = _label(tag, attributes)
-            # An article's own header is part of it.
-            chrome = chrome and not (tag == "header" and any(t in CONTENT for t in tags))
+                open_.pop()
+            label, sign = _label(tag, attributes, any(t in CONTENT for t in tags))
+            parents.append(open_[-1])
+            paths.append(f"{paths[open_[-1]]}/{label}")
+            signs.append(sign)
+            made.append(tag in CONTENT)
             tags.append(tag)
-            path.append((f"{path[-1][0]}/{label}", path[-1][1] or chrome))
-            yield path[-1][0], "", path[-1][1]
+            open_.append(len(paths) - 1)
+            found.append((open_[-1], ""))
     text.append(page[at:])
-    yield from block()
+    end_block()
+
+    chrome = _chrome(parents, signs, made, found)
+    return [(paths[element], block, chrome[element]) for element, block in found]
+
+
+def _chrome(parents: list[int], signs: list[int], made: list[bool], found: list[tuple[int, str]]) -> list[bool]:
+    """Which elements of a page are, or are in, no part of its article."""
+    chars = [0] * len(parents)
+    for element, block in found:
+        chars[element] += len(block)
+    held = chars.copy()
+    for element in range(len(parents) - 1, 0, -1):  # children stand after their parents
+        held[parents[element]] += held[element]
+    signs = signs.copy()
+    if any(made):
+        around = max((e for e, m in enumerate(made) if m), key=held.__getitem__)
+        while around:
+            signs[around], around = 0, parents[around]
+    for element in range(len(parents) - 1, 0, -1):
+        if signs[element] < 2:
+            chars[parents[element]] += chars[element]
+    chrome = [False] * len(parents)
+    for element in range(1, len(parents)):
+        chrome[element] = chrome[parents[element]] or signs[element] == 2 or (
+            signs[element] == 1 and 2 * chars[element] <= chars[0])
+    return chrome
 
 
 def _text_token(path: str, text: str) -> str:

@@ -84,6 +84,19 @@ def test_main_text_of_pages(spark):
     assert all(r.n_chars == len(r.text) for r in found.values())
 
 
+def main_texts(spark, *bodies: str) -> list[str]:
+    rows = [(i, "https://a.example/x", page(body)) for i, body in enumerate(bodies)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_wrappers_are_judged_by_what_they_hold(spark):
+    article = "<div class='article-header'><h1>Title</h1></div><p>Some words of the article</p>"
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<form id=page>", "</form>"),
+                       ("<div id='content-sidebar-wrap'><article>", "</article><div class=sidebar>Other</div></div>")):
+        assert main_texts(spark, start + article + end) == ["Title\nSome words of the article"]
+
+
 def test_shortages_go_to_siblings_first():
     held = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 30}
     assert share_budget(held, {}, 200) == {("a", "x"): 10, ("a", "y"): 160, ("b", "x"): 30}
