@@ -5,7 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -43,9 +43,6 @@ CONTENT = ("article", "main")
 #: Elements that may enclose a main text if no element is made for it.
 ENCLOSING = ("body", "center", "div", "section", "td")
 
-#: Pages of a host from which a text on all of them counts as part of its template.
-MANY_PAGES = 10
-
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)", re.S | re.I)
@@ -144,8 +141,8 @@ def _chrome(parents: list[int], signs: list[int], made: list[bool], found: list[
     return chrome
 
 
-def _text_token(path: str, text: str) -> str:
-    return f"{path}={xxhash.xxh3_64_hexdigest(text)}"
+def _fingerprint(texts: Iterable[str]) -> int:
+    return xxhash.xxh3_64_intdigest("\n".join(texts)) >> 1  # fits a signed number
 
 
 def _host() -> F.Column:
@@ -154,59 +151,77 @@ def _host() -> F.Column:
 
 def deduce_templates(pages: DataFrame) -> DataFrame:
     """One row per host: ``content``, the element that holds its pages' main text, and
-    ``fixed``, the texts that belong to the template.
-
-    Tokens are a page's elements, by path, and its blocks of text. A token's
-    occurrence vector says how often each page of the host holds it; tokens with
-    equal vectors form an equivalence class. The class of tokens that stand once
-    on the same pages is the template's frame, and paths nest the others in it.
-    Vectors are compared by fingerprints, which partial sums build up, so a host
-    may have any number of pages. The frame's element for main text is an
-    article or main element, or else the innermost enclosing one that holds four
-    fifths of the text outside menus and the like. Texts of its own class, which all of
-    at least MANY_PAGES pages repeat, are no slots but part of the template.
+    ``fixed``, the elements in it whose text belongs to the template.
+
+    Elements are told apart by path. Those that stand on the same pages form a
+    class, and paths nest the classes in each other. Sets of pages are compared by
+    fingerprints, which partial sums build up, so a host may have any number of
+    pages; those with the same longest text are versions of one and count once.
+    The element for main text is an article or main element, or else the innermost
+    enclosing one that holds four fifths of the text outside menus and the like,
+    and all main headings.
+
+    An element of the content's own class whose text differs between pages is a
+    slot; one with the same text on all of them is part of the template. Nothing
+    in an article or main element is. Texts that would outweigh the slots are not
+    believed to be a template's.
     """
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for host, key, page in zip(*(c.to_pylist() for c in batch.columns)):
-                counts, chars = Counter(), Counter()
-                for path, text, chrome in page_blocks(page or ""):
+            for host, page in zip(*(c.to_pylist() for c in batch.columns)):
+                found = page_blocks(page or "")
+                longest = max((text for _, text, chrome in found if not chrome), key=lambda t: (len(t), t), default="")
+                key = _fingerprint([longest])
+                times, chars, headings, texts = Counter([""]), Counter(), Counter(), {"": []}
+                for path, text, chrome in found:
                     if chrome:
                         continue
-                    counts[_text_token(path, text) if text else path] += 1
-                    chars[""] += len(text)
-                    while text and path:
+                    if not text:
+                        times[path] += 1
+                        continue
+                    texts.setdefault(path, []).append(text)
+                    heading = path.rpartition("/")[2].partition(".")[0] == "h1"
+                    while True:
                         chars[path] += len(text)
+                        headings[path] += heading
+                        if not path:
+                            break
                         path = path.rpartition("/")[0]
-                counts[""] += 1
-                out += [(host, t, key, n, chars[t]) for t, n in counts.items()]
-            columns = zip(*out) if out else [[]] * 5
+                out += [(host, path, key, n, chars[path], headings[path], sum(map(len, texts.get(path, ()))),
+                         _fingerprint(texts.get(path, ()))) for path, n in times.items()]
+            columns = zip(*out) if out else [[]] * len(names)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["host", "token", "page", "times", "chars"]
-    types = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.int64()]
-    found = pages.select(_host().alias("host"), F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(
-        tokens, "host string, token string, page long, times long, chars long")
-    vectors = found.groupBy("host", "token").agg(
+    names = ["host", "path", "page", "times", "chars", "headings", "own", "texts"]
+    types = [pa.string(), pa.string(), *[pa.int64()] * 6]
+    found = pages.select(_host().alias("host"), "html").mapInArrow(
+        elements, "host string, path string, page long, times long, chars long, headings long, own long, texts long")
+    found = found.groupBy("host", "path", "page").agg(
+        *[F.max(c).alias(c) for c in ("times", "chars", "headings", "own", "texts")])
+    vectors = staged(found.groupBy("host", "path").agg(
         F.count("*").alias("pages"), F.max("times").alias("most"), F.sum("chars").alias("chars"),
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"))
-    vectors = staged(vectors.where("pages > 1 OR NOT contains(token, '=')"), "vectors")
+        F.sum("headings").alias("headings"), F.sum("own").alias("own"),
+        (F.min("texts") == F.max("texts")).alias("same"), F.bit_xor(F.xxhash64("page")).alias("vector")), "vectors")
 
-    hosts = vectors.where("token = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"))
-    path = F.col("token")
+    hosts = vectors.where("path = ''").select("host", F.col("pages").alias("all_pages"), F.col("chars").alias("all_chars"),
+                                              F.col("headings").alias("all_headings"))
+    path = F.col("path")
     element = F.regexp_extract(path, r"/([^/.]*)[^/]*$", 1)
     made_for_text = element.isin(*CONTENT)
-    depth = F.size(F.split(path, "/"))
-    frame = (vectors.where("most = 1 AND token != '' AND NOT contains(token, '=')").join(hosts, "host")
-             .where("2 * pages >= all_pages").where(made_for_text | (element.isin(*ENCLOSING) & (F.col("chars") >= 0.8 * F.col("all_chars")))))
+    encloses = (element.isin(*ENCLOSING) & (F.col("chars") >= 0.8 * F.col("all_chars"))
+                & (F.col("headings") == F.col("all_headings")))
+    frame = (vectors.where("most = 1 AND path != ''").join(hosts, "host")
+             .where("2 * pages >= all_pages").where(made_for_text | encloses))
+    rank = F.when(made_for_text, F.col("chars")).otherwise(F.size(F.split(path, "/")))
     content = frame.groupBy("host").agg(
-        F.max(F.struct(made_for_text.alias("made"), F.when(made_for_text, F.col("chars")).otherwise(depth).alias("rank"),
-                       path.alias("content"), "pages", "vector")).alias("best")).select("host", "best.*")
-    own_class = ["host", "pages", "vector"]
-    fixed = (vectors.where("most = 1 AND contains(token, '=')").where(F.col("pages") >= MANY_PAGES)
-             .join(content.select(*own_class), own_class, "left_semi")
-             .groupBy("host").agg(F.collect_list("token").alias("fixed")))
+        F.max(F.struct(made_for_text.alias("made"), rank.alias("rank"), path.alias("content"), "pages", "vector",
+                       F.col("chars").alias("content_chars"))).alias("best")).select("host", "best.*")
+    fixed = (vectors.where("pages > 1 AND own > 0 AND same").where(~path.rlike(rf"/({'|'.join(CONTENT)})([./]|$)"))
+             .join(content.drop("made", "rank"), ["host", "pages", "vector"])
+             .where((path == F.col("content")) | path.startswith(F.concat("content", F.lit("/"))))
+             .groupBy("host", "content_chars").agg(F.collect_list("path").alias("fixed"), F.sum("own").alias("own"))
+             .where("2 * own <= content_chars").select("host", "fixed"))
     return content.select("host", "content").join(fixed, "host", "left")
 
 
@@ -229,8 +244,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
                 inside = [(path, text) for path, text in found
                           if content and (path == content or path.startswith(content + "/"))]
                 fixed = set(fixed or ())
-                texts.append("\n".join(text for path, text in inside or found
-                                       if not fixed or _text_token(path, text) not in fixed))
+                texts.append("\n".join(text for path, text in inside or found if path not in fixed))
             yield pa.RecordBatch.from_arrays([*batch.select(["page_id", "url"]).columns, pa.array(texts, pa.string())],
                                              ["page_id", "url", "text"])
 

@@ -79,7 +79,7 @@ def test_main_text_of_pages(spark):
     found = {r.page_id: r for r in extract_main_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     for i in range(12):
-        assert found[i].text == f"Title {i}\nOne & two {i}\nLast {i}"
+        assert found[i].text == f"Title {i}\nOne & two {i}\nLast {i}\nShared by all"
     assert [found[i].text for i in (50, 51, 52, None)] == ["Plain words", "", "loose text\nand more", ""]
     assert all(r.n_chars == len(r.text) for r in found.values())
 
@@ -90,6 +90,14 @@ def main_texts(spark, *bodies: str) -> list[str]:
     return [r.text for r in found.orderBy("page_id").collect()]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize("edits", [[""] * 12, [f"<p>Edit {i}</p>" for i in range(12)]])
+def test_copies_of_one_page_keep_their_text(spark, tag, edits):
+    body = "<h1>Title</h1><p>A first and longer paragraph</p><blockquote>And a second one</blockquote>"
+    texts = main_texts(spark, *(f"<{tag}>{body}{edit}</{tag}>" for edit in edits))
+    assert all(t.startswith("Title\nA first and longer paragraph\nAnd a second one") for t in texts)
+
+
 def test_wrappers_are_judged_by_what_they_hold(spark):
     article = "<div class='article-header'><h1>Title</h1></div><p>Some words of the article</p>"
     for start, end in (("<div class='has-sidebar'>", "</div>"), ("<form id=page>", "</form>"),
