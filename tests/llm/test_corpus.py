@@ -105,6 +105,13 @@ def test_wrappers_are_judged_by_what_they_hold(spark):
         assert main_texts(spark, start + article + end) == ["Title\nSome words of the article"]
 
 
+@pytest.mark.parametrize("pages", [2, 12])
+def test_texts_of_the_template_go_by_their_place(spark, pages):
+    bodies = [f"<div class=c1><h1>Title {i}</h1><p>Words of page {i}</p><p>Shared by all</p><div class=c7>Fixed</div></div>"
+              for i in range(pages)]
+    assert main_texts(spark, *bodies) == [f"Title {i}\nWords of page {i}\nShared by all" for i in range(pages)]
+
+
 def test_shortages_go_to_siblings_first():
     held = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 30}
     assert share_budget(held, {}, 200) == {("a", "x"): 10, ("a", "y"): 160, ("b", "x"): 30}
