@@ -26,8 +26,10 @@ class Feed:
     keys: tuple = ()          # silver match key for upserts
     quarantine_keys: tuple = ()  # silver columns whose NULL sets a row aside
     keep_file_date: bool = True
-    # Rows of one key that differ within a batch make the batch fail.
+    # Rows of one key that differ within a batch make the batch fail...
     reject_conflicts: bool = False
+    # ...unless these silver columns decide: the greatest row stays, NULL being lowest.
+    greatest_by: tuple = ()
 
     @property
     def raw_schema(self) -> T.StructType:
@@ -142,7 +144,7 @@ LAP_TIMES = Feed(
     keys=("race_id", "driver_id", "lap"),
     quarantine_keys=("race_id", "driver_id", "lap"),
     keep_file_date=False,
-    reject_conflicts=True,
+    greatest_by=("position", "milliseconds", "time"),
 )
 
 QUALIFYING = Feed(

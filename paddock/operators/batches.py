@@ -20,12 +20,13 @@ def null_key_condition(keys) -> Column:
     return cond
 
 
-def reduce_by_key(df: DataFrame, keys, order_by=()) -> DataFrame:
+def reduce_by_key(df: DataFrame, keys, order_by=(), greatest: bool = False) -> DataFrame:
     """One row per key plus a ``_conflict`` flag.
 
-    The kept row is the smallest by ``order_by`` and then by the remaining
-    columns, so the choice is repeatable. ``_conflict`` is true when the key
-    had rows that differ in any column (exact repeats do not count).
+    The kept row is the smallest (or the ``greatest``) by ``order_by`` and then
+    by the remaining columns, NULL being lowest, so the choice is repeatable.
+    ``_conflict`` is true when the key had rows that differ in any column
+    (exact repeats do not count).
     """
     keys = list(keys)
     order_by = [c for c in order_by if c not in keys]
@@ -37,7 +38,7 @@ def reduce_by_key(df: DataFrame, keys, order_by=()) -> DataFrame:
     agg = df.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     return agg.select(
         *keys,
-        *[F.col("_lo").getField(c).alias(c) for c in payload],
+        *[F.col("_hi" if greatest else "_lo").getField(c).alias(c) for c in payload],
         (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("_conflict"),
     ).select(*df.columns, "_conflict")
 

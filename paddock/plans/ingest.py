@@ -3,9 +3,9 @@
 Snapshot feeds (circuits, races, constructors, drivers) replace their silver
 table with the delivery's rows. Fact feeds (results, pit stops, lap times,
 qualifying) are increments upserted by their match key: rows with a NULL key
-are set aside in a quarantine table, exact repeats collapse, and (for pit
-stops, lap times and qualifying) a key with differing rows fails the batch
-before anything is written.
+are set aside in a quarantine table and exact repeats collapse. A pit stop or
+qualifying key with differing rows fails the batch before anything is written;
+of a lap's differing rows the greatest stays and the others are set aside.
 
 The cleaning steps are pure DataFrame functions (``*_rows``); the ``ingest_*``
 functions add the reads and writes around them.
@@ -165,8 +165,8 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
                  now: _dt.datetime | None = None, report_by: str | None = None) -> FeedLoad:
     """Upsert one delivery of a fact feed into its silver table.
 
-    Rows with a NULL key, and results whose key another driver of the race keeps,
-    are set aside. With ``report_by``, the delivery's first change report is stored.
+    Rows with a NULL key, results whose key another driver of the race keeps, and
+    the losing rows of a lap that came in several, are set aside. With ``report_by``, the delivery's first change report is stored.
     """
     now = run_timestamp(now)
     spec = lk.SILVER_TABLES[feed.table]
@@ -182,7 +182,7 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
     if feed is fd.RESULTS:
         reduced = _one_driver_per_result(_one_result_per_driver(good))
     else:
-        reduced = reduce_by_key(good, feed.keys)
+        reduced = reduce_by_key(good, feed.keys, feed.greatest_by, greatest=bool(feed.greatest_by))
     staged = stage_batch(lake, spec, reduced, f"{feed.table}-batch",
                          {"conflicts": F.count(F.when(F.col("_conflict"), 1))})
     delivery = seen.get
@@ -191,8 +191,12 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
             f"{feed.name} {file_date}: a key has differing rows; nothing written")
     aside = renamed.where(null_key).select(*spec.columns)
     if staged[1]["conflicts"]:
-        per_driver = _one_result_per_driver(renamed.where(~null_key)).select(*spec.columns)
-        aside = aside.unionByName(per_driver.subtract(staged[0].select(*spec.columns)))
+        contested = staged[0].where("_conflict").select(*spec.columns)
+        rivals = renamed.where(~null_key)
+        if feed is fd.RESULTS:
+            rivals = _one_result_per_driver(rivals)
+        rivals = rivals.join(contested.select(*feed.keys), list(feed.keys), "left_semi")
+        aside = aside.unionByName(rivals.select(*spec.columns).subtract(contested))
     if delivery["null_keys"] or staged[1]["conflicts"]:
         _quarantine(lake, feed.table, aside, file_date)
     outcome: WriteOutcome = upsert(lake, spec, None, feed.keys, report_by=report_by, staged=staged,
@@ -324,8 +328,9 @@ def load_results_appending_races(lake: lk.Lakehouse, raw, source: str, file_date
 # Answer SQL (DuckDB dialect, over the raw feeds as views named after the
 # feeds) stating what the silver tables hold after every delivery: snapshots
 # are the last delivery's distinct rows; facts keep, per key, the row of the
-# latest delivery after per-delivery reduction; a pit stop, lap or qualifying
-# delivery with differing rows for one key contributes nothing.
+# latest delivery after per-delivery reduction; a pit stop or qualifying delivery
+# with differing rows for one key contributes nothing, and of a lap's differing
+# rows in a delivery the greatest counts.
 SILVER_TABLES_SQL = r"""
 silver_circuits AS (
   SELECT circuitId AS circuit_id, circuitRef AS circuit_ref, name, location, country,
@@ -365,12 +370,12 @@ silver_results AS (
   QUALIFY row_number() OVER (PARTITION BY resultId, raceId ORDER BY file_date DESC) = 1),
 lap_rows AS (SELECT DISTINCT * FROM lap_times
              WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL),
-lap_rejected AS (SELECT file_date FROM lap_rows GROUP BY file_date, raceId, driverId, lap
-                 HAVING count(*) > 1),
 silver_lap_times AS (
   SELECT raceId AS race_id, driverId AS driver_id, lap, position, time, milliseconds
-  FROM lap_rows WHERE file_date NOT IN (SELECT file_date FROM lap_rejected)
-  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap ORDER BY file_date DESC) = 1),
+  FROM lap_rows
+  QUALIFY row_number() OVER (PARTITION BY raceId, driverId, lap
+    ORDER BY file_date DESC, position DESC NULLS LAST, milliseconds DESC NULLS LAST,
+             time DESC NULLS LAST) = 1),
 stop_rows AS (SELECT DISTINCT * FROM pit_stops
               WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND stop IS NOT NULL),
 stop_rejected AS (SELECT file_date FROM stop_rows GROUP BY file_date, raceId, driverId, stop

@@ -99,6 +99,26 @@ def test_lap_times_have_no_file_date_and_replays_keep_one_row(spark, lake, tmp_p
     assert rows_of(df, "lap", "position", "milliseconds") == [(1, 1, 80000), (2, 2, 79500)]
 
 
+def test_of_a_laps_differing_rows_the_greatest_stays(spark, lake, tmp_path, clock):
+    from paddock.plans.quality import quarantine_report
+    rows = [lap(1, 1, 1, None, 99000), lap(1, 1, 1, 3, 80000), lap(1, 1, 1, 3, 81000), lap(1, 1, 1, 2, 90000),
+            lap(1, 1, 2, None, None), lap(1, 1, 2, None, 70000), lap(1, 2, 1, 1, 1), lap(1, 2, 1, 1, 1)]
+    raw = write_raw(spark, str(tmp_path / "raw"), lap_times=[*rows, lap(1, 2, 1, 1, 5, D2), lap(1, 2, 1, 9, 2, D2)])
+    load = ingest.ingest_lap_times(lake, raw, "feed", D1, clock)
+    assert (load.rows_read, load.rows_stored) == (8, 3)
+    kept = rows_of(lake.read(lk.SILVER_LAP_TIMES), "driver_id", "lap", "position", "milliseconds")
+    assert kept == [(1, 1, 3, 81000), (1, 2, None, 70000), (2, 1, 1, 1)]
+    ingest.ingest_lap_times(lake, raw, "feed", D2, clock)
+    assert rows_of(quarantine_report(lake)) == [
+        ("lap_times", D1, "colliding key", 4), ("lap_times", D2, "colliding key", 1)]
+
+    from paddock.streaming import jobs
+    streamed = lk.Lakehouse(spark, str(tmp_path / "streamed"))
+    jobs.live_lap_times(spark, f"{tmp_path}/raw/lap_times.parquet", streamed, str(tmp_path / "offsets"))
+    columns = ["race_id", "driver_id", "lap", "position", "time", "milliseconds"]
+    assert rows_of(streamed.read(jobs.LIVE_LAP_TIMES), *columns) == rows_of(lake.read(lk.SILVER_LAP_TIMES), *columns)
+
+
 def test_qualifying_row_moving_race_leaves_no_copy(spark, lake, tmp_path, clock):
     raw = write_raw(spark, str(tmp_path / "raw"), qualifying=[
         quali(5, 100, 1, 10, 1, fd_=D1), quali(5, 5000, 1, 10, 1, fd_=D2)])
