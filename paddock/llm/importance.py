@@ -21,6 +21,9 @@ FREQUENT = 2**-16
 #: Features that a task counts at once; when twice as many have gathered, the rarest go.
 COUNTED = 2**18
 
+#: Bytes of text that a task counts at least, if there are enough: fewer say little about what is frequent.
+COUNTED_BYTES = 2**24
+
 #: Bytes of a text that are split into words at once.
 RUN_BYTES = 2**20
 
@@ -116,7 +119,8 @@ def frequent_features(texts: DataFrame, share: float = FREQUENT) -> list[bytes]:
     Some with at least half that share come along, so the list has at most
     ``2 / share`` entries, however large the table. All texts are counted, in
     bounded memory: each task keeps its largest counts and passes on those that
-    matter for the whole.
+    matter for the whole. Small partitions are counted together, so that tasks do
+    not pass on every rare word.
     """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, total = Counter(), 0
@@ -136,7 +140,9 @@ def frequent_features(texts: DataFrame, share: float = FREQUENT) -> list[bytes]:
         yield pa.RecordBatch.from_arrays([pa.array([f for f, _ in rows], pa.binary()),
                                           pa.array([n for _, n in rows], pa.int64())], ["feature", "n"])
 
-    counts = staged(texts.select("text").mapInArrow(counted, "feature binary, n long")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, size // COUNTED_BYTES)
+    counts = staged(texts.select("text").coalesce(tasks).mapInArrow(counted, "feature binary, n long")
                     .groupBy("feature").agg(F.sum("n").alias("n")), "frequent-features")
     total = counts.where("feature IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     large = counts.where(F.col("feature").isNotNull() & (F.col("n") >= total * share / 2))
