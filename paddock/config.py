@@ -76,6 +76,19 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isFile())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    found = fs.listStatus(jpath) if fs.exists(jpath) else []
+    return sorted(status.getPath().getName() for status in found if status.isDirectory())
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a path with wildcards names."""
+    fs, jpath = _fs(spark, pattern)
+    return sorted(str(status.getPath()) for status in fs.globStatus(jpath) or [])
+
+
 def create_marker(spark: SparkSession, path: str) -> bool:
     """Atomically create an empty file; False when it already exists."""
     fs, jpath = _fs(spark, path)

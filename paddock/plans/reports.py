@@ -72,6 +72,25 @@ def rank_by_points(race_results: DataFrame, seasons=(2019, 2020)) -> DataFrame:
     return rank_within(totals, ["race_year"], [F.desc("total_points")], "rank")
 
 
+def results_with_race_totals(race_results: DataFrame, lap_times: DataFrame, pitstops: DataFrame,
+                             qualifying: DataFrame) -> DataFrame:
+    """Each race result with what was timed in its race: laps, pit stops and qualifying entries.
+
+    Counts are 0 and sums NULL where a race has none. The facts are summed per
+    race first, so the join sees one row of each.
+    """
+    def per_race(facts: DataFrame, count: str, total: str | None = None) -> DataFrame:
+        sums = [F.sum(F.col("milliseconds").cast("long")).alias(total)] if total else []
+        return facts.groupBy("race_id").agg(F.count(F.lit(1)).alias(count), *sums)
+
+    found = race_results.select("race_id", "driver_name", "race_name", "race_date", "circuit_location", "team",
+                                "position", "points")
+    for totals in (per_race(lap_times, "timed_laps", "lap_ms"), per_race(pitstops, "stops", "stop_ms"),
+                   per_race(qualifying, "qualifiers")):
+        found = found.join(totals, "race_id", "left")
+    return found.fillna(0, ["timed_laps", "stops", "qualifiers"])
+
+
 def race_classification(race_results: DataFrame, season: int = 2020) -> DataFrame:
     """Every race of one season, each listed by points, highest first."""
     return (race_results.where(F.col("race_year") == season)

@@ -9,15 +9,22 @@ A delivery is one dated batch of every feed. Two layouts are supported:
 
 Both hand the jobs a typed DataFrame of one feed's delivery, with a
 ``file_date`` column, and both read with the declared schema.
+
+Text keeps its values. In CSV a field with nothing in it is NULL and ``""`` is
+empty text; quoted fields may hold separators, line breaks and, doubled, quotes;
+``\\N`` and outer spaces stay as they are. In JSON a field that is null or left
+out is NULL.
 """
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.config import folder_names, matching_paths
 from paddock.feeds import ALL_FEEDS, Feed
 
 
@@ -25,6 +32,18 @@ class MissingDelivery(Exception):
     """Raised when a delivery that a job was asked to load does not exist."""
 
 
+def text_options(feed: Feed) -> dict[str, str]:
+    """How Spark's reader must take a feed's text files.
+
+    Naming a NULL character as the sign for NULL leaves an empty field as NULL, but
+    keeps quoted empty text apart from it. A CSV file whose fields may hold line
+    breaks is read by one task, so large feeds come in several files.
+    """
+    if feed.file_format == "csv":
+        return {"header": str(feed.header).lower(), "multiLine": "true", "escape": '"', "nullValue": "\0"}
+    return {"multiLine": str(feed.multiline).lower()}
+
+
 def _path_missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc)
 
@@ -69,10 +88,11 @@ class RawFiles:
         return f"{self.root}/{file_date}/{feed.file_pattern}"
 
     def _read(self, feed: Feed, path: str) -> DataFrame:
-        reader = self.spark.read.schema(feed.raw_schema)
-        if feed.file_format == "csv":
-            return reader.csv(path, header=feed.header)
-        return reader.json(path, multiLine=feed.multiline)
+        return self.spark.read.schema(feed.raw_schema).options(**text_options(feed)).format(feed.file_format).load(path)
+
+    def has(self, feed: Feed, file_date: str) -> bool:
+        """Whether the delivery holds any file of ``feed``."""
+        return bool(matching_paths(self.spark, self.location(feed, file_date)))
 
     def batch(self, feed: Feed, file_date: str) -> DataFrame:
         """One delivery of ``feed``. A path that matches nothing is an error."""
@@ -92,14 +112,9 @@ class RawFiles:
         return df.withColumn("file_date", date)
 
     def deliveries(self) -> DataFrame:
-        dates = []
-        for feed in ALL_FEEDS:
-            try:
-                dates.append(self.table(feed).select("file_date"))
-            except Exception as exc:
-                if not _path_missing(exc):
-                    raise
-        return reduce(DataFrame.unionByName, dates).distinct()
+        """The dates that name a delivery's folder."""
+        dates = [name for name in folder_names(self.spark, self.root) if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]
+        return self.spark.createDataFrame([(date,) for date in dates], "file_date STRING")
 
 
 def delivery_dates(raw) -> list[str]:

@@ -3,9 +3,11 @@
 All file contents here are made up for the tests.
 """
 
+import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Row
 
 from conftest import rows_of
 from paddock import feeds as fd
@@ -67,6 +69,63 @@ def test_csv_and_json_readers_follow_declared_types(spark, tmp_path):
     assert files.batch(fd.DRIVERS, DAY).first()["name"]["surname"] == "Silva"
 
 
+#: Made-up values that text formats easily lose.
+ODD_TEXTS = [None, "", "\\N", "  outer ", 'A "quoted" name', '"', "two\nlines\r\nor three", "a,b", "back\\slash\\", "Müller"]
+
+
+@pytest.mark.parametrize("feed", fd.ALL_FEEDS, ids=lambda feed: feed.name)
+def test_every_feed_keeps_its_values_as_text(spark, tmp_path, feed):
+    def value(field, k):
+        text = ODD_TEXTS[k % len(ODD_TEXTS)]
+        return {"string": text, "bigint": k, "int": None if k % 3 else k, "double": k / 8, "float": k / 2,
+                "date": dt.date(2021, 1, 1 + k)}.get(field.dataType.simpleString(), (text, None))
+
+    fields = feed.raw_schema.fields
+    rows = [tuple(value(f, k + shift) for shift, f in enumerate(fields)) for k in range(len(ODD_TEXTS))]
+    target = tmp_path / DAY / feed.file_pattern.replace("*", "_1")
+    if feed.file_format == "csv":
+        def cell(v):
+            return "" if v is None else '"' + v.replace('"', '""') + '"' if isinstance(v, str) else str(v)
+        lines = [",".join(f.name for f in fields)] * feed.header + [",".join(map(cell, r)) for r in rows]
+        text = "\n".join(lines)
+    else:
+        plain = [{f.name: dict(zip(("forename", "surname"), v)) if isinstance(v, tuple) else v
+                  for f, v in zip(fields, r)} for r in rows]
+        text = json.dumps(plain, indent=1, default=str) if feed.multiline else "\n".join(
+            json.dumps(r, default=str) for r in plain)
+    target.parent.mkdir(parents=True)
+    target.write_bytes(text.encode())
+    files = RawFiles(spark, str(tmp_path))
+    assert [r[0] for r in files.deliveries().collect()] == [DAY]
+    read = files.batch(feed, DAY).drop("file_date")
+    assert sorted(map(repr, map(tuple, read.collect()))) == sorted(repr(tuple(
+        Row(forename=v[0], surname=v[1]) if isinstance(v, tuple) else v for v in r)) for r in rows)
+    catalog.register_delivery_files(spark, files, f"t_odd_{feed.name}", DAY)
+    assert spark.catalog.listTables(f"t_odd_{feed.name}")[0].name == feed.name
+    assert spark.table(f"t_odd_{feed.name}.{feed.name}").exceptAll(read).isEmpty()
+
+
+def test_profile_counts_rows_and_values_of_every_column(spark, tmp_path):
+    make_delivery(tmp_path)
+    found = catalog.profile_deliveries(spark, RawFiles(spark, str(tmp_path)), "t_profile").collect()
+    assert len(found) == sum(len(feed.raw_schema.fields) for feed in fd.ALL_FEEDS)
+    rows = {(r.table_name, r.column_name): tuple(r)[3:] for r in found}
+    assert rows["circuits", "alt"] == ("int", 2, 1, 1)
+    assert rows["drivers", "name"] == ("struct<forename:string,surname:string>", 1, 1, 1)
+    assert rows["lap_times", "driverId"] == ("bigint", 4, 4, 1) and rows["lap_times", "lap"] == ("int", 4, 4, 4)
+
+
+def test_profile_tells_values_apart_exactly(spark):
+    table = spark.createDataFrame(
+        [("a", ("x", None), 0.0), ("A", (None, "x"), -0.0), ("a ", ("x", None), None), ("", None, 1.5), (None, (None, None), 1.5)],
+        "t STRING, name STRUCT<forename: STRING, surname: STRING>, d DOUBLE")
+    empty = table.limit(0)
+    found = catalog.profile_columns([(DAY, "one", table), (DAY, "none", empty)])
+    assert rows_of(found, "table_name", "column_name", "rows", "filled", "distinct_values") == [
+        ("none", "d", 0, 0, 0), ("none", "name", 0, 0, 0), ("none", "t", 0, 0, 0),
+        ("one", "d", 5, 4, 2), ("one", "name", 5, 4, 3), ("one", "t", 5, 4, 4)]
+
+
 def test_missing_delivery_is_an_error(spark, tmp_path):
     make_delivery(tmp_path)
     with pytest.raises(MissingDelivery):
@@ -84,6 +143,14 @@ def test_file_delivery_loads_into_silver(spark, lake, tmp_path, clock):
     assert rows_of(lake.read(lk.SILVER_QUALIFYING), "q2", "q3") == [("\\N", "")]
 
 
+def test_a_missing_file_fails_its_feed_only(spark, lake, tmp_path, clock):
+    make_delivery(tmp_path / "raw")
+    files = RawFiles(spark, str(tmp_path / "raw"))
+    (tmp_path / "raw" / DAY / "pit_stops.json").rename(tmp_path / "elsewhere.json")
+    report = {r["table_name"]: r["status"] for r in ingest.ingest_batch(lake, files, "feed", DAY, clock).collect()}
+    assert report.pop("pitstops") == "failed" and set(report.values()) == {"ok"}
+
+
 def test_delivery_tables_show_the_rows_that_loads_read(spark, tmp_path):
     make_delivery(tmp_path)
     files = RawFiles(spark, str(tmp_path))
