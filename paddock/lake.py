@@ -9,6 +9,10 @@ touch only one or two partitions. The range is a function of the match key,
 so an upsert never has to look for a key outside the partitions its batch
 touches.
 
+Beside the tables, each delivery's cleaned rows are kept as they came. A stored
+table can be made again from them, in whole or for a few partitions, when a
+delivery is taken back or completed later.
+
 The root holds generations (``gen-0001``...). ``reset`` starts a new, empty
 generation and repoints ``CURRENT`` at it; earlier generations are kept as
 they are, so a reset never deletes data.
@@ -23,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.config import create_marker, file_states, path_exists, read_text, remove_marker, write_text
+from paddock.config import (create_marker, file_states, folder_names, path_exists, read_text, remove_marker,
+                            write_text)
 
 # Race ids per storage partition of the fact tables.
 RACE_BUCKET_WIDTH = 1024
@@ -237,6 +242,60 @@ class Lakehouse:
          .parquet(self.path(spec)))
         remove_marker(self.spark, marker)
 
+    def settle_partitions(self, spec: TableSpec, df: DataFrame, values: list) -> None:
+        """Make the listed partitions hold exactly ``df``, also those it has no rows for."""
+        part = F.col(spec.partition_col) if spec.bucket_of is None else spec.partition_expr()
+        staged, seen = self.stage_observed(df.select(*spec.columns), f"{spec.name}-settled",
+                                           {"parts": F.collect_set(part), "nulls": F.count(F.when(part.isNull(), 1))})
+        held = {*seen["parts"], *([None] if seen["nulls"] else [])}
+        if held:
+            self.write_partitions(spec, staged)
+        kept_fields = [f for f in spec.schema.fields if f.name != spec.partition_col]
+        for value in set(values) - held:
+            name = "__HIVE_DEFAULT_PARTITION__" if value is None else value
+            folder = f"{self.path(spec)}/{spec.partition_col}={name}"
+            if path_exists(self.spark, folder):
+                self.spark.createDataFrame([], T.StructType(kept_fields)).write.mode("overwrite").parquet(folder)
+
+    # -- kept deliveries ---------------------------------------------
+    def keep_delivered(self, spec: TableSpec, rows: DataFrame, file_date: str,
+                       metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+        """Keep a delivery's cleaned rows of a table; returns them read back, and ``metrics``.
+
+        Keeping the same delivery again replaces its rows.
+        """
+        path = self.meta_path(f"delivered/{spec.name}/delivery={file_date}")
+        columns, schema, observation = rows.columns, rows.schema, None
+        if metrics:
+            observation = Observation(f"{spec.name}-{uuid.uuid4().hex}")
+            rows = rows.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+        writer = rows.write
+        if spec.bucket_of is not None:
+            rows = rows.withColumn(spec.partition_col, spec.partition_expr()).hint("rebalance", spec.partition_col)
+            writer = rows.write.partitionBy(spec.partition_col)
+            schema = T.StructType([*schema.fields, T.StructField(spec.partition_col, T.LongType())])
+        writer.mode("overwrite").parquet(path)
+        return (self.spark.read.schema(schema).parquet(path).select(*columns),
+                dict(observation.get) if observation else {})
+
+    def deliveries_of(self, spec: TableSpec) -> list[str]:
+        """Dates of the deliveries whose rows of a table are kept."""
+        return [name.split("=", 1)[1] for name in folder_names(self.spark, self.meta_path(f"delivered/{spec.name}"))]
+
+    def delivered_partitions(self, spec: TableSpec, file_date: str) -> list[int]:
+        """The partitions of a bucketed table that a kept delivery has rows in."""
+        folder = self.meta_path(f"delivered/{spec.name}/delivery={file_date}")
+        return [int(name.split("=", 1)[1]) for name in folder_names(self.spark, folder) if "=" in name]
+
+    def delivered(self, spec: TableSpec, deliveries: list[str], partitions: list[int] | None = None) -> DataFrame:
+        """Kept rows of a table with their ``delivery``, for some deliveries and partitions."""
+        schema = spec.storage_schema.add("delivery", "string")
+        rows = self.read_meta(f"delivered/{spec.name}", schema).where(F.col("delivery").isin(deliveries))
+        if partitions is not None:
+            rows = rows.where(F.col(spec.partition_col).isin(partitions))
+        return rows.select(*spec.columns, "delivery")
+
+    # -- unfinished work ---------------------------------------------
     def has_unfinished_writes(self) -> bool:
         """Whether a stopped :meth:`write_partitions` may have lost stored rows."""
         return bool(file_states(self.spark, [self.meta_path("unfinished")]))

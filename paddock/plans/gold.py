@@ -63,16 +63,16 @@ def flag_key_collisions(rows: DataFrame, keys, not_null=()) -> DataFrame:
     return rows.withColumn("_bad", bad)
 
 
-def standings_rows(race_results: DataFrame, group_cols) -> DataFrame:
+def standings_rows(race_results: DataFrame, group_cols, within=()) -> DataFrame:
     """Totals, wins and rank per season for ``group_cols`` (after race_year).
 
     ``rank`` = 1 + groups of the season with more points, or equal points and
-    more wins.
+    more wins. Equal values of the columns ``within`` have standings of their own.
     """
-    totals = (race_results.groupBy("race_year", *group_cols)
+    totals = (race_results.groupBy(*within, "race_year", *group_cols)
               .agg(F.sum(points_as_double("points")).alias("total_points"),
                    F.sum(win_flag("position")).cast("bigint").alias("wins")))
-    return rank_within(totals, ["race_year"],
+    return rank_within(totals, [*within, "race_year"],
                        [F.desc("total_points"), F.desc("wins")], "rank")
 
 
@@ -91,8 +91,53 @@ def calculated_rows(results: DataFrame, drivers: DataFrame, constructors: DataFr
         position_score("position", cutoff).cast("int").alias("calculated_points"))
 
 
+def one_per_driver(rows: DataFrame) -> DataFrame:
+    """The smallest scored row per race and driver.
+
+    A repeated dimension id can give one key several.
+    """
+    row = F.struct(*[c for c in rows.columns if c not in ("race_id", "driver_id")])
+    return rows.groupBy("race_id", "driver_id").agg(F.min(row).alias("_r")) \
+        .select("race_id", "driver_id", "_r.*").select(*rows.columns)
+
+
+def restated_standings(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Drivers of ``after`` who are new to their season's standings, or whose points,
+    wins or rank differ from ``before``, with the values of both."""
+    values = {"total_points": "points", "wins": "wins", "rank": "rank"}
+    old = before.select("race_year", "driver_name", F.struct(*values).alias("old")).alias("o")
+    new = after.select("race_year", "driver_name", F.struct(*values).alias("new")).alias("n")
+    same = [F.col(f"o.{key}").eqNullSafe(F.col(f"n.{key}")) for key in ("race_year", "driver_name")]
+    changed = new.join(old, same, "left").where(F.col("old").isNull() | ~F.col("old").eqNullSafe(F.col("new")))
+    return changed.select("n.race_year", "n.driver_name", *[
+        F.col(f"{age}.{column}").alias(f"{age}_{name}") for column, name in values.items() for age in ("old", "new")])
+
+
 # -- jobs ----------------------------------------------------------------
 
+RESTATEMENTS = "standings_restatements"
+RESTATEMENTS_DDL = ("race_year INT, driver_name STRING, old_points DOUBLE, new_points DOUBLE, old_wins BIGINT, "
+                    "new_wins BIGINT, old_rank INT, new_rank INT, delivery STRING")
+
+
+def _keep_restatements(lake: lk.Lakehouse, rows: DataFrame, seasons: list, file_date: str) -> None:
+    """Store which published standings a delivery is about to change.
+
+    What was stored for the delivery before stays: a replay would compare the
+    standings with themselves.
+    """
+    kept = restatements(lake)
+    if kept.where(F.col("delivery") == file_date).isEmpty():
+        changed = restated_standings(lake.read_partitions(lk.GOLD_DRIVER_STANDINGS, seasons), rows)
+        lake.write_meta(RESTATEMENTS, changed.withColumn("delivery", F.lit(file_date)).select(*kept.columns),
+                        partition_col="delivery")
+
+
+def restatements(lake: lk.Lakehouse) -> DataFrame:
+    """Changes that each ``delivery`` made to the driver standings published before it."""
+    return lake.read_meta(RESTATEMENTS, lake.spark.createDataFrame([], RESTATEMENTS_DDL).schema)
+
+
 def _quarantine(lake: lk.Lakehouse, table: str, rows: DataFrame, file_date: str) -> None:
     lake.write_meta(f"quarantine/{table}", rows.withColumn("delivery", F.lit(file_date)),
                     partition_col="delivery")
@@ -114,13 +159,18 @@ def refresh_race_results(lake: lk.Lakehouse, file_date: str, now=None, partition
 
 
 def _upsert_flagged(lake: lk.Lakehouse, spec: lk.TableSpec, rows: DataFrame, keys,
-                    file_date: str, not_null=()):
-    """Upsert ``rows``, setting aside rows whose key is not unique or lacks a ``not_null`` part."""
+                    file_date: str, not_null=(), before_write=None):
+    """Upsert ``rows``, setting aside rows whose key is not unique or lacks a ``not_null`` part.
+
+    ``before_write`` is called with the rows that will be stored.
+    """
     flagged = flag_key_collisions(rows, keys, not_null)
     src, values = stage_batch(lake, spec, flagged, f"{spec.name}-src",
                               {"bad": F.count(F.when(F.col("_bad"), 1))}, only=~F.col("_bad"))
     if values["bad"]:
         _quarantine(lake, spec.name, src.where("_bad").drop("_bad"), file_date)
+    if before_write:
+        before_write(src.where(~F.col("_bad")))
     return upsert(lake, spec, None, keys, staged=(src.where(~F.col("_bad")), values))
 
 
@@ -145,7 +195,8 @@ def refresh_driver_standings(lake: lk.Lakehouse, file_date: str, seasons: list |
         return None
     rows = standings_rows(_season_rows(lake, seasons), ["driver_name", "driver_nationality"])
     return _upsert_flagged(lake, lk.GOLD_DRIVER_STANDINGS, rows, ["race_year", "driver_name"],
-                           file_date, not_null=["driver_name"])
+                           file_date, not_null=["driver_name"],
+                           before_write=lambda good: _keep_restatements(lake, good, seasons, file_date))
 
 
 def refresh_constructor_standings(lake: lk.Lakehouse, file_date: str, seasons: list | None = None):
@@ -163,12 +214,7 @@ def refresh_calculated_race_results(lake: lk.Lakehouse, file_date: str, now=None
     results = _delivered(lake, lk.SILVER_RESULTS, file_date, partitions)
     rows = calculated_rows(results, lake.read(lk.SILVER_DRIVERS),
                            lake.read(lk.SILVER_CONSTRUCTORS), lake.read(lk.SILVER_RACES))
-    # A repeated dimension id could give one key several rows; keep the
-    # smallest so the merge sees one row per key.
-    row = F.struct(*[c for c in rows.columns if c not in ("race_id", "driver_id")])
-    one = rows.groupBy("race_id", "driver_id").agg(F.min(row).alias("_r")) \
-        .select("race_id", "driver_id", "_r.*").select(*rows.columns)
-    return upsert_columns(lake, lk.GOLD_CALCULATED_RACE_RESULTS, one, ["race_id", "driver_id"],
+    return upsert_columns(lake, lk.GOLD_CALCULATED_RACE_RESULTS, one_per_driver(rows), ["race_id", "driver_id"],
                           ["position", "points", "calculated_points"], now)
 
 

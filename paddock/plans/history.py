@@ -5,6 +5,10 @@ the batch load and then the gold refresh, and records a delivery only after
 both succeed. All loads are idempotent (upserts by key, snapshot overwrites,
 whole-season recomputes), so a run stopped at any point and started again
 reaches the same tables as an uninterrupted one.
+
+The raw files that the tables were loaded from are noted. If a delivery gets
+further files after it was loaded, it is read again and every table corrected; if a
+known file changed or went, everything is loaded anew.
 """
 
 from __future__ import annotations
@@ -16,8 +20,9 @@ from pyspark.sql import functions as F
 
 from paddock import feeds as fd
 from paddock import lake as lk
-from paddock.config import run_timestamp
-from paddock.plans.gold import refresh_gold
+from paddock.config import read_text, run_timestamp, write_text
+from paddock.plans import corrections
+from paddock.plans.gold import refresh_gold, restatements
 from paddock.plans.ingest import load_delivery
 from paddock.sources.raw import delivery_dates
 
@@ -32,8 +37,42 @@ APPLIED_DDL = "file_date STRING, results_rows BIGINT"
 
 def applied_deliveries(lake: lk.Lakehouse) -> DataFrame:
     """The record of applied deliveries: file_date and raw results rows."""
+    withdrawn = list(corrections.withdrawn_deliveries(lake))
     return lake.read_meta(APPLIED, lake.spark.createDataFrame([], APPLIED_DDL).schema) \
-        .select("file_date", "results_rows")
+        .select("file_date", "results_rows").where(~F.col("file_date").isin(withdrawn))
+
+
+def _applied_dates(lake: lk.Lakehouse) -> set[str]:
+    """Every date ever applied, withdrawn ones too."""
+    return {row[0] for row in lake.read_meta(
+        APPLIED, lake.spark.createDataFrame([], APPLIED_DDL).schema).select("file_date").collect()}
+
+
+def withdraw_delivery(lake: lk.Lakehouse, file_date: str, now: _dt.datetime | None = None) -> None:
+    """Take a delivery back: all tables become what they would be had it never come.
+
+    The date is noted, so no later run loads it again. A date never loaded, or
+    withdrawn before, changes nothing. A stopped run is finished by the next call
+    or the next :func:`catch_up`.
+    """
+    corrections.finish_withdrawal(lake, _applied_dates(lake), now)
+    corrections.withdraw(lake, file_date, _applied_dates(lake), now)
+
+
+def _follow_raw_files(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime) -> None:
+    """Correct the tables for files that came late; start anew if a known one changed or went."""
+    note, files = f"{lake.root}/RAW_FILES", raw.files()
+    known = set((read_text(lake.spark, note) or "").split("\n")) - {""}
+    if not known <= files or lake.has_unfinished_writes():
+        lake.reset()
+        corrections.forget_pending(lake)
+    applied = _applied_dates(lake)
+    corrections.finish(lake, raw, source, applied, now)
+    late = raw.dates_in([state.rsplit(" ", 2)[0] for state in files - known]) if known and applied else set()
+    for file_date in sorted(late & applied - corrections.withdrawn_deliveries(lake)):
+        corrections.complete(lake, raw, source, file_date, applied, now)
+        _record(lake, raw, file_date)
+    write_text(lake.spark, note, "\n".join(sorted(files)))
 
 
 def _record(lake: lk.Lakehouse, raw, file_date: str) -> None:
@@ -51,13 +90,13 @@ def catch_up(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime | None = No
     next call resumes from the first unapplied one. A call with nothing left
     to apply changes nothing. If a feed fails for a reason that may pass, the
     delivery is not recorded and :class:`DeliveryUnfinished` is raised, so the
-    next call loads it again. If an earlier run stopped while it replaced
+    next call loads it again. Files that came late for a delivery already applied
+    are taken in first. If an earlier run stopped while it replaced
     partitions, stored rows may be gone: every delivery is then loaded anew.
     """
-    if lake.has_unfinished_writes():
-        lake.reset()
     now = run_timestamp(now)
-    done = {r[0] for r in applied_deliveries(lake).select("file_date").collect()}
+    _follow_raw_files(lake, raw, source, now)
+    done = _applied_dates(lake) | corrections.withdrawn_deliveries(lake)
     applied = 0
     for file_date in delivery_dates(raw):
         if file_date in done:

@@ -26,7 +26,7 @@ from paddock import lake as lk
 from paddock.config import run_timestamp
 from paddock.functions import combine_date_time, full_name
 from paddock.operators.batches import BatchRejected, null_key_condition, reduce_by_key
-from paddock.operators.tables import WriteOutcome, stage_batch, upsert
+from paddock.operators.tables import WriteOutcome, batch_metrics, upsert
 from paddock.sources.raw import MissingDelivery
 
 @dataclass
@@ -145,28 +145,36 @@ def _keep_change_report(lake: lk.Lakehouse, report: DataFrame, file_date: str) -
                         partition_col="delivery")
 
 
-def ingest_snapshot(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
-                    now: _dt.datetime | None = None) -> FeedLoad:
-    """Replace a dimension table with one delivery's snapshot."""
+def keep_snapshot(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
+                  now: _dt.datetime | None = None) -> tuple[DataFrame, int, int]:
+    """Clean one delivery's snapshot and keep it; returns its rows, rows read and rows kept."""
     now = run_timestamp(now)
     spec = lk.SILVER_TABLES[feed.table]
     batch = raw.batch(feed, file_date)
     if batch.isEmpty():
         raise MissingDelivery(f"{feed.name} has no delivery {file_date}")
     read_obs = Observation(f"{feed.name}-read-{uuid.uuid4().hex}")
-    stored_obs = Observation(f"{feed.name}-stored-{uuid.uuid4().hex}")
     rows = SNAPSHOT_ROWS[feed.name](batch.observe(read_obs, F.count(F.lit(1)).alias("n")),
                                     source, file_date, now)
-    lake.overwrite(spec, rows.observe(stored_obs, F.count(F.lit(1)).alias("n")))
-    return FeedLoad(feed.table, "ok", int(read_obs.get["n"]), int(stored_obs.get["n"]))
+    kept, seen = lake.keep_delivered(spec, rows.select(*spec.columns), file_date, {"n": F.count(F.lit(1))})
+    return kept, int(read_obs.get["n"]), int(seen["n"])
 
 
-def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
-                 now: _dt.datetime | None = None, report_by: str | None = None) -> FeedLoad:
-    """Upsert one delivery of a fact feed into its silver table.
+def ingest_snapshot(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
+                    now: _dt.datetime | None = None) -> FeedLoad:
+    """Replace a dimension table with one delivery's snapshot."""
+    rows, read, stored = keep_snapshot(lake, raw, feed, source, file_date, now)
+    lake.overwrite(lk.SILVER_TABLES[feed.table], rows)
+    return FeedLoad(feed.table, "ok", read, stored)
+
+
+def keep_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
+               now: _dt.datetime | None = None) -> tuple[tuple[DataFrame, dict], int]:
+    """Clean one delivery of a fact feed and keep it, one row per key.
 
     Rows with a NULL key, results whose key another driver of the race keeps, and
-    the losing rows of a lap that came in several, are set aside. With ``report_by``, the delivery's first change report is stored.
+    the losing rows of a lap that came in several are set aside. Returns the rows
+    with their measures, and how many were read.
     """
     now = run_timestamp(now)
     spec = lk.SILVER_TABLES[feed.table]
@@ -183,10 +191,12 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
         reduced = _one_driver_per_result(_one_result_per_driver(good))
     else:
         reduced = reduce_by_key(good, feed.keys, feed.greatest_by, greatest=bool(feed.greatest_by))
-    staged = stage_batch(lake, spec, reduced, f"{feed.table}-batch",
-                         {"conflicts": F.count(F.when(F.col("_conflict"), 1))})
+    staged = lake.keep_delivered(spec, reduced.select(*spec.columns, "_conflict"), file_date,
+                                 {**batch_metrics(spec), "conflicts": F.count(F.when(F.col("_conflict"), 1))})
     delivery = seen.get
     if feed.reject_conflicts and staged[1]["conflicts"]:
+        nothing = lake.spark.createDataFrame([], staged[0].schema)
+        lake.keep_delivered(spec, nothing, file_date, {})
         raise BatchRejected(
             f"{feed.name} {file_date}: a key has differing rows; nothing written")
     aside = renamed.where(null_key).select(*spec.columns)
@@ -199,9 +209,20 @@ def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date:
         aside = aside.unionByName(rivals.select(*spec.columns).subtract(contested))
     if delivery["null_keys"] or staged[1]["conflicts"]:
         _quarantine(lake, feed.table, aside, file_date)
+    return staged, int(delivery["rows"])
+
+
+def ingest_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: str,
+                 now: _dt.datetime | None = None, report_by: str | None = None) -> FeedLoad:
+    """Upsert one delivery of a fact feed into its silver table.
+
+    With ``report_by``, the delivery's first change report is stored.
+    """
+    staged, read = keep_facts(lake, raw, feed, source, file_date, now)
+    spec = lk.SILVER_TABLES[feed.table]
     outcome: WriteOutcome = upsert(lake, spec, None, feed.keys, report_by=report_by, staged=staged,
                                    keep_report=lambda report: _keep_change_report(lake, report, file_date))
-    return FeedLoad(feed.table, "ok", int(delivery["rows"]), lake.read(spec).count(),
+    return FeedLoad(feed.table, "ok", read, lake.read(spec).count(),
                     report=outcome.report, partitions=staged[1]["parts"])
 
 

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from paddock import feeds as fd
 from paddock import lake as lk
-from paddock.config import (exclusively, file_states, new_work_dir, path_exists, read_text,
-                             shared_dir, write_text)
+from paddock.config import exclusively, new_work_dir, path_exists, shared_dir
 from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons
 from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
@@ -29,6 +28,8 @@ from paddock.streaming import jobs as streams
 
 # Source label stamped on every silver row, as the delivery runner passes it.
 SOURCE = "ERGAST API"
+# Lakehouses that an earlier version of the library stored in another way are left alone.
+LAYOUT = 2
 
 _LOCK = threading.Lock()
 _HISTORIES: dict[tuple[str, str], tuple[lk.Lakehouse, set[str]]] = {}
@@ -43,35 +44,26 @@ def loaded_lakehouse(spark: SparkSession, raw_dir: str) -> lk.Lakehouse:
 
     It lives at a fixed place under the shared folder, named after the raw
     location. Every call compares the raw files with those it was loaded from:
-    if none changed, it is returned as it is; new files are caught up on; and if a
-    known file changed or went, every delivery is loaded anew. A run that was
+    if none changed, it is returned as it is; new files are caught up on, also those
+    of deliveries already loaded; and if a known file changed or went, every
+    delivery is loaded anew. A run that was
     stopped part-way resumes.
     """
     where = os.path.abspath(raw_dir) if "://" not in raw_dir else raw_dir
     key = (shared_dir(spark), where)
     raw = raw_tables(spark, raw_dir)
     with _LOCK:
-        files = file_states(spark, [raw.location(feed) for feed in fd.ALL_FEEDS])
+        files = raw.files()
         lake, loaded = _HISTORIES.get(key, (None, None))
         if loaded != files or not path_exists(spark, f"{lake.root}/CURRENT"):
             digest = hashlib.sha1(where.encode("utf-8")).hexdigest()[:16]
-            lake = lk.Lakehouse(spark, f"{key[0]}/paddock/lakehouse-{digest}")
+            lake = lk.Lakehouse(spark, f"{key[0]}/paddock/lakehouse-{LAYOUT}-{digest}")
             with exclusively(spark, f"{lake.root}.loading"):
-                _follow_files(lake, files)
                 history.catch_up(lake, raw, SOURCE)
             _HISTORIES[key] = lake, files
         return lake
 
 
-def _follow_files(lake: lk.Lakehouse, files: set[str]) -> None:
-    """Note the raw files a lakehouse is loaded from; start it anew if one it knows changed."""
-    note = f"{lake.root}/RAW_FILES"
-    known = read_text(lake.spark, note)
-    if known and not set(known.split("\n")) <= files:
-        lake.reset()
-    write_text(lake.spark, note, "\n".join(sorted(files)))
-
-
 def fresh_lakehouse(spark: SparkSession, label: str) -> lk.Lakehouse:
     return lk.Lakehouse(spark, new_work_dir(spark, label))
 
@@ -180,6 +172,24 @@ def refresh_gold(spark, raw_dir):
     return _meta_of_last(spark, raw_dir, "gold_reports", GOLD_REPORT_DDL)
 
 
+def standings_restatements(spark, raw_dir):
+    """Published driver standings that each delivery but the first changed."""
+    lake = loaded_lakehouse(spark, raw_dir)
+    first = history.applied_deliveries(lake).agg(F.min("file_date")).first()[0]
+    changed = history.restatements(lake).withColumnRenamed("delivery", "file_date")
+    return changed.where(F.col("file_date") > first).select(
+        "file_date", *[c for c in changed.columns if c != "file_date"])
+
+
+def withdraw_delivery(spark, raw_dir, file_date="2021-03-28"):
+    """Silver results after every delivery was loaded and one taken back."""
+    lake = fresh_lakehouse(spark, "withdrawal")
+    history.catch_up(lake, raw_tables(spark, raw_dir), SOURCE)
+    history.withdraw_delivery(lake, file_date)
+    return lake.read(lk.SILVER_RESULTS).select("result_id", "race_id", "driver_id", "constructor_id", "position",
+                                               "position_text", "points", "file_date")
+
+
 # -- dominance reports -----------------------------------------------------
 
 def _scored(spark, raw_dir) -> DataFrame:

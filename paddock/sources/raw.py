@@ -24,7 +24,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.config import folder_names, matching_paths
+from paddock.config import file_states, folder_names, matching_paths
 from paddock.feeds import ALL_FEEDS, Feed
 
 
@@ -71,6 +71,17 @@ class RawTables:
         """One delivery of ``feed``; the filter is pushed into the scan."""
         return self.table(feed).where(F.col("file_date") == F.lit(file_date))
 
+    def files(self) -> set[str]:
+        """Every raw file, with its size and time of change."""
+        return file_states(self.spark, [self.location(feed) for feed in ALL_FEEDS])
+
+    def dates_in(self, paths: list[str]) -> set[str]:
+        """The deliveries that some of the raw files hold rows of."""
+        if not paths:
+            return set()
+        rows = self.spark.read.format(self.fmt).schema("file_date STRING").load(paths)
+        return {row[0] for row in rows.distinct().collect() if row[0] is not None}
+
     def deliveries(self) -> DataFrame:
         """Distinct ``file_date`` values present in any feed."""
         dates = [self.table(f).select("file_date") for f in ALL_FEEDS]
@@ -111,6 +122,14 @@ class RawFiles:
                                 r"/(\d{4}-\d{2}-\d{2})/", 1)
         return df.withColumn("file_date", date)
 
+    def files(self) -> set[str]:
+        """Every raw file, with its size and time of change."""
+        return file_states(self.spark, [self.root])
+
+    def dates_in(self, paths: list[str]) -> set[str]:
+        """The deliveries that some of the raw files belong to, by their folder."""
+        return {match[1] for path in paths if (match := re.search(r"/(\d{4}-\d\d-\d\d)/", path))}
+
     def deliveries(self) -> DataFrame:
         """The dates that name a delivery's folder."""
         dates = [name for name in folder_names(self.spark, self.root) if re.fullmatch(r"\d{4}-\d\d-\d\d", name)]

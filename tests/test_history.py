@@ -22,8 +22,7 @@ def snapshot(lake):
     for name, spec in {**lk.SILVER_TABLES, **lk.GOLD_TABLES}.items():
         df = lake.read(spec)
         cols = [c for c in df.columns if c not in AUDIT]
-        out[f"{spec.layer}.{name}"] = sorted(tuple(r) for r in df.select(*cols)
-                                             .fillna(-1).fillna("").collect())
+        out[f"{spec.layer}.{name}"] = sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
     return out
 
 
