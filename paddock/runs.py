@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock import feeds as fd
 from paddock import lake as lk
 from paddock.config import exclusively, new_work_dir, path_exists, shared_dir
-from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons
+from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons, strategy
 from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
 from paddock.streaming import jobs as streams
@@ -336,6 +336,20 @@ def approx_lap_time_percentiles(spark, raw_dir):
                     F.col("_q")[1].cast("int").alias("p90_ms")))
 
 
+def race_gap_trace(spark, raw_dir):
+    return strategy.race_gap_trace(_silver(spark, raw_dir, lk.SILVER_LAP_TIMES))
+
+
+def pit_stop_time_cost(spark, raw_dir):
+    return strategy.pit_stop_time_cost(
+        *_lake_tables(spark, raw_dir, lk.SILVER_LAP_TIMES, lk.SILVER_PITSTOPS, lk.SILVER_RACES))
+
+
+def undercut_success(spark, raw_dir):
+    return strategy.undercut_success(
+        *_lake_tables(spark, raw_dir, lk.SILVER_LAP_TIMES, lk.SILVER_PITSTOPS, lk.SILVER_RACES))
+
+
 # -- season and career summaries ---------------------------------------------------
 
 def _results_races(spark, raw_dir):
@@ -593,6 +607,9 @@ FASTEST_PIT_STOPS_SQL = _over_silver(laps.FASTEST_PIT_STOPS_SQL)
 QUALIFYING_GAP_TO_POLE_SQL = _over_silver(laps.QUALIFYING_GAP_TO_POLE_SQL)
 STINT_ANALYSIS_SQL = _over_silver(laps.STINT_ANALYSIS_SQL)
 CONSISTENCY_INDEX_SQL = _over_silver(laps.CONSISTENCY_INDEX_SQL)
+RACE_GAP_TRACE_SQL = _over_silver(strategy.RACE_GAP_TRACE_SQL)
+PIT_STOP_TIME_COST_SQL = _over_silver(strategy.PIT_STOP_TIME_COST_SQL)
+UNDERCUT_SUCCESS_SQL = _over_silver(strategy.UNDERCUT_SUCCESS_SQL)
 DNF_RATES_SQL = _over_silver(seasons.DNF_RATES_SQL)
 POINTS_BY_GRID_SQL = _over_silver(seasons.POINTS_BY_GRID_SQL)
 DRIVER_CAREER_SUMMARY_SQL = _over_silver(seasons.DRIVER_CAREER_SUMMARY_SQL)
