@@ -25,7 +25,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 CHROME = frozenset("""aside button dialog footer form head header iframe menu nav noscript object
     select svg template""".split())
 
-#: Words in an element's class, id or role that hint that it is not the article's text.
+#: Words in an element's class or role that hint that it is not the article's text. In an
+#: id they do so for DIV and UL only: other ids are mostly anchors made from headings.
 CHROME_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs
     comment comments cookie cookies disclaimer footer header login menu modal nav navbar navigation
     newsletter notice notices popup promo promoted related reply replies respond share sharing sidebar
@@ -34,6 +35,10 @@ CHROME_NAMES = frozenset("""ad ads advert adverts advertisement advertising bann
 #: Names of parts that may be longer than the article, and are still none of it.
 LONG_CHROME = frozenset("comments footer menu nav navigation replies".split())
 
+#: Whole class names that mark a part inside an article or main element as none of it.
+FOREIGN_NAMES = frozenset("""ad ads advert adverts advertisement advertising comments newsletter replies
+    sidebar sponsored""".split())
+
 #: Words that tell an article's own header from the page's.
 ARTICLE_NAMES = frozenset("article entry post story".split())
 
@@ -43,23 +48,29 @@ CONTENT = ("article", "main")
 #: Elements that may enclose a main text if no element is made for it.
 ENCLOSING = ("body", "center", "div", "section", "td")
 
+#: A tag's attributes, whose quoted values may hold ">".
+_ATTRIBUTES = r"""(?>(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*)"""
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)([^>]*)(?:>|\Z)", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+    rf"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|svg)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)({_ATTRIBUTES})(?:>|\Z)", re.S | re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Za-z]+")
 
 
 def _label(tag: str, attributes: str, in_content: bool) -> tuple[str, int]:
     """An element's name in paths, and whether it is no article text: 0 for no sign
     of that, 1 for a hint, 2 if it is sure."""
-    values = [v.lower() for found in _NAMES.findall(attributes or "") for v in " ".join(found).split()]
-    names = [w for value in values for w in _WORD.findall(value)]
-    label = ".".join([tag, *names])
+    named = [(kind.lower(), v.lower()) for kind, *found in _NAMES.findall(attributes or "") for v in " ".join(found).split()]
+    label = ".".join([tag, *[w for _, value in named for w in _WORD.findall(value)]])
     if tag in ("html", "body", *CONTENT):
         return label, 0
+    if in_content:
+        foreign = (tag in CHROME and tag != "header") or any(k == "class" and v in FOREIGN_NAMES for k, v in named)
+        return label, 2 if foreign and tag != "form" else int(foreign)
+    values = [v for kind, v in named if kind != "id" or tag in ("div", "ul") or v in CHROME_NAMES]
+    names = [w for value in values for w in _WORD.findall(value)]
     signs = CHROME_NAMES.intersection(names) | CHROME.intersection([tag])
-    if in_content or not ARTICLE_NAMES.isdisjoint(names):
+    if not ARTICLE_NAMES.isdisjoint(names):
         signs -= {"header"}  # an article's own header is part of it
     sure = (tag in CHROME and tag not in ("form", "header")) or not LONG_CHROME.isdisjoint(values)
     return label, 2 if signs and sure else int(bool(signs))

@@ -105,6 +105,22 @@ def test_wrappers_are_judged_by_what_they_hold(spark):
         assert main_texts(spark, start + article + end) == ["Title\nSome words of the article"]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_anchors_and_quoted_signs_are_no_chrome(spark, tag):
+    body = ("<h1>Title</h1><p>A first paragraph of some length</p><h2 id='related-work'>Related work</h2>"
+            "<p id='notice-period'>Three months <img alt='a > b' src=x> at least</p><h2 id=sharing-data>Sharing data</h2>"
+            "<p title=\"don't > do\">Only what's needed")
+    expected = ("Title\nA first paragraph of some length\nRelated work\nThree months at least\nSharing data\n"
+                "Only what's needed")
+    assert main_texts(spark, f"<{tag}>{body}</{tag}>") == [expected]
+
+
+def test_in_an_article_only_plain_names_are_foreign(spark):
+    article = ("<h1>Dinner</h1><section class='menu'><p>Soup</p></section><div class='notice-text'>Closed on Monday</div>"
+               "<div class='ad wide'>Buy</div><div class=comments><p>Nice!</p></div><aside>More</aside><p>End</p>")
+    assert main_texts(spark, f"<article>{article}</article>") == ["Dinner\nSoup\nClosed on Monday\nEnd"]
+
+
 @pytest.mark.parametrize("pages", [2, 12])
 def test_texts_of_the_template_go_by_their_place(spark, pages):
     bodies = [f"<div class=c1><h1>Title {i}</h1><p>Words of page {i}</p><p>Shared by all</p><div class=c7>Fixed</div></div>"
