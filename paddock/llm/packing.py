@@ -17,82 +17,79 @@ from paddock.llm.tokenizing import blocks, read_tokenizer, word_encoder
 Configuration = dict[int, int]
 
 
-def best_configuration(lengths: np.ndarray, values: np.ndarray, capacity: int) -> Configuration:
-    """The most valuable set of pieces that fits: an unbounded knapsack by dynamic programming."""
-    best, last = np.zeros(capacity + 1), np.zeros(capacity + 1, dtype=np.int64)
-    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right")
-    for room in range(1, capacity + 1):
-        best[room] = best[room - 1]
-        if n := fitting[room]:
-            worth = best[room - lengths[:n]] + values[:n]
-            k = int(worth.argmax())
-            if worth[k] > best[room]:
-                best[room], last[room] = worth[k], lengths[k]
-    found, room = {}, capacity
-    while room:
-        if size := int(last[room]):
-            found[size] = found.get(size, 0) + 1
-        room -= size or 1
-    return found
-
-
-def fractional_packing(lengths: np.ndarray, counts: np.ndarray, capacity: int,
-                       rounds: int) -> list[tuple[Configuration, float]]:
-    """Configurations and how often to use each: the configuration linear program
-    (cover every length's count with the fewest sequences) by multiplicative weights.
-
-    Each round prices lengths by how little of them is covered yet, and adds the
-    best configuration at these prices.
+def best_sets(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """The value of the best set of pieces for every room up to ``capacity``, and the
+    place of its last piece (-1: the room is better left empty by one token).
+
+    A knapsack by dynamic programming, in which lengths may repeat.
     """
-    covered = np.zeros(len(lengths))
-    place = {int(size): k for k, size in enumerate(lengths)}
-    found = []
-    for _ in range(rounds):
-        weights = np.exp(-4.0 * covered)
-        # A piece is worth its room, more so while its length is uncovered.
-        config = best_configuration(lengths, lengths * weights, capacity)
-        at = [place[size] for size in config]
-        used = min(counts[k] / n for k, n in zip(at, config.values()))
-        for k, n in zip(at, config.values()):
-            covered[k] += used * n / counts[k]
-        found.append((config, used))
-    scale = max(1.0, covered.max(initial=0.0))
-    return [(config, used / scale) for config, used in found]
-
-
-def plan_sequences(histogram: dict[int, int], capacity: int, rounds: int = 300) -> list[tuple[Configuration, int]]:
+    best, last = np.zeros(capacity + 1), np.full(capacity + 1, -1)
+    fitting = np.searchsorted(lengths, np.arange(capacity + 1), side="right").tolist()
+    for room in range(int(lengths[0]), capacity + 1):
+        n = fitting[room]
+        worth = best[room - lengths[:n]] + prices[:n]
+        k = int(worth.argmax())
+        best[room] = best[room - 1]
+        if worth[k] > best[room]:
+            best[room], last[room] = worth[k], k
+    return best, last
+
+
+def _filled_up(config: Configuration, sizes: np.ndarray, prices: np.ndarray, left: np.ndarray,
+               capacity: int) -> Configuration:
+    """A configuration, by place, that takes more pieces of a length than are left: what
+    there is of them, and the best that fits in the room this leaves."""
+    config = {k: min(n, int(left[k])) for k, n in config.items()}
+    while True:
+        room = capacity - sum(n * int(sizes[k]) for k, n in config.items())
+        rest = left.copy()
+        rest[list(config)] -= list(config.values())
+        able = np.flatnonzero((rest > 0) & (sizes <= room))
+        if not able.size:
+            return config
+        k = int(able[(prices[able] + best_sets(sizes[able], prices[able], room)[0][room - sizes[able]]).argmax()])
+        config[k] = config.get(k, 0) + 1
+
+
+def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[Configuration, int]]:
     """Configurations, and how many sequences use each, that hold every piece exactly once.
 
-    The linear program's solution is rounded down. What rounding leaves is
-    packed by configurations that take the longest piece left, then the longest
-    that still fits, each used as often as the pieces last. The plan's size
-    depends on the capacity, not on the number of documents.
+    Solves the configuration linear program (hold all pieces of each length in the
+    fewest sequences) by multiplicative weights, rounding as it goes. Each round
+    prices the lengths and finds, for every length, the best configuration with
+    it. Those that are worth as much as the very best are used for as many whole
+    sequences as their rarest length allows. A price is the length itself, as in
+    the program's dual when sequences are full, times a weight that falls as the
+    length is covered and is higher for long pieces, which are harder to place. The
+    weights differ by less than a token in all, so no room is given away for them.
+    Rounds end when every piece has a place. The work follows the capacity, not the
+    number of documents.
     """
-    left = np.zeros(capacity + 1, dtype=np.int64)
-    for size, n in histogram.items():
-        left[size] = n
-    plan = []
-
-    def use(config: Configuration, most: float) -> None:
-        times = int(min(most, *(left[size] // n for size, n in config.items())))
-        if times:
-            plan.append((config, times))
-            for size, n in config.items():
-                left[size] -= times * n
-
-    lengths = np.flatnonzero(left)
-    if len(lengths):
-        for config, used in fractional_packing(lengths, left[lengths], capacity, rounds):
-            use(config, used)
-    while len(lengths := np.flatnonzero(left)):
-        config, room = {}, capacity
-        while n := int(np.searchsorted(lengths, room, side="right")):
-            size = int(lengths[n - 1])
-            fits = min(room // size, int(left[size]))
-            config[size] = fits
-            room -= fits * size
-            lengths = lengths[: n - 1]
-        use(config, np.inf)
+    lengths = np.array(sorted(histogram), dtype=np.int64)
+    counts = np.array([histogram[size] for size in lengths.tolist()], dtype=np.int64)
+    left, plan = counts.copy(), []
+    while (open_ := np.flatnonzero(left)).size:
+        sizes = lengths[open_]
+        covered = 1 - left[open_] / counts[open_]
+        prices = sizes * np.exp((sizes / capacity - covered) / (2 * capacity))
+        best, last = best_sets(sizes, prices, capacity)
+        worth = prices + best[capacity - sizes]
+        used = False
+        for k in np.flatnonzero(worth >= worth.max() - 1)[::-1].tolist():
+            config, room = {k: 1}, capacity - int(sizes[k])
+            while room:
+                k = int(last[room])
+                if k >= 0:
+                    config[k] = config.get(k, 0) + 1
+                room -= int(sizes[k]) if k >= 0 else 1
+            times = min(int(left[open_[k]]) // n for k, n in config.items())
+            if not times and not used:
+                config, times = _filled_up(config, sizes, prices, left[open_], capacity), 1
+            if times:
+                used = True
+                plan.append(({int(sizes[k]): n for k, n in config.items()}, times))
+                for k, n in config.items():
+                    left[open_[k]] -= times * n
     return plan
 
 

@@ -65,6 +65,16 @@ def test_packing_places_every_token_once(odd_documents):
         assert sequence.length.sum() <= 100
 
 
+@pytest.mark.parametrize("histogram", [{}, {7: 1}, {10: 3}, {6: 5, 5: 1}, {1: 25, 4: 3, 9: 2}, {3: 1, 4: 1, 5: 100}])
+def test_plans_of_few_lengths_hold_everything(histogram):
+    used = {}
+    for config, times in plan_sequences(histogram, capacity=10):
+        assert times > 0 and sum(size * n for size, n in config.items()) <= 10
+        for size, n in config.items():
+            used[size] = used.get(size, 0) + n * times
+    assert used == histogram
+
+
 def test_plan_holds_each_piece_once_in_few_sequences():
     rng = np.random.default_rng(1)
     lengths, counts = np.unique(rng.integers(1, 200, 5000), return_counts=True)
