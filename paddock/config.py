@@ -7,7 +7,7 @@ import tempfile
 import threading
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -120,13 +120,21 @@ LEASE_SECONDS = 120
 ABANDONED = "abandoned"
 
 
+class LockLost(Exception):
+    """Another process took the lock over, because its holder had stalled for too long."""
+
+
 @contextmanager
-def exclusively(spark: SparkSession, lock: str, lease: float = LEASE_SECONDS) -> Iterator[None]:
+def exclusively(spark: SparkSession, lock: str, lease: float = LEASE_SECONDS) -> Iterator[Callable[[], None]]:
     """Run the block while no other process holds ``lock``.
 
     The holder keeps changing the text of a marker file. Who waits and sees no
     change for ``lease`` seconds declares that marker abandoned and takes the next
     number, so a killed holder delays the others once and for that long only.
+
+    The block gets a function to call before each of its lasting steps: it raises
+    :class:`LockLost` if the lock was taken over in the meantime. Such a marker stays
+    abandoned, so that no third process takes it for free.
     """
     number, seen, since = 0, None, time.monotonic()
     while not create_marker(spark, f"{lock}-{number}"):
@@ -141,18 +149,26 @@ def exclusively(spark: SparkSession, lock: str, lease: float = LEASE_SECONDS) ->
         number, seen, since = number + 1, None, time.monotonic()
     marker, released = f"{lock}-{number}", threading.Event()
 
+    def lost() -> bool:
+        return read_text(spark, marker) in (ABANDONED, None)
+
     def renew() -> None:
-        while not released.wait(lease / 6):
+        while not released.wait(lease / 6) and not lost():
             write_text(spark, marker, uuid.uuid4().hex)
 
+    def check() -> None:
+        if lost():
+            raise LockLost(marker)
+
     renewal = threading.Thread(target=renew, daemon=True)
     renewal.start()
     try:
-        yield
+        yield check
     finally:
         released.set()
         renewal.join()
-        remove_marker(spark, marker)
+        if not lost():
+            remove_marker(spark, marker)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

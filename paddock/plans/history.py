@@ -14,6 +14,7 @@ known file changed or went, everything is loaded anew.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +84,12 @@ def _record(lake: lk.Lakehouse, raw, file_date: str) -> None:
 
 
 def catch_up(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime | None = None,
-             stop_after: int | None = None) -> DataFrame:
+             stop_after: int | None = None, before_step: Callable[[], None] = lambda: None) -> DataFrame:
     """Apply every unapplied delivery in date order, then refresh gold after each.
 
     ``stop_after`` stops after that many deliveries (a planned pause); the
-    next call resumes from the first unapplied one. A call with nothing left
+    next call resumes from the first unapplied one. ``before_step`` is called before
+    each load, refresh and record, and may raise to stop the run there. A call with nothing left
     to apply changes nothing. If a feed fails for a reason that may pass, the
     delivery is not recorded and :class:`DeliveryUnfinished` is raised, so the
     next call loads it again. Files that came late for a delivery already applied
@@ -103,12 +105,15 @@ def catch_up(lake: lk.Lakehouse, raw, source: str, now: _dt.datetime | None = No
             continue
         if stop_after is not None and applied >= stop_after:
             break
+        before_step()
         loads = load_delivery(lake, raw, source, file_date, now)
         unfinished = [f"{load.table_name}: {load.error}" for load in loads if not load.final]
         if unfinished:
             raise DeliveryUnfinished(f"delivery {file_date}: " + "; ".join(unfinished))
         results = next(load for load in loads if load.table_name == "results")
+        before_step()
         refresh_gold(lake, file_date, now, results.partitions)
+        before_step()
         _record(lake, raw, file_date)
         applied += 1
     return applied_deliveries(lake)

@@ -14,17 +14,22 @@ from paddock.functions import points_as_double
 from paddock.operators.sequence import number_within, trailing_aggregate
 from paddock.plans.laps import first_result_per_driver
 
-FEATURES = ("grid_slot", "pit_lane_start", "quali_position", "quali_missing",
+FEATURES = ("grid_slot", "pit_lane_start", "quali_position", "quali_missing", "places_share",
             "form_points", "form_top10", "form_races", "team_form_points")
 #: The fit converges within some 20 iterations; reaching this many is an error.
 MAX_ITERATIONS = 200
 
 
 def top10_features(results: DataFrame, races: DataFrame, qualifying: DataFrame) -> DataFrame:
-    """One row per result (lowest result_id per race and driver) with label and features."""
-    r = first_result_per_driver(results.where(F.col("driver_id").isNotNull()),
-                                ["result_id", "grid", "position", "points", "constructor_id"])
-    r = r.join(races.select("race_id", "race_year"), "race_id")
+    """One row per result (lowest result_id per race and driver) with label and features.
+
+    Results without a driver count too, one per race. A race with several rows has
+    the smallest of their years.
+    """
+    r = first_result_per_driver(results, ["result_id", "grid", "position", "points", "constructor_id"])
+    starters = r.groupBy("race_id").agg(F.count(F.lit(1)).alias("_starters"))
+    years = races.groupBy("race_id").agg(F.min("race_year").alias("race_year"))
+    r = r.join(years, "race_id").join(starters, "race_id")
     quali = (qualifying.where(F.col("driver_id").isNotNull() & F.col("race_id").isNotNull())
              .groupBy("race_id", "driver_id").agg(F.min("position").alias("_qpos")))
     r = r.join(quali, ["race_id", "driver_id"], "left")
@@ -55,6 +60,7 @@ def top10_features(results: DataFrame, races: DataFrame, qualifying: DataFrame)
         F.when(grid == 0, 1.0).otherwise(0.0).alias("pit_lane_start"),
         F.coalesce(F.col("_qpos").cast("double"), F.lit(30.0)).alias("quali_position"),
         F.when(F.col("_qpos").isNull(), 1.0).otherwise(0.0).alias("quali_missing"),
+        F.least(F.lit(10) / F.col("_starters"), F.lit(1.0)).alias("places_share"),
         "form_points", "form_top10", "form_races", "team_form_points")
 
 

@@ -58,8 +58,8 @@ def loaded_lakehouse(spark: SparkSession, raw_dir: str) -> lk.Lakehouse:
         if loaded != files or not path_exists(spark, f"{lake.root}/CURRENT"):
             digest = hashlib.sha1(where.encode("utf-8")).hexdigest()[:16]
             lake = lk.Lakehouse(spark, f"{key[0]}/paddock/lakehouse-{LAYOUT}-{digest}")
-            with exclusively(spark, f"{lake.root}.loading"):
-                history.catch_up(lake, raw, SOURCE)
+            with exclusively(spark, f"{lake.root}.loading") as check_lock:
+                history.catch_up(lake, raw, SOURCE, before_step=check_lock)
             _HISTORIES[key] = lake, files
         return lake
 

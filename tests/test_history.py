@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from paddock import lake as lk
 from paddock import runs
-from paddock.config import create_marker, exclusively
+from paddock.config import ABANDONED, LockLost, create_marker, exclusively, read_text, write_text
 from paddock.lake import Lakehouse
 from paddock.plans import history, ingest
 from paddock.sources.raw import RawTables
@@ -98,6 +98,17 @@ def test_a_killed_holder_delays_the_next_one_only_once(spark, tmp_path):
         assert time.monotonic() - start < 30
 
 
+def test_a_holder_that_wakes_up_late_does_not_free_the_lock(spark, tmp_path):
+    lock = str(tmp_path / "lock")
+    with exclusively(spark, lock, lease=0.6) as check:
+        check()
+        write_text(spark, f"{lock}-0", ABANDONED)  # what one does who waited for too long
+        time.sleep(0.5)  # the stalled holder's next renewal comes by
+        with pytest.raises(LockLost):
+            check()
+    assert read_text(spark, f"{lock}-0") == ABANDONED
+
+
 def test_reports_follow_raw_files_that_change_in_a_session(spark, tmp_path):
     root, first = str(tmp_path / "raw"), [result(1, 1, 1, 1, 1, 25.0)]
     tables = {"circuits": [circuit(1)], "races": [race(1, 2020, 1, 1)]}

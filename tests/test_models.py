@@ -1,12 +1,12 @@
 """Held-out quality of the top-ten classifier and the lap forecast.
 
-The tables give the classifier's allowed inputs (grid, qualifying position,
-earlier results) little signal: single-feature AUC on the held-out seasons
-is 0.52-0.58, so the test checks leakage, coverage and calibration.
+The grid alone ranks the held-out results of the given tables little better than
+chance (AUC 0.54 to 0.58); how many start in the race says more.
 """
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from paddock import feeds as fd
@@ -45,7 +45,6 @@ def test_classifier_ranks_top_ten_finishes_on_held_out_seasons(spark, data_dir):
     # Only the held-out seasons are scored, and every result of them is.
     assert {r["race_year"] for r in rows} <= {2019, 2020}
     held_out = (results.join(races.where(F.col("race_year").isin(2019, 2020)), "race_id")
-                .where(F.col("driver_id").isNotNull())
                 .select("race_id", "driver_id").distinct().count())
     assert len(rows) == held_out
     # Calibrated: the mean predicted chance is close to the observed rate.
@@ -54,9 +53,9 @@ def test_classifier_ranks_top_ten_finishes_on_held_out_seasons(spark, data_dir):
     assert abs(mean_p - sum(labels) / len(labels)) < 0.1
 
 
-def test_classifier_does_at_least_as_well_as_the_grid_alone(spark, data_dir, tmp_path):
-    # The largest tables: on a few hundred held-out results, chance would decide.
-    raw = RawTables(spark, os.path.join(data_dir, "sf0.1"))
+@pytest.mark.parametrize("tables, least", [("sf0.01", 0.0), ("sf0.1", 0.6)])
+def test_classifier_does_better_than_the_grid_alone(spark, data_dir, tmp_path, tables, least):
+    raw = RawTables(spark, os.path.join(data_dir, tables))
     rows = fact_rows(fd.RESULTS, raw.table(fd.RESULTS).withColumn("delivery", F.col("file_date")), "feed",
                      F.col("delivery"), None).where("result_id IS NOT NULL AND race_id IS NOT NULL")
     results = settled_results(rows.drop("delivery"))
@@ -66,7 +65,7 @@ def test_classifier_does_at_least_as_well_as_the_grid_alone(spark, data_dir, tmp
     scored = top10_finish_classifier(results, races, qualifying, str(tmp_path / "model"))
     held_out = [(r["probability"], -(r["grid"] or 30), r["position"] is not None and r["position"] <= 10)
                 for r in scored.join(results, ["result_id", "race_id"]).collect()]
-    assert auc([(p, y) for p, _, y in held_out]) >= auc([(g, y) for _, g, y in held_out]) > 0.5
+    assert auc([(p, y) for p, _, y in held_out]) >= max(least, auc([(g, y) for _, g, y in held_out]))
 
 
 def test_team_form_leaves_out_the_race_itself(spark, tmp_path):
