@@ -172,6 +172,7 @@ def _settle_gold(lake: lk.Lakehouse, kept: list[str], changed: str, now) -> None
         built = [none]
         scored = [lake.spark.createDataFrame([], lk.GOLD_CALCULATED_RACE_RESULTS.schema).withColumn("delivery", F.lit(""))]
     versions = lake.stage(reduce(DataFrame.unionByName, built), "race-results-versions")
+    gold.note_season_partitions(lake, versions)
     columns = lk.GOLD_RACE_RESULTS.columns
     newest = F.max_by(F.struct(*columns), "delivery").alias("_last")
     lake.settle_partitions(lk.GOLD_RACE_RESULTS, versions.groupBy("race_id", "driver_name").agg(newest).select("_last.*"),

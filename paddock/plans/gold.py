@@ -155,7 +155,18 @@ def refresh_race_results(lake: lk.Lakehouse, file_date: str, now=None, partition
     rows = race_results_rows(results, lake.read(lk.SILVER_RACES), lake.read(lk.SILVER_CIRCUITS),
                              lake.read(lk.SILVER_DRIVERS), lake.read(lk.SILVER_CONSTRUCTORS), now)
     return _upsert_flagged(lake, lk.GOLD_RACE_RESULTS, rows, ["race_id", "driver_name"],
-                           file_date, not_null=["race_id", "driver_name"])
+                           file_date, not_null=["race_id", "driver_name"],
+                           before_write=lambda good: note_season_partitions(lake, good))
+
+
+SEASON_PARTITIONS = "season_partitions"
+
+
+def note_season_partitions(lake: lk.Lakehouse, race_results: DataFrame) -> None:
+    """Add to the lookup from seasons to the partitions of race results that may hold them."""
+    spec = lk.GOLD_RACE_RESULTS
+    pairs = race_results.select("race_year", spec.partition_expr().alias("part")).distinct()
+    lake.write_meta(SEASON_PARTITIONS, pairs.coalesce(1), mode="append")
 
 
 def _upsert_flagged(lake: lk.Lakehouse, spec: lk.TableSpec, rows: DataFrame, keys,
@@ -181,12 +192,14 @@ def touched_seasons(lake: lk.Lakehouse, file_date: str, partitions: list | None
 
 
 def _season_rows(lake: lk.Lakehouse, seasons: list) -> DataFrame:
-    rr = lake.read(lk.GOLD_RACE_RESULTS)
+    """Race results of some seasons, read from the partitions that may hold them."""
     non_null = [s for s in seasons if s is not None]
     cond = F.col("race_year").isin(non_null) if non_null else F.lit(False)
     if len(non_null) != len(seasons):
         cond = cond | F.col("race_year").isNull()
-    return rr.where(cond)
+    lookup = lake.read_meta(SEASON_PARTITIONS, lake.spark.createDataFrame([], "race_year INT, part BIGINT").schema)
+    parts = [row[0] for row in lookup.where(cond).select("part").distinct().collect()]
+    return lake.read_partitions(lk.GOLD_RACE_RESULTS, parts).select(*lk.GOLD_RACE_RESULTS.columns).where(cond)
 
 
 def refresh_driver_standings(lake: lk.Lakehouse, file_date: str, seasons: list | None = None):

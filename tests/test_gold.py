@@ -67,3 +67,14 @@ def test_correction_recomputes_the_whole_season_only(spark, lake, tmp_path, cloc
     # A disqualified result keeps its earlier scored row, updated only in outcome columns.
     scored = lake.read(lk.GOLD_CALCULATED_RACE_RESULTS).where("race_id = 1 and driver_id = 1")
     assert scored.count() == 1
+
+
+def test_standings_read_only_the_partitions_of_their_seasons(spark, lake, tmp_path, clock, capsys):
+    far = 5 * lk.RACE_BUCKET_WIDTH
+    load(spark, tmp_path, lake, clock, [D1], **{**DIMS, "races": [race(1, 2019, 1, 1), race(far, 2020, 1, 1)]},
+         results=[result(1, 1, 1, 10, 1, 25.0), result(2, far, 2, 10, 1, 20.0)])
+    rows = gold._season_rows(lake, [2020])
+    rows.explain("formatted")
+    pruned = capsys.readouterr().out.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert "race_bucket" in pruned and "= 5)" in pruned
+    assert rows_of(rows, "race_id") == [(far,)]
