@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock import feeds as fd
 from paddock import lake as lk
 from paddock.config import exclusively, new_work_dir, path_exists, shared_dir
-from paddock.plans import history, ingest, laps, models, quality, ratings, reports, seasons, strategy
+from paddock.plans import history, ingest, laps, models, quality, ratings, repair, reports, seasons, strategy
 from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
 from paddock.streaming import jobs as streams
@@ -190,6 +190,13 @@ def withdraw_delivery(spark, raw_dir, file_date="2021-03-28"):
                                                "position_text", "points", "file_date")
 
 
+def repair_gold(spark, raw_dir):
+    """Published race results that were out of date with the last snapshots."""
+    lake = fresh_lakehouse(spark, "repair")
+    history.catch_up(lake, raw_tables(spark, raw_dir), SOURCE)
+    return repair.repair_gold(lake)
+
+
 # -- dominance reports -----------------------------------------------------
 
 def _scored(spark, raw_dir) -> DataFrame:

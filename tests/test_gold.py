@@ -78,3 +78,20 @@ def test_standings_read_only_the_partitions_of_their_seasons(spark, lake, tmp_pa
     pruned = capsys.readouterr().out.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert "race_bucket" in pruned and "= 5)" in pruned
     assert rows_of(rows, "race_id") == [(far,)]
+
+
+def test_repair_brings_gold_up_to_date_and_reports_it(spark, lake, tmp_path, clock):
+    from paddock.plans.repair import repair_gold
+    dims = {k: v + [r[:-1] + (D2,) for r in v] for k, v in DIMS.items()}
+    dims["drivers"] = [*DIMS["drivers"], driver(1, "Ana", "Silva", number=7, fd_=D2), driver(2, "Bo", "Berg", fd_=D2)]
+    results = [result(1, 1, 1, 10, 1, 25.0), result(2, 1, 2, 11, 10, 1.0), result(3, 1, 3, 11, 3, 15.0),
+               result(2, 1, 2, 11, 12, 0.0, fd_=D2)]
+    load(spark, tmp_path, lake, clock, [D1, D2], results=results, **dims)
+    names = ("race_id", "driver_name", "change", "changed_columns")
+    # Bo was published under two names; Cy left the last snapshot.
+    assert rows_of(repair_gold(lake, clock), *names) == [
+        (1, "Ana Silva", "changed", "driver_number"), (1, "Bo Lind", "removed", None), (1, "Cy Moss", "removed", None)]
+    assert rows_of(lake.read(lk.GOLD_DRIVER_STANDINGS), "driver_name", "total_points") == [
+        ("Ana Silva", 25.0), ("Bo Berg", 0.0)]
+    assert rows_of(lake.read(lk.GOLD_CALCULATED_RACE_RESULTS), "driver_id", "position") == [(1, 1)]
+    assert repair_gold(lake, clock).count() == 0
