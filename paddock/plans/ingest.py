@@ -6,6 +6,7 @@ qualifying) are increments upserted by their match key: rows with a NULL key
 are set aside in a quarantine table and exact repeats collapse. A pit stop or
 qualifying key with differing rows fails the batch before anything is written;
 of a lap's differing rows the greatest stays and the others are set aside.
+What text files hold that can't be read as declared is stored beside the tables.
 
 The cleaning steps are pure DataFrame functions (``*_rows``); the ``ingest_*``
 functions add the reads and writes around them.
@@ -17,9 +18,11 @@ import datetime as _dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paddock import feeds as fd
 from paddock import lake as lk
@@ -27,7 +30,7 @@ from paddock.config import run_timestamp
 from paddock.functions import combine_date_time, full_name
 from paddock.operators.batches import BatchRejected, null_key_condition, reduce_by_key
 from paddock.operators.tables import WriteOutcome, batch_metrics, upsert
-from paddock.sources.raw import MissingDelivery
+from paddock.sources.raw import MissingDelivery, RawFiles
 
 @dataclass
 class FeedLoad:
@@ -136,6 +139,29 @@ def _quarantine(lake: lk.Lakehouse, table: str, rows: DataFrame, file_date: str)
     lake.write_meta(f"quarantine/{table}", out, partition_col="delivery")
 
 
+DAMAGE_DDL = "column_name STRING, bad_value STRING, line STRING"
+
+
+def _keep_damaged(lake: lk.Lakehouse, raw, feed: fd.Feed, file_date: str) -> None:
+    """Store the lines and values of a text delivery that can't be read as declared."""
+    if isinstance(raw, RawFiles) and raw.has(feed, file_date):
+        lake.write_meta(f"damaged/{feed.name}", raw.damaged(feed, file_date).withColumn("delivery", F.lit(file_date)),
+                        partition_col="delivery")
+
+
+def damaged_lines(lake: lk.Lakehouse) -> DataFrame:
+    """Every line or value that loads could not read as declared, with its delivery and feed.
+
+    An unreadable line, which loaded nothing, has neither ``column_name`` nor
+    ``bad_value``. An unfit value was loaded as NULL.
+    """
+    schema = T._parse_datatype_string(DAMAGE_DDL + ", delivery STRING")
+    return reduce(DataFrame.unionByName, [
+        lake.read_meta(f"damaged/{feed.name}", schema).select(
+            F.col("delivery").alias("file_date"), F.lit(feed.name).alias("table_name"), "column_name", "bad_value", "line")
+        for feed in fd.ALL_FEEDS])
+
+
 def _keep_change_report(lake: lk.Lakehouse, report: DataFrame, file_date: str) -> None:
     """Store a delivery's change report unless it has one: a replay after a stop
     would count the rows that the first attempt inserted as updates."""
@@ -151,6 +177,7 @@ def keep_snapshot(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date
     now = run_timestamp(now)
     spec = lk.SILVER_TABLES[feed.table]
     batch = raw.batch(feed, file_date)
+    _keep_damaged(lake, raw, feed, file_date)
     if batch.isEmpty():
         raise MissingDelivery(f"{feed.name} has no delivery {file_date}")
     read_obs = Observation(f"{feed.name}-read-{uuid.uuid4().hex}")
@@ -179,6 +206,7 @@ def keep_facts(lake: lk.Lakehouse, raw, feed: fd.Feed, source: str, file_date: s
     now = run_timestamp(now)
     spec = lk.SILVER_TABLES[feed.table]
     batch = raw.batch(feed, file_date)
+    _keep_damaged(lake, raw, feed, file_date)
     renamed = fact_rows(feed, batch, source, file_date, now)
     null_key = null_key_condition(feed.quarantine_keys)
     # Rows read and NULL-key rows are measured by the job that stages the

@@ -251,12 +251,13 @@ def quarantine_report(lake) -> DataFrame:
 
     ``null key`` and ``colliding key`` rows come from the quarantine tables;
     a ``rejected batch`` is a fact delivery that failed its key check, with
-    the raw rows it held.
+    the raw rows it held. Of text deliveries, each ``unreadable line`` and each
+    ``unfit value``, loaded as NULL, counts too.
     """
     from paddock import feeds as fd
     from paddock import lake as lk
     from paddock.operators.batches import null_key_condition
-    from paddock.plans.ingest import BATCH_REPORT_DDL
+    from paddock.plans.ingest import BATCH_REPORT_DDL, damaged_lines
 
     spark = lake.spark
     parts = []
@@ -272,4 +273,8 @@ def quarantine_report(lake) -> DataFrame:
     failed = (lake.read_meta("batch_reports", batch_schema).where(F.col("status") == "failed")
               .select("table_name", "delivery", F.lit("rejected batch").alias("reason"),
                       F.col("rows_read").alias("rows")))
-    return reduce(DataFrame.unionByName, parts + [failed])
+    reason = F.when(F.col("column_name").isNull(), "unreadable line").otherwise("unfit value")
+    stored = F.element_at(F.create_map(*[F.lit(n) for feed in fd.ALL_FEEDS for n in (feed.name, feed.table)]), F.col("table_name"))
+    damaged = (damaged_lines(lake).groupBy(stored.alias("table_name"), F.col("file_date").alias("delivery"), reason.alias("reason"))
+               .agg(F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, parts + [failed, damaged])

@@ -14,6 +14,10 @@ Text keeps its values. In CSV a field with nothing in it is NULL and ``""`` is
 empty text; quoted fields may hold separators, line breaks and, doubled, quotes;
 ``\\N`` and outer spaces stay as they are. In JSON a field that is null or left
 out is NULL.
+
+Damaged text loses no more than it must. A line that is not CSV with the declared
+number of fields, or not JSON, gives no row; a value that does not fit its column's
+type is NULL and the rest of its row stays. :meth:`RawFiles.damaged` lists both.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from __future__ import annotations
 import re
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.config import file_states, folder_names, matching_paths
@@ -32,6 +36,12 @@ class MissingDelivery(Exception):
     """Raised when a delivery that a job was asked to load does not exist."""
 
 
+#: Column that holds a row's text if some of it could not be read as declared.
+DAMAGED = "_damaged"
+#: How deliveries write that a number or date is not known.
+NO_VALUE = "\\N"
+
+
 def text_options(feed: Feed) -> dict[str, str]:
     """How Spark's reader must take a feed's text files.
 
@@ -99,7 +109,32 @@ class RawFiles:
         return f"{self.root}/{file_date}/{feed.file_pattern}"
 
     def _read(self, feed: Feed, path: str) -> DataFrame:
-        return self.spark.read.schema(feed.raw_schema).options(**text_options(feed)).format(feed.file_format).load(path)
+        """The declared columns, ``DAMAGED`` and the ``_path`` of the file, unreadable lines included."""
+        schema, path_column = feed.raw_schema.add(DAMAGED, "string"), F.col("_metadata.file_path").alias("_path")
+        if feed.file_format == "csv":
+            rows = (self.spark.read.schema(schema).options(**text_options(feed), columnNameOfCorruptRecord=DAMAGED)
+                    .csv(path).select("*", path_column))
+            # Spark refuses to read the damaged text alone, as a plain count would.
+            first = F.col(schema.names[0])
+            return rows.where(first.isNull() | first.isNotNull())
+        # Objects are parsed one by one, also those of a list, so that damage stays with its own.
+        text = self.spark.read.text(path, wholetext=feed.multiline).select("value", path_column)
+        listed = F.when(F.col("value").rlike(r"^\s*\["), F.from_json("value", "array<string>"))
+        objects = (text.where(F.col("value").rlike(r"\S"))
+                   .select("_path", F.explode(F.coalesce(listed, F.array("value"))).alias("value")))
+        parsed = F.from_json("value", schema, {"columnNameOfCorruptRecord": DAMAGED})
+        return objects.select("_path", F.inline(F.array(parsed)))
+
+    def _texts(self, feed: Feed) -> Column:
+        """A damaged row's fields as text; their own ``DAMAGED`` is set if the line is unreadable."""
+        schema = ", ".join(f"`{name}` STRING" for name in [*feed.raw_schema.names, DAMAGED])
+        options = {"columnNameOfCorruptRecord": DAMAGED}
+        if feed.file_format == "csv":
+            return F.from_csv(DAMAGED, schema, {**text_options(feed), "header": "false", **options})
+        return F.from_json(DAMAGED, schema, options)
+
+    def _readable(self, feed: Feed, path: str) -> DataFrame:
+        return self._read(feed, path).where(F.col(DAMAGED).isNull() | self._texts(feed)[DAMAGED].isNull()).drop(DAMAGED)
 
     def has(self, feed: Feed, file_date: str) -> bool:
         """Whether the delivery holds any file of ``feed``."""
@@ -108,19 +143,35 @@ class RawFiles:
     def batch(self, feed: Feed, file_date: str) -> DataFrame:
         """One delivery of ``feed``. A path that matches nothing is an error."""
         try:
-            df = self._read(feed, self.location(feed, file_date))
+            df = self._readable(feed, self.location(feed, file_date))
         except Exception as exc:
             if _path_missing(exc):
                 raise MissingDelivery(f"{feed.name} has no delivery {file_date}") from exc
             raise
-        return df.withColumn("file_date", F.lit(file_date))
+        return df.select(*feed.raw_schema.names, F.lit(file_date).alias("file_date"))
+
+    def damaged(self, feed: Feed, file_date: str) -> DataFrame:
+        """What of a delivery can't be read as declared: ``column_name``, ``bad_value``, ``line``.
+
+        One row per value that does not fit its column, and one, without a column,
+        per unreadable line. ``line`` is the text as delivered: a CSV record, a JSON
+        object, or the whole document if that is broken. ``\\N`` in a column of numbers
+        or dates says that there is no value, and is not listed.
+        """
+        texts, names = F.col("_texts"), feed.raw_schema.names
+        unfit = [F.when(F.col(name).isNull() & (texts[name] != NO_VALUE),
+                        F.struct(F.lit(name).alias("column_name"), texts[name].alias("bad_value"))) for name in names]
+        whole_line = F.array(F.struct(F.lit(None).cast("string").alias("column_name"),
+                                      F.lit(None).cast("string").alias("bad_value")))
+        found = F.when(texts[DAMAGED].isNotNull(), whole_line).otherwise(F.array_compact(F.array(*unfit)))
+        return (self._read(feed, self.location(feed, file_date)).where(F.col(DAMAGED).isNotNull())
+                .withColumn("_texts", self._texts(feed))
+                .select(F.inline(found), F.col(DAMAGED).alias("line")))
 
     def table(self, feed: Feed) -> DataFrame:
         """Every delivery of ``feed``; ``file_date`` comes from the folder name."""
-        df = self._read(feed, self.location(feed))
-        date = F.regexp_extract(F.col("_metadata.file_path"),
-                                r"/(\d{4}-\d{2}-\d{2})/", 1)
-        return df.withColumn("file_date", date)
+        date = F.regexp_extract("_path", r"/(\d{4}-\d{2}-\d{2})/", 1)
+        return self._readable(feed, self.location(feed)).select(*feed.raw_schema.names, date.alias("file_date"))
 
     def files(self) -> set[str]:
         """Every raw file, with its size and time of change."""

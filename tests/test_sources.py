@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from conftest import rows_of
 from paddock import feeds as fd
 from paddock import lake as lk
-from paddock.plans import ingest
+from paddock.plans import ingest, quality
 from paddock.sources import catalog
 from paddock.sources.raw import MissingDelivery, RawFiles
 
@@ -126,6 +126,39 @@ def test_profile_tells_values_apart_exactly(spark):
         ("one", "d", 5, 4, 2), ("one", "name", 5, 4, 3), ("one", "t", 5, 4, 4)]
 
 
+def test_damaged_text_is_listed_and_the_rest_loads(spark, lake, tmp_path, clock):
+    make_delivery(tmp_path / "raw")
+    day = tmp_path / "raw" / DAY
+    cut = '{"resultId":2,"raceId":10'
+    with (day / "results.json").open("a") as out:
+        out.write(cut + "\n\n")
+    unfit = '10,7,5,1,"a ""b""\nc",9x'
+    write(day / "lap_times" / "lap_times_split_3.csv", f"{unfit}\n10,7,6\n10,7,7,1,t,5,6\n10,7,8,x,t,y\n")
+    write(day / "races.csv", "raceId,year,round,circuitId,name,date,time,url\n12,2020,3,1,GP,2021-02-30,13:10:00,u\n")
+    write(day / "pit_stops.json", '[{"raceId":10,"driverId":7,"stop":1,"lap":"two"},\n {"raceId":10,"driverId":8,"stop":1}]')
+    write(day / "qualifying" / "qualifying_split_2.json", '[{"qualifyId":4},\n {"qualifyId":')
+    files = RawFiles(spark, str(tmp_path / "raw"))
+    assert files.batch(fd.LAP_TIMES, DAY).count() == 6 and files.table(fd.RESULTS).count() == 1
+    assert {r.status for r in ingest.ingest_batch(lake, files, "feed", DAY, clock).collect()} == {"ok"}
+    assert rows_of(ingest.damaged_lines(lake), "table_name", "column_name", "bad_value", "line") == [
+        ("lap_times", None, None, "10,7,6"), ("lap_times", None, None, "10,7,7,1,t,5,6"),
+        ("lap_times", "milliseconds", "9x", unfit), ("lap_times", "milliseconds", "y", "10,7,8,x,t,y"),
+        ("lap_times", "position", "x", "10,7,8,x,t,y"),
+        ("pit_stops", "lap", "two", '{"raceId":10,"driverId":7,"stop":1,"lap":"two"}'),
+        ("qualifying", None, None, '[{"qualifyId":4},\n {"qualifyId":'),
+        ("races", "date", "2021-02-30", "12,2020,3,1,GP,2021-02-30,13:10:00,u"),
+        ("results", None, None, cut), ("results", "fastestLapSpeed", "2.5", (day / "results.json").read_text().split("\n")[0])]
+    assert rows_of(lake.read(lk.SILVER_LAP_TIMES).where("lap > 4"), "lap", "position", "time", "milliseconds") == [
+        (5, 1, 'a "b"\nc', None), (8, None, "t", None)]
+    assert lake.read(lk.SILVER_PITSTOPS).count() == 2 and lake.read(lk.SILVER_QUALIFYING).count() == 1
+    assert rows_of(lake.read(lk.SILVER_RACES), "race_id", "race_timestamp") == [(12, None)]
+    reasons = quality.quarantine_report(lake).where("reason IN ('unreadable line', 'unfit value')")
+    assert rows_of(reasons, "table_name", "reason", "rows") == [
+        ("lap_times", "unfit value", 3), ("lap_times", "unreadable line", 2), ("pitstops", "unfit value", 1),
+        ("qualifying", "unreadable line", 1), ("races", "unfit value", 1), ("results", "unfit value", 1),
+        ("results", "unreadable line", 1)]
+
+
 def test_missing_delivery_is_an_error(spark, tmp_path):
     make_delivery(tmp_path)
     with pytest.raises(MissingDelivery):
