@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from paddock import feeds as fd
 from paddock import lake as lk
 from paddock.config import exclusively, new_work_dir, path_exists, shared_dir
-from paddock.plans import history, ingest, laps, models, quality, ratings, repair, reports, seasons, strategy
+from paddock.plans import estimates, history, ingest, laps, models, quality, ratings, repair, reports, seasons, strategy
 from paddock.sources import catalog
 from paddock.sources.raw import RawTables, delivery_dates
 from paddock.streaming import jobs as streams
@@ -490,6 +490,16 @@ def top10_finish_classifier(spark, raw_dir):
         model_dir=new_work_dir(spark, "top10-model"))
 
 
+def driver_or_car(spark, raw_dir):
+    """Driver and car shares of the qualifying pace over all seasons."""
+    return estimates.driver_or_car(*_lake_tables(spark, raw_dir, lk.SILVER_QUALIFYING, lk.SILVER_RACES))
+
+
+def title_odds(spark, raw_dir, season=2021):
+    """Chances of the title in the running season."""
+    return estimates.title_odds(*_results_races(spark, raw_dir), season)
+
+
 # -- alternative results loads ---------------------------------------------------------
 
 _PARTITION_LOAD_COLUMNS = ("result_id", "race_id", "driver_id", "points", "position", "file_date")
