@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +11,12 @@ from pyspark.sql import functions as F
 from paddock.llm.staging import read_table, staged
 
 
+#: A text with more documents than this is joined apart, so it is not gathered in one task.
+HOT_DOCUMENTS = 1_000_000
+#: Documents that a bucket of a new index is made for.
+BUCKET_DOCUMENTS = 2_000_000
+
+
 class DigestIndex:
     """A table with one row per distinct text ever seen, bucketed and sorted by digest.
 
@@ -43,7 +50,19 @@ def digest() -> F.Column:
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
-def mark_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
+def _with_groups(per_doc: DataFrame, groups: DataFrame, index: DigestIndex, hot_documents: int) -> DataFrame:
+    """Each document with its text's row of the index.
+
+    The texts of more than ``hot_documents`` rows are few by their definition, at most
+    one for every so many rows, and so are broadcast; all others meet the index in its buckets.
+    """
+    hot = staged(groups.where(F.col("group_size") > hot_documents).select("digest"), "hot-digests")
+    known = index.table()
+    return (per_doc.join(F.broadcast(hot), "digest", "left_anti").join(known, "digest")
+            .unionByName(per_doc.join(F.broadcast(known.join(F.broadcast(hot), "digest")), "digest")))
+
+
+def mark_copies(docs: DataFrame, index: DigestIndex, batch: str, hot_documents: int = HOT_DOCUMENTS) -> DataFrame:
     """Mark which documents of a batch stay, and add its new texts to ``index``.
 
     Texts are equal when they are identical. Of equal texts in the batch the row
@@ -61,7 +80,7 @@ def mark_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
         F.max("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"),
         F.max_by("rows", F.coalesce("doc_id", F.lit(-(2**63)))).alias("keep_rows"))
     index.add(groups.withColumn("batch", F.lit(batch)))
-    return (per_doc.join(index.table(), "digest")
+    return (_with_groups(per_doc, groups, index, hot_documents)
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
             .select("doc_id", "keep_id", "group_size",
                     ((F.col("batch") == batch) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
@@ -82,11 +101,12 @@ def drop_copies(docs: DataFrame, index: DigestIndex, batch: str) -> DataFrame:
             .select(*docs.columns))
 
 
-def new_index(spark: SparkSession) -> DigestIndex:
-    """An empty index under a name of its own in the session's warehouse."""
-    return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}")
+def new_index(spark: SparkSession, documents: int = 0) -> DigestIndex:
+    """An empty index under a name of its own in the session's warehouse, for so many documents."""
+    return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}", max(64, math.ceil(documents / BUCKET_DOCUMENTS)))
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of identical texts."""
-    return mark_copies(read_table(spark, tables_dir, "documents"), new_index(spark), batch="documents")
+    docs = read_table(spark, tables_dir, "documents")
+    return mark_copies(docs, new_index(spark, docs.count()), batch="documents")

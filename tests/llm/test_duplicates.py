@@ -33,6 +33,16 @@ def test_later_batches_meet_the_index(spark, documents):
     assert [r.doc_id for r in drop_copies(later, index, "second").collect()] == [9]
 
 
+def test_much_repeated_texts_get_the_same_marks(spark, documents, odd_documents):
+    rows = documents([(k, "everywhere" if k % 3 else f"text {k // 6}") for k in range(60)])
+    for docs in (rows, odd_documents):
+        plain, apart = new_index(spark), new_index(spark, 130_000_000)
+        assert (plain.buckets, apart.buckets) == (64, 65)
+        for batch in ("first", "second"):  # the second brings only texts that the index holds
+            expected = mark_copies(docs, plain, batch).collect()
+            assert sorted(map(str, mark_copies(docs, apart, batch, hot_documents=1).collect())) == sorted(map(str, expected))
+
+
 def shingles(text: str | None) -> set:
     words = (text or "").lower().split()
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
