@@ -21,7 +21,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of identical texts."""
-    return exact_dups.drop_copies(docs, exact_dups.new_index(spark), batch="corpus")
+    return exact_dups.drop_copies(docs, exact_dups.new_index(spark, docs.count()), batch="corpus")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
