@@ -89,3 +89,11 @@ def test_upsert_newest_is_independent_of_arrival_order(spark, tmp_path):
         results.append(rows_of(lake.read(spec)))
     assert results[0] == results[1] == results[2] == [
         (1, 1, "new", "2021-04-18"), (1, 2, "x", "2021-03-28")]
+
+
+def test_rows_delivered_again_unchanged_leave_stored_files_alone(spark, lake, tmp_path):
+    upsert(lake, SPEC, kv(spark, [(1, 1, "a"), (2, 1, None)]), ["race_id", "k"])
+    stored = {p.name for p in (tmp_path / "lake").rglob("silver/kv/race_bucket=0/*.parquet")}
+    upsert(lake, SPEC, kv(spark, [(1, 1, "a"), (2, 1, None), (3, 1, "c")]), ["race_id", "k"])
+    assert stored and stored < {p.name for p in (tmp_path / "lake").rglob("silver/kv/race_bucket=0/*.parquet")}
+    assert rows_of(lake.read(SPEC)) == [(1, 1, "a"), (2, 1, None), (3, 1, "c")]
