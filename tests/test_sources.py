@@ -4,6 +4,7 @@ All file contents here are made up for the tests.
 """
 
 import datetime as dt
+import gzip
 import json
 
 import pytest
@@ -69,6 +70,16 @@ def test_csv_and_json_readers_follow_declared_types(spark, tmp_path):
     assert files.batch(fd.DRIVERS, DAY).first()["name"]["surname"] == "Silva"
 
 
+def test_split_files_may_be_gzipped(spark, tmp_path):
+    make_delivery(tmp_path)
+    with gzip.open(tmp_path / DAY / "lap_times" / "lap_times_split_3.csv.gz", "wt") as packed:
+        packed.write("10,7,5,1,1:27.000,87000\n")
+    files = RawFiles(spark, str(tmp_path))
+    assert [lap for (lap,) in rows_of(files.batch(fd.LAP_TIMES, DAY), "lap")] == [1, 2, 3, 4, 5]
+    catalog.register_delivery_files(spark, files, "t_packed", DAY)
+    assert spark.table("t_packed.lap_times").count() == 5
+
+
 #: Made-up values that text formats easily lose.
 ODD_TEXTS = [None, "", "\\N", "  outer ", 'A "quoted" name', '"', "two\nlines\r\nor three", "a,b", "back\\slash\\", "Müller"]
 
