@@ -75,6 +75,22 @@ def test_upsert_columns_updates_outcome_only_and_stamps_dates(spark, lake):
     assert rows_of(lake.read(SCORED)) == [(1, 7, "Red", 1, t1, t2), (1, 8, "Green", 2, t2, None)]
 
 
+def test_upsert_columns_leaves_stored_rows_where_they_lie(spark, lake, monkeypatch):
+    ddl, writes = "race_id BIGINT, driver_id BIGINT, team STRING, position INT", []
+    write = lake.write_partitions
+    monkeypatch.setattr(lake, "write_partitions", lambda spec, df, together=False: (
+        writes.append(together), write(spec, df, together)))
+    stored = [(race, driver, "Red", driver) for race in (1, 12, None) for driver in (7, None)]
+    lake.create_empty(SCORED)
+    for rows in (stored, [(1, None, "Blue", 1), (None, 7, "Blue", 2), (13, 7, "Blue", 3), (25, 7, "Blue", 4)]):
+        batch = spark.createDataFrame(rows, ddl).repartition("race_id")
+        upsert_columns(lake, SCORED, batch, ["race_id", "driver_id"], ["position"], dt.datetime(2021, 3, 21), together=True)
+    assert writes == [True, True]
+    assert rows_of(lake.read(SCORED), *["race_id", "driver_id", "team", "position"]) == [
+        (None, None, "Red", None), (None, 7, "Red", 2), (1, None, "Red", 1), (1, 7, "Red", 7), (12, None, "Red", None),
+        (12, 7, "Red", 7), (13, 7, "Blue", 3), (25, 7, "Blue", 4)]
+
+
 def test_upsert_newest_is_independent_of_arrival_order(spark, tmp_path):
     from paddock.lake import Lakehouse
     spec = lk.TableSpec("live", "kvd", "race_id BIGINT, k BIGINT, v STRING, d STRING",
