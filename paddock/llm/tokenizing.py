@@ -14,6 +14,7 @@ import re
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, filterfalse
 
 import numpy as np
 import regex
@@ -83,6 +84,11 @@ class Vocabulary:
         self._letters = _byte_letters()
         self._merges = Tokenizer.from_str(json.dumps(
             spec | {"normalizer": None, "pre_tokenizer": None, "added_tokens": []}))
+        vocabulary = self._merges.get_vocab()
+        suffix = self.full.model.end_of_word_suffix or ""
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+        for token, k in vocabulary.items():
+            self._token_bytes[k] = len(token.removesuffix(suffix))
 
     def pre_tokens(self, text: str) -> list[str] | None:
         """The pieces inside which merges happen; None if the library must encode
@@ -103,8 +109,14 @@ class Vocabulary:
 
     def merge(self, pre_tokens: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The joined ids of some pre-tokens, by the library's merges, and how many each has."""
-        spelt = [p if p.isascii() and p.isalnum()
-                 else p.encode().decode("latin-1").translate(self._letters) for p in pre_tokens]
+        # Byte 255, which UTF-8 never uses, holds the pre-tokens apart while all are spelt at once.
+        spelt = b"\xff".join(map(str.encode, pre_tokens)).decode("latin-1").translate(self._letters).split("\xff")
+        found = self._merges.encode_batch_fast([spelt], is_pretokenized=True, add_special_tokens=False)[0]
+        ids = np.array(found.ids, dtype="<u4")
+        # The library is faster when it need not say whose the ids are; the bytes they spell do.
+        spelt_by, ends = np.cumsum(self._token_bytes[ids]), np.cumsum(np.fromiter(map(len, spelt), np.int64, len(spelt)))
+        if self.full.model.unk_token is None and spelt_by[-1:].tolist() == ends[-1:].tolist():
+            return ids, np.diff(np.searchsorted(spelt_by, ends, side="right"), prepend=0)
         found = self._merges.encode(spelt, is_pretokenized=True, add_special_tokens=False)
         owners = np.array(found.word_ids, dtype=np.int64)
         return np.array(found.ids, dtype="<u4"), np.bincount(owners, minlength=len(pre_tokens))
@@ -138,10 +150,9 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text of one block."""
         split = [self._vocab.pre_tokens(t) for t in texts]
-        met = set().union(*filter(None, split))
-        new = met - self._memo.keys()
+        new = set(filterfalse(self._memo.__contains__, chain.from_iterable(filter(None, split))))
         if len(self._memo) + len(new) > MEMO_WORDS:
-            self._memo, new = {}, met
+            self._memo, new = {}, set().union(*filter(None, split))
         if new:
             self._learn(list(new))
         ids = self._memo.__getitem__

@@ -13,7 +13,7 @@ from paddock.config import new_work_dir
 from paddock.llm.packing import pack_documents, plan_sequences
 from paddock.llm.token_counts import count_tokens
 from paddock.llm.token_files import EliasFano, read_token_files, write_token_files
-from paddock.llm.tokenizing import read_tokenizer
+from paddock.llm.tokenizing import Vocabulary, read_tokenizer
 
 
 def library_ids(name: str, text: str | None) -> list[int]:
@@ -86,3 +86,14 @@ def test_plan_holds_each_piece_once_in_few_sequences():
             used[size] += n * times
     assert used[lengths].tolist() == counts.tolist()
     assert sum(times for _, times in plan) <= 1.02 * -(-(lengths * counts).sum() // 200)
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_merged_ids_are_told_apart_by_the_bytes_they_spell(name):
+    vocabulary = Vocabulary(read_tokenizer(name))
+    words = ["the", "ÿ", "naïveté", "\x00\x01", "日本語", "</w>", "zqxj" * 9]
+    expected = [vocabulary._merges.encode(
+        ["".join(vocabulary._letters[byte] for byte in word.encode())], is_pretokenized=True).ids for word in words]
+    ids, sizes = vocabulary.merge(words)
+    assert sizes.tolist() == [len(one) for one in expected]
+    assert ids.tolist() == sum(expected, [])
