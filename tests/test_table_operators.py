@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import rows_of
 from paddock import lake as lk
+from paddock.operators import tables
 from paddock.operators.tables import (append_partitions, replace_partitions, upsert,
                                       upsert_columns, upsert_newest)
 
@@ -113,3 +114,29 @@ def test_rows_delivered_again_unchanged_leave_stored_files_alone(spark, lake, tm
     upsert(lake, SPEC, kv(spark, [(1, 1, "a"), (2, 1, None), (3, 1, "c")]), ["race_id", "k"])
     assert stored and stored < {p.name for p in (tmp_path / "lake").rglob("silver/kv/race_bucket=0/*.parquet")}
     assert rows_of(lake.read(SPEC)) == [(1, 1, "a"), (2, 1, None), (3, 1, "c")]
+
+
+def test_upsert_of_many_keys_leaves_stored_rows_where_they_lie(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "FEW_KEYS", 2)
+    plans, stage = [], lake.stage
+    monkeypatch.setattr(lake, "stage", lambda df, label: (
+        plans.append(df._jdf.queryExecution().executedPlan().toString()), stage(df, label))[1])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        races = [1, 2, 12, 25, 38, None]
+        upsert(lake, SPEC, kv(spark, [(race, k, "a") for race in races for k in (1, None)]), ["race_id", "k"])
+        upsert(lake, SPEC, kv(spark, [(race, None, "b") for race in races] + [(51, 1, "b")]), ["race_id", "k"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plans and not any("SortMergeJoin" in plan for plan in plans)
+    assert rows_of(lake.read(SPEC)) == sorted(
+        [(race, k, v) for race in races for k, v in ((None, "b"), (1, "a"))] + [(51, 1, "b")],
+        key=lambda row: tuple((x is not None, x) for x in row))
+
+
+def test_upsert_of_more_keys_in_one_partition_than_are_sent(spark, lake, monkeypatch):
+    monkeypatch.setattr(tables, "FEW_KEYS", 2)
+    upsert(lake, SPEC, kv(spark, [(1, k, "a") for k in range(5)] + [(12, 1, "a")]), ["race_id", "k"])
+    upsert(lake, SPEC, kv(spark, [(1, k, "b") for k in range(1, 6)] + [(12, 1, "b")]), ["race_id", "k"])
+    assert rows_of(lake.read(SPEC)) == [(1, 0, "a"), *[(1, k, "b") for k in range(1, 6)], (12, 1, "b")]
