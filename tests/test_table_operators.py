@@ -140,3 +140,17 @@ def test_upsert_of_more_keys_in_one_partition_than_are_sent(spark, lake, monkeyp
     upsert(lake, SPEC, kv(spark, [(1, k, "a") for k in range(5)] + [(12, 1, "a")]), ["race_id", "k"])
     upsert(lake, SPEC, kv(spark, [(1, k, "b") for k in range(1, 6)] + [(12, 1, "b")]), ["race_id", "k"])
     assert rows_of(lake.read(SPEC)) == [(1, 0, "a"), *[(1, k, "b") for k in range(1, 6)], (12, 1, "b")]
+
+
+def test_remade_keys_leave_other_rows_where_they_lie(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "FEW_KEYS", 2)
+    upsert(lake, SPEC, kv(spark, [(1, 1, "a"), (1, 2, "a"), (12, 1, "a"), (25, 1, "a"), (38, 1, "a")]), ["race_id", "k"])
+    untouched = {p.name for p in (tmp_path / "lake").rglob("silver/kv/race_bucket=3/*.parquet")}
+    staged, stage = [], lake.stage_observed
+    monkeypatch.setattr(lake, "stage_observed", lambda df, *rest: (staged.append(df.count()), stage(df, *rest))[1])
+    earlier = kv(spark, [(1, 1, "b"), (1, 2, "b"), (38, 1, "b")])
+    tables.remake_keys(lake, SPEC, kv(spark, [(1, 1, None), (12, 1, None), (25, 1, None)]), ["race_id", "k"], [0, 1, 2],
+                       lambda keys, parts: earlier.join(keys, ["race_id", "k"], "left_semi"))
+    assert rows_of(lake.read(SPEC)) == [(1, 1, "b"), (1, 2, "a"), (38, 1, "a")]
+    assert sum(staged) == 1
+    assert untouched == {p.name for p in (tmp_path / "lake").rglob("silver/kv/race_bucket=3/*.parquet")}
